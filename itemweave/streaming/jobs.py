@@ -1,4 +1,323 @@
-def _todo(spark, tables_dir):
-    raise NotImplementedError
-streaming_item_support = streaming_basket_assembly = streaming_daily_frequent_items = _todo
-streaming_pair_counts = streaming_frequent_itemsets = streaming_tid_lines_ingest = streaming_late_row_report = _todo
+"""Structured Streaming jobs over arriving purchase rows and tid-led lines.
+
+Each job has a ``start_*`` function that starts the streaming query (or
+queries) on a streaming DataFrame and returns them, and a function of
+``(spark, tables_dir)`` that streams a stored table through the job until
+it is drained (``availableNow``) and returns the final table.  Checkpoint
+and sink folders are named by the caller or made below the shared work
+area; starting again with the same folders resumes where the last run
+stopped, without losing or double-counting rows.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from itemweave.functions.threshold import exact_fraction
+from itemweave.functions.tokens import parse_tid, tokens
+from itemweave.plans import miners
+from itemweave.session import work_path
+from itemweave.streaming.logs import BatchLog
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` from ``tables_dir``."""
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(tables_dir)
+
+
+class Folders:
+    """Sink and checkpoint folders of one streaming job."""
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+        self.root = (root or work_path(spark, name)).rstrip("/")
+
+    def sink(self, part: str = "sink") -> str:
+        return f"{self.root}/{part}"
+
+    def checkpoint(self, part: str = "sink") -> str:
+        return f"{self.root}/_checkpoints/{part}"
+
+
+def _start(frame: DataFrame, folders: Folders, part: str, handler, mode: str = "update", available_now: bool = True) -> StreamingQuery:
+    writer = frame.writeStream.outputMode(mode).foreachBatch(handler).option(
+        "checkpointLocation", folders.checkpoint(part)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def _drain(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+# ---------------------------------------------------------------- item support
+
+
+def start_item_support(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
+    """Running support per item: distinct tids, so a re-sent row never raises a count."""
+    log = BatchLog(spark, folders.sink())
+    pairs = rows.where(F.col("item").isNotNull()).select("tid", "item").dropDuplicates(["tid", "item"])
+    counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    return [_start(counts, folders, "sink", lambda df, b: log.write(df, b), available_now=available_now)]
+
+
+def item_support_table(spark: SparkSession, folders: Folders) -> DataFrame:
+    table = BatchLog(spark, folders.sink()).latest(["item"])
+    return table if table is not None else spark.createDataFrame([], "item string, freq bigint")
+
+
+def streaming_item_support(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "item-support", folder)
+    _drain(start_item_support(spark, table_stream(spark, tables_dir, "basket_items"), folders))
+    return item_support_table(spark, folders)
+
+
+# ---------------------------------------------------------------- basket assembly
+
+
+def assembled_baskets(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation: each tid's distinct items and earliest event time."""
+    return rows.groupBy("tid").agg(
+        F.array_sort(F.collect_set("item")).alias("items"), F.min("event_time").alias("event_time")
+    )
+
+
+def start_basket_assembly(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
+    log = BatchLog(spark, folders.sink())
+    return [_start(assembled_baskets(rows), folders, "sink", lambda df, b: log.write(df, b), available_now=available_now)]
+
+
+def basket_table(spark: SparkSession, folders: Folders) -> DataFrame:
+    table = BatchLog(spark, folders.sink()).latest(["tid"])
+    if table is None:
+        return spark.createDataFrame([], "tid bigint, items array<string>, event_time timestamp")
+    return table.select("tid", "items", "event_time")
+
+
+def streaming_basket_assembly(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "basket-assembly", folder)
+    _drain(start_basket_assembly(spark, table_stream(spark, tables_dir, "basket_items"), folders))
+    return basket_table(spark, folders)
+
+
+# ---------------------------------------------------------------- daily frequent items
+
+
+def start_daily_items(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
+    """Two aggregations without a watermark, so every day stays open for late rows."""
+    timed = rows.where(F.col("event_time").isNotNull()).select(
+        "tid", "item", F.to_date("event_time").alias("day")
+    )
+    per_item = (
+        timed.where(F.col("item").isNotNull())
+        .dropDuplicates(["day", "tid", "item"])
+        .groupBy("day", "item")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+    per_day = timed.select("day", "tid").dropDuplicates(["day", "tid"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_transactions")
+    )
+    items_log, days_log = BatchLog(spark, folders.sink("items")), BatchLog(spark, folders.sink("days"))
+    return [
+        _start(per_item, folders, "items", lambda df, b: items_log.write(df, b), available_now=available_now),
+        _start(per_day, folders, "days", lambda df, b: days_log.write(df, b), available_now=available_now),
+    ]
+
+
+def daily_items_table(spark: SparkSession, folders: Folders, min_support: float = 0.05) -> DataFrame:
+    items = BatchLog(spark, folders.sink("items")).latest(["day", "item"])
+    days = BatchLog(spark, folders.sink("days")).latest(["day"])
+    if items is None or days is None:
+        return spark.createDataFrame([], "day date, item string, freq bigint, n_transactions bigint")
+    s = exact_fraction(min_support)
+    joined = items.join(days, "day")
+    # freq >= ceil(s * N) is freq >= s * N for whole freq, i.e. freq * q >= p * N in integers.
+    keep = F.col("freq") * F.lit(s.denominator) >= F.col("n_transactions") * F.lit(s.numerator)
+    return joined.where(keep).select("day", "item", "freq", "n_transactions")
+
+
+def streaming_daily_frequent_items(spark: SparkSession, tables_dir: str, min_support: float = 0.05, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "daily-items", folder)
+    _drain(start_daily_items(spark, table_stream(spark, tables_dir, "basket_items"), folders))
+    return daily_items_table(spark, folders, min_support)
+
+
+# ---------------------------------------------------------------- pair counts
+
+_PAIR_OUT = T.StructType(
+    [T.StructField("tid", T.LongType()), T.StructField("a", T.StringType()), T.StructField("b", T.StringType())]
+)
+_PAIR_STATE = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
+
+
+def _new_pairs(key, frames, state):
+    """Per tid: emit each pair once, when its second item first arrives.
+
+    A first-seen tid also emits one row with null items, which counts it.
+    """
+    (tid,) = key
+    seen = set(state.get[0]) if state.exists else set()
+    fresh = set()
+    for pdf in frames:
+        fresh.update(x for x in pdf["item"].tolist() if x is not None)
+    fresh -= seen
+    out_a, out_b = [], []
+    if not state.exists:
+        out_a.append(None)
+        out_b.append(None)
+    ordered = sorted(fresh)
+    for i, x in enumerate(ordered):
+        for y in ordered[i + 1 :]:
+            out_a.append(x)
+            out_b.append(y)
+        for y in seen:
+            out_a.append(min(x, y))
+            out_b.append(max(x, y))
+    state.update((sorted(seen | fresh),))
+    yield pd.DataFrame({"tid": [tid] * len(out_a), "a": out_a, "b": out_b})
+
+
+def start_pair_counts(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
+    """Pairs are emitted from per-basket state; counts are sums over the pair log."""
+    log = BatchLog(spark, folders.sink())
+    emitted = rows.select("tid", "item").groupBy("tid").applyInPandasWithState(
+        _new_pairs, _PAIR_OUT, _PAIR_STATE, "append", "NoTimeout"
+    )
+    return [_start(emitted, folders, "sink", lambda df, b: log.write(df, b), mode="append", available_now=available_now)]
+
+
+def pair_table(spark: SparkSession, folders: Folders, min_support: float = 0.01) -> DataFrame:
+    rows = BatchLog(spark, folders.sink()).read(_PAIR_OUT.add("batch", T.LongType()))
+    if rows is None:
+        return spark.createDataFrame([], "items array<string>, freq bigint")
+    n = rows.where(F.col("a").isNull()).count()
+    min_count = miners.as_threshold(min_support).count_for(n)
+    pairs = rows.where(F.col("a").isNotNull()).groupBy(F.array("a", "b").alias("items")).agg(
+        F.count(F.lit(1)).alias("freq")
+    )
+    return pairs.where(F.col("freq") >= F.lit(min_count))
+
+
+def streaming_pair_counts(spark: SparkSession, tables_dir: str, min_support: float = 0.01, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "pair-counts", folder)
+    _drain(start_pair_counts(spark, table_stream(spark, tables_dir, "basket_items"), folders))
+    return pair_table(spark, folders, min_support)
+
+
+# ---------------------------------------------------------------- frequent itemsets
+
+
+def start_frequent_itemsets(spark: SparkSession, rows: DataFrame, folders: Folders, min_support: float = 0.01, available_now: bool = True):
+    """Upsert baskets per micro-batch, then re-mine the current baskets into a result version."""
+    baskets_log = BatchLog(spark, folders.sink("baskets"))
+    results_log = BatchLog(spark, folders.sink("itemsets"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        baskets_log.write(batch, batch_id)
+        current = baskets_log.latest(["tid"]).select("tid", "items")
+        results_log.write(miners.vertical_itemsets(current, min_support), batch_id)
+
+    return [_start(assembled_baskets(rows), folders, "baskets", refresh, available_now=available_now)]
+
+
+def itemsets_table(spark: SparkSession, folders: Folders) -> DataFrame:
+    rows = BatchLog(spark, folders.sink("itemsets")).read()
+    if rows is None:
+        return spark.createDataFrame([], "items array<string>, freq bigint")
+    last = rows.agg(F.max("batch")).first()[0]
+    return rows.where(F.col("batch") == F.lit(last)).select("items", "freq")
+
+
+def streaming_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "frequent-itemsets", folder)
+    _drain(start_frequent_itemsets(spark, table_stream(spark, tables_dir, "basket_items"), folders, min_support))
+    return itemsets_table(spark, folders)
+
+
+# ---------------------------------------------------------------- tid-line ingest
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    toks = tokens("value")
+    return lines.select("line_id", "value", toks.alias("_t")).select(
+        "line_id", "value", "_t", parse_tid(F.get(F.col("_t"), 0)).alias("tid")
+    )
+
+
+def start_tid_lines_ingest(spark: SparkSession, lines: DataFrame, folders: Folders, available_now: bool = True):
+    """Bad lines go to a quarantine log; valid lines are merged into baskets by tid."""
+    parsed = parse_lines(lines)
+    bad = parsed.where(F.col("tid").isNull()).select(
+        "line_id", "value", F.when(F.size("_t") == 0, F.lit("blank")).otherwise(F.lit("bad_tid")).alias("reason")
+    )
+    items = parsed.where(F.col("tid").isNotNull()).select(
+        "tid", F.explode_outer(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0)))).alias("item")
+    )
+    baskets = items.groupBy("tid").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    quarantine, basket_log = BatchLog(spark, folders.sink("quarantine")), BatchLog(spark, folders.sink("baskets"))
+    return [
+        _start(bad, folders, "quarantine", lambda df, b: quarantine.write(df, b), mode="append", available_now=available_now),
+        _start(baskets, folders, "baskets", lambda df, b: basket_log.write(df, b), available_now=available_now),
+    ]
+
+
+def ingested_baskets(spark: SparkSession, folders: Folders) -> DataFrame:
+    table = BatchLog(spark, folders.sink("baskets")).latest(["tid"])
+    return table.select("tid", "items") if table is not None else spark.createDataFrame([], "tid bigint, items array<string>")
+
+
+def streaming_tid_lines_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    folders = Folders(spark, "tid-lines-ingest", folder)
+    _drain(start_tid_lines_ingest(spark, table_stream(spark, tables_dir, "tid_lines"), folders))
+    return ingested_baskets(spark, folders)
+
+
+# ---------------------------------------------------------------- late rows
+
+
+def start_late_rows(spark: SparkSession, rows: DataFrame, folders: Folders, delay_seconds: int = 3600, available_now: bool = True):
+    """Flag rows older than the watermark in force when their micro-batch arrives.
+
+    The watermark is the largest event time of earlier batches minus
+    ``delay_seconds``, as in Spark's own event-time handling.  Each batch logs
+    per-day counts of its rows and late rows, and its largest event time.
+    """
+    counts_log, marks_log = BatchLog(spark, folders.sink("days")), BatchLog(spark, folders.sink("marks"))
+
+    def flag(batch: DataFrame, batch_id: int) -> None:
+        marks = marks_log.read()
+        before = marks.where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0] if marks is not None else None
+        timed = batch.where(F.col("event_time").isNotNull())
+        if before is None:
+            late = F.lit(False)
+        else:
+            late = F.col("event_time") < F.lit(before) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+        per_day = timed.groupBy(F.to_date("event_time").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
+        )
+        counts_log.write(per_day, batch_id)
+        marks_log.write(timed.agg(F.max("event_time").alias("max_time")), batch_id)
+
+    return [_start(rows, folders, "days", flag, mode="append", available_now=available_now)]
+
+
+def late_rows_table(spark: SparkSession, folders: Folders) -> DataFrame:
+    rows = BatchLog(spark, folders.sink("days")).read()
+    if rows is None:
+        return spark.createDataFrame([], "day date, n_rows bigint, n_late bigint")
+    return rows.groupBy("day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+
+
+def streaming_late_row_report(spark: SparkSession, tables_dir: str, folder: str | None = None, delay_seconds: int = 3600) -> DataFrame:
+    folders = Folders(spark, "late-rows", folder)
+    _drain(start_late_rows(spark, table_stream(spark, tables_dir, "basket_items"), folders, delay_seconds))
+    return late_rows_table(spark, folders)
