@@ -26,13 +26,24 @@ LOCAL_CLASS_WORDS = 4_000_000
 _OUT_SCHEMA = T.StructType(
     [T.StructField("items", T.ArrayType(T.IntegerType())), T.StructField("freq", T.LongType())]
 )
+_OUT_WITH_TIDS = T.StructType(_OUT_SCHEMA.fields + [T.StructField("tids", T.ArrayType(T.LongType()))])
 
 
 def _popcount(a: np.ndarray) -> int:
     return int(np.bitwise_count(a).sum())
 
 
-def _mine_class(members: list, min_count: int, out: list) -> None:
+def _tid_list(words: np.ndarray, bits: np.ndarray) -> list:
+    """Sorted tids held by packed words (``words[i]`` is the word index of ``bits[i]``)."""
+    nz = np.nonzero(bits)[0]
+    if len(nz) == 0:
+        return []
+    flags = np.unpackbits(bits[nz].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    rows, pos = np.nonzero(flags)
+    return (words[nz][rows] * 64 + pos).astype(np.int64).tolist()
+
+
+def _mine_class(members: list, min_count: int, out: list, tidsets_only: bool = False) -> None:
     """Depth-first growth of one class; members are (items, freq, kind, words)."""
     for i, (ix, fx, kx, bx) in enumerate(members):
         children = []
@@ -40,7 +51,7 @@ def _mine_class(members: list, min_count: int, out: list) -> None:
             if kx == TIDSET and ky == TIDSET:
                 t = bx & by
                 f = _popcount(t)
-                store = (TIDSET, t) if 2 * f < fx else (DIFFSET, bx & ~by)
+                store = (TIDSET, t) if tidsets_only or 2 * f < fx else (DIFFSET, bx & ~by)
             elif kx == TIDSET:
                 t = bx & ~by
                 f = _popcount(t)
@@ -55,13 +66,13 @@ def _mine_class(members: list, min_count: int, out: list) -> None:
                 store = (DIFFSET, d)
             if f >= min_count:
                 items = ix + [iy[-1]]
-                out.append((items, f))
+                out.append((items, f, store[1] if tidsets_only else None))
                 children.append((items, f, store[0], store[1]))
         if len(children) > 1:
-            _mine_class(children, min_count, out)
+            _mine_class(children, min_count, out, tidsets_only)
 
 
-def _local_miner(min_count: int):
+def _local_miner(min_count: int, with_tids: bool = False):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         # A member with an empty stored set (an empty diffset) comes with a null word.
         present = pdf["w"].notna()
@@ -78,25 +89,34 @@ def _local_miner(min_count: int):
             members.append((list(key), int(grp["freq"].iloc[0]), grp["kind"].iloc[0], vec))
         members.sort(key=lambda m: m[0][-1])
         out: list = []
-        _mine_class(members, min_count, out)
-        return pd.DataFrame(
-            {
-                "items": pd.Series([o[0] for o in out], dtype=object),
-                "freq": pd.Series([o[1] for o in out], dtype="int64"),
-            }
-        )
+        _mine_class(members, min_count, out, tidsets_only=with_tids)
+        cols = {
+            "items": pd.Series([o[0] for o in out], dtype=object),
+            "freq": pd.Series([o[1] for o in out], dtype="int64"),
+        }
+        if with_tids:
+            cols["tids"] = pd.Series([_tid_list(words, o[2]) for o in out], dtype=object)
+        return pd.DataFrame(cols)
 
     return run
 
 
-def mine_classes(level: DataFrame, words: DataFrame, min_count: int, mode: str = "mixed") -> DataFrame:
+def mine_classes(
+    level: DataFrame, words: DataFrame, min_count: int, mode: str = "mixed", with_tids: bool = False
+) -> DataFrame:
     """``items, freq`` of every frequent itemset longer than the seeds.
 
     ``level`` (``items, freq, kind``) holds the seeds, all of one length, and
     ``words`` their stored words.  Class sizes are counted first; classes
     within :data:`LOCAL_CLASS_WORDS` are mined in one task each, larger ones
-    grow one level globally and are split again.
+    grow one level globally and are split again.  ``with_tids`` (tidset
+    seeds only) also returns each itemset's sorted tids.
     """
+    from itemweave.operators.vertical import tids_from_words
+
+    if with_tids:
+        mode = TIDSET
+    schema = _OUT_WITH_TIDS if with_tids else _OUT_SCHEMA
     spark = level.sparkSession
     results = []
     while True:
@@ -110,7 +130,7 @@ def mine_classes(level: DataFrame, words: DataFrame, min_count: int, mode: str =
         tagged = small_level.select("items", "_prefix", "freq", "kind").join(words, "items", "left").select(
             "_prefix", F.col("items").alias("_key"), "items", "freq", "kind", "w", "bits"
         )
-        results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(min_count), _OUT_SCHEMA))
+        results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(min_count, with_tids), schema))
         if n_big == 0:
             break
         big_level = keyed.join(big, "_prefix", "left_semi").drop("_prefix")
@@ -118,8 +138,12 @@ def mine_classes(level: DataFrame, words: DataFrame, min_count: int, mode: str =
         level, words, n_next = grow(big_level, big_words, min_count, mode=mode)
         if n_next == 0:
             break
-        results.append(level.select("items", "freq"))
+        if with_tids:
+            grown = level.select("items").join(tids_from_words(words).select("items", "tids"), "items")
+            results.append(grown.join(level.select("items", "freq"), "items").select("items", "freq", "tids"))
+        else:
+            results.append(level.select("items", "freq"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out if results else spark.createDataFrame([], _OUT_SCHEMA)
+    return out if results else spark.createDataFrame([], schema)

@@ -8,7 +8,7 @@ before the shuffle, which also absorbs hot items.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemweave.functions.threshold import as_threshold
@@ -16,6 +16,8 @@ from itemweave.operators.ordering import rank_by
 from itemweave.session import broadcast_if_small
 
 ITEMSET_COLUMNS = ["items", "freq"]
+# Rankings of at most this many rows are numbered in a single sorted window.
+SMALL_RANKING = 1_000_000
 
 def transaction_count(baskets: DataFrame) -> int:
     """N: the number of transactions, empty ones included."""
@@ -112,7 +114,12 @@ def rank_items(frequent: DataFrame, order: str = "desc") -> DataFrame:
         keys = [F.col("item").asc()]
     else:
         raise ValueError("order must be 'desc', 'asc' or 'item'")
-    ranked = rank_by(frequent.select("item", "freq"), keys, out_col="rank", start=0)
+    n = frequent.count()
+    if n <= SMALL_RANKING:
+        # Few rows: one sorted window is cheaper than a distributed numbering.
+        ranked = frequent.select("item", "freq", (F.row_number().over(Window.orderBy(*keys)) - 1).alias("rank"))
+    else:
+        ranked = rank_by(frequent.select("item", "freq"), keys, out_col="rank", start=0)
     return ranked.select("item", "freq", F.col("rank").cast("int").alias("rank"))
 
 def prefix_of(items: str = "items"):

@@ -83,8 +83,9 @@ def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item") -
     With ``order='item'`` code order equals item order, so sorted code arrays
     decode to sorted item arrays.
     """
-    ranked = cut(rank_items(frequent, order).select("item", "freq", F.col("rank").alias("code")))
-    n_items = ranked.count()
+    # Ranks follow a total order (support, then item), so recomputing them is deterministic.
+    ranked = rank_items(frequent, order).select("item", "freq", F.col("rank").alias("code"))
+    n_items = frequent.count()
     occ = to_occurrences(baskets).join(broadcast_if_small(ranked.select("item", "code"), n_items), "item")
     return Encoded(ranked, occ.select("tid", "code"), n_items)
 
@@ -233,7 +234,9 @@ def grow(
             empty = spark.createDataFrame([], level.schema)
             return empty, spark.createDataFrame([], words.schema), 0
         counted = count_candidates(pairs, words, n_pairs).where(F.col("freq") >= F.lit(min_count))
-    stored = cut(_store_plan(counted, mode))
+    stored = _store_plan(counted, mode)
+    if known is None:
+        stored = cut(stored)
     n_next = stored.count()
     new_level = stored.select(F.col("cand").alias("items"), "freq", "kind")
     if n_next == 0:

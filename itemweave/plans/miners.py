@@ -166,7 +166,7 @@ def vertical_levels(
     if enc.n_items == 0:
         return run
     level, words = singleton_level(enc)
-    level, words = cut(level), cut(words)
+    words = cut(words)
     run.levels.append((level, words, enc.n_items))
     k = 1
     size = enc.n_items
@@ -195,16 +195,34 @@ def _decoded_itemsets(run: VerticalRun, baskets: DataFrame) -> DataFrame:
 
 def eclat(baskets: DataFrame, thr, max_len: int | None = None) -> DataFrame:
     """``items, tids, freq`` of every frequent itemset, by tidset intersection."""
-    run = vertical_levels(baskets, thr, mode=TIDSET, max_len=max_len)
+    if max_len is not None:
+        run = vertical_levels(baskets, thr, mode=TIDSET, max_len=max_len)
+        if not run.levels:
+            return empty_vertical(baskets)
+        words = union_all([w for _, w, _ in run.levels])
+        return decode_items(tids_from_words(words), run.encoded).select("items", "tids", "freq")
+    run = vertical_levels(baskets, thr, mode=TIDSET, max_len=2)
     if not run.levels:
         return empty_vertical(baskets)
     words = union_all([w for _, w, _ in run.levels])
-    return decode_items(tids_from_words(words), run.encoded).select("items", "tids", "freq")
+    found = [tids_from_words(words).select("items", "tids", "freq")]
+    if len(run.levels) == 2:
+        level, words2, _ = run.levels[-1]
+        found.append(mine_classes(level, words2, run.min_count, with_tids=True).select("items", "tids", "freq"))
+    return decode_items(union_all(found), run.encoded).select("items", "tids", "freq")
+
 
+def vertical_itemsets(baskets: DataFrame, thr, mode: str = "mixed") -> DataFrame:
+    """``items, freq`` of every frequent itemset (no tids kept).
 
-def vertical_itemsets(baskets: DataFrame, thr, mode: str = "mixed", max_len: int | None = None) -> DataFrame:
-    """``items, freq`` of every frequent itemset by vertical growth (no tids kept)."""
-    run = vertical_levels(baskets, thr, mode=mode, max_len=max_len)
+    Levels 1 and 2 are global; every class of frequent pairs (pairs sharing
+    their first item) is then mined on its own, oversized classes first
+    taking further global steps.
+    """
+    run = vertical_levels(baskets, thr, mode=mode, max_len=2)
+    if len(run.levels) == 2:
+        level, words, _ = run.levels[-1]
+        run.extra = mine_classes(level, words, run.min_count, mode=mode)
     return _decoded_itemsets(run, baskets)
 
 

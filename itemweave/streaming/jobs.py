@@ -196,7 +196,7 @@ def start_pair_counts(spark: SparkSession, rows: DataFrame, folders: Folders, av
 
 
 def pair_table(spark: SparkSession, folders: Folders, min_support: float = 0.01) -> DataFrame:
-    rows = BatchLog(spark, folders.sink()).read(_PAIR_OUT.add("batch", T.LongType()))
+    rows = BatchLog(spark, folders.sink()).read(T.StructType(_PAIR_OUT.fields + [T.StructField("batch", T.LongType())]))
     if rows is None:
         return spark.createDataFrame([], "items array<string>, freq bigint")
     n = rows.where(F.col("a").isNull()).count()
