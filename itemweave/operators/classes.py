@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from itemweave.operators.support import prefix_of
 from itemweave.operators.vertical import DIFFSET, TIDSET, grow
-from itemweave.session import cut
 
 # Upper bound on the words of one class mined inside a single task (8 bytes each).
 LOCAL_CLASS_WORDS = 4_000_000
@@ -124,8 +123,10 @@ def mine_classes(
         sizes = words.join(keyed.select("items", "_prefix"), "items").groupBy("_prefix").agg(
             F.count(F.lit(1)).alias("_n")
         )
-        big = cut(sizes.where(F.col("_n") > LOCAL_CLASS_WORDS).select("_prefix"))
-        n_big = big.count()
+        # Each big class holds more than LOCAL_CLASS_WORDS words, so there are few of them.
+        big_rows = sizes.where(F.col("_n") > LOCAL_CLASS_WORDS).select("_prefix").collect()
+        n_big = len(big_rows)
+        big = spark.createDataFrame(big_rows, sizes.select("_prefix").schema)
         small_level = keyed.join(big, "_prefix", "left_anti")
         tagged = small_level.select("items", "_prefix", "freq", "kind").join(words, "items", "left").select(
             "_prefix", F.col("items").alias("_key"), "items", "freq", "kind", "w", "bits"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from itemweave.functions.threshold import as_threshold
+from itemweave.functions.threshold import Threshold, as_threshold
 from itemweave.operators.candidates import count_support, generate_candidates, prune_candidates
 from itemweave.operators.classes import mine_classes
 from itemweave.operators.support import (
@@ -43,6 +43,9 @@ from itemweave.session import cut
 
 log = logging.getLogger("itemweave")
 
+# Frequent items filling at least this share of the basket-by-item grid make the data dense.
+DENSE_SHARE = 0.1
+
 
 def item_type(baskets: DataFrame) -> T.DataType:
     return baskets.schema["items"].dataType.elementType
@@ -82,6 +85,7 @@ def fpgrowth(baskets: DataFrame, thr=0.3, num_partitions: int | None = None) ->
     """
     from pyspark.ml.fpm import FPGrowth
 
+    baskets = cut(baskets.select("items"))
     n, min_count = resolve_min_count(baskets, thr)
     if min_count > n:
         return empty_itemsets(baskets)
@@ -93,19 +97,30 @@ def fpgrowth(baskets: DataFrame, thr=0.3, num_partitions: int | None = None) ->
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
 
-def apriori(baskets: DataFrame, thr, max_len: int | None = None) -> DataFrame:
+def apriori(baskets: DataFrame, thr, max_len: int | None = None, counting: str = "auto") -> DataFrame:
     """All frequent itemsets, level by level: generate, prune, count, filter.
 
     Level 2 is counted from pairs formed inside baskets; from level 3 on the
     candidates are the prefix join of the previous level, pruned by their
-    subsets and counted against the baskets cut down to frequent items.
+    subsets, and counted either against the baskets cut down to frequent
+    items (``counting='baskets'``, for sparse data) or by intersecting the
+    tid bitmaps of each candidate's two parents (``'tidsets'``, for dense
+    data, where every candidate would meet most baskets).  ``'auto'`` picks
+    by the density of frequent items.
     """
+    baskets = cut(baskets)
     n, min_count = resolve_min_count(baskets, thr)
     single = cut(frequent_items(baskets, thr, min_count=min_count))
     levels = [single.select(F.array("item").alias("items"), "freq")]
     n_level = single.count()
     if n_level == 0:
         return empty_itemsets(baskets)
+    if counting == "auto":
+        occurrences = single.agg(F.sum("freq")).first()[0]
+        counting = "tidsets" if occurrences >= DENSE_SHARE * n * n_level else "baskets"
+    if counting == "tidsets":
+        run = vertical_levels(baskets, Threshold(min_count=min_count), mode=TIDSET, max_len=max_len, n=n)
+        return _decoded_itemsets(run, baskets)
     kept = cut(restrict_baskets(baskets, single, n_level))
     supports = single
     k = 1
@@ -142,12 +157,14 @@ def _encoded_pairs(enc: Encoded, min_count: int) -> DataFrame:
     return pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= F.lit(min_count))
 
 
-def _pairs_inside_baskets(enc: Encoded, n_words: int) -> bool:
-    """Count level 2 inside baskets when that emits fewer rows than pairing words."""
-    per_basket = enc.occurrences.groupBy("tid").agg(F.count(F.lit(1)).alias("n"))
-    in_basket = per_basket.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-    by_words = enc.n_items * n_words / 2
-    return in_basket <= by_words
+def _pairs_inside_baskets(pair_bound: float, n_items: int, n_words: int) -> bool:
+    """Count level 2 inside baskets when that emits fewer rows than pairing words.
+
+    ``pair_bound`` bounds the in-basket pairs from above (all items, not only
+    the frequent ones); pairing every two items' words touches about
+    ``n_items * n_words / 2`` word pairs.
+    """
+    return pair_bound <= n_items * n_words / 2
 
 
 def vertical_levels(
@@ -157,9 +174,16 @@ def vertical_levels(
     order: str = "item",
     max_len: int | None = None,
     pairs: str = "auto",
+    n: int | None = None,
 ) -> VerticalRun:
     """Grow vertical levels from single items until a level is empty or ``max_len``."""
-    n, min_count = resolve_min_count(baskets, thr)
+    baskets = cut(baskets)
+    sizes = baskets.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs")
+    ).first()
+    n = sizes["n"] if n is None else n
+    pair_bound = sizes["pairs"] or 0
+    n, min_count = resolve_min_count(baskets, thr, n)
     single = cut(frequent_items(baskets, thr, min_count=min_count))
     enc = encode_items(baskets, single, order)
     run = VerticalRun(enc, n, min_count)
@@ -173,7 +197,9 @@ def vertical_levels(
     while size > 0 and (max_len is None or k < max_len):
         known = None
         if k == 1:
-            inside = pairs == "inside" or (pairs == "auto" and _pairs_inside_baskets(enc, words.count()))
+            inside = pairs == "inside" or (
+                pairs == "auto" and _pairs_inside_baskets(pair_bound, enc.n_items, words.count())
+            )
             if inside:
                 known = cut(_encoded_pairs(enc, min_count))
         level, words, size = grow(level, words, min_count, mode=mode, known=known, prune=k > 1)
