@@ -19,8 +19,9 @@ from pyspark.sql import types as T
 from itemweave.operators.support import prefix_of
 from itemweave.operators.vertical import DIFFSET, TIDSET, grow
 
-# Upper bound on the words of one class mined inside a single task (8 bytes each).
-LOCAL_CLASS_WORDS = 4_000_000
+# Upper bound on members x distinct words of one class mined inside a single task:
+# each member is held as a dense array over the class's words (8 bytes a word).
+LOCAL_CLASS_CELLS = 16_000_000
 
 _OUT_SCHEMA = T.StructType(
     [T.StructField("items", T.ArrayType(T.IntegerType())), T.StructField("freq", T.LongType())]
@@ -71,8 +72,9 @@ def _mine_class(members: list, min_count: int, out: list, tidsets_only: bool = F
             _mine_class(children, min_count, out, tidsets_only)
 
 
-def _local_miner(min_count: int, with_tids: bool = False):
+def _local_miner(with_tids: bool = False):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        min_count = int(pdf["mc"].iloc[0])
         # A member with an empty stored set (an empty diffset) comes with a null word.
         present = pdf["w"].notna()
         words = np.unique(pdf.loc[present, "w"].to_numpy().astype(np.int64))
@@ -100,51 +102,49 @@ def _local_miner(min_count: int, with_tids: bool = False):
     return run
 
 
-def mine_classes(
-    level: DataFrame, words: DataFrame, min_count: int, mode: str = "mixed", with_tids: bool = False
-) -> DataFrame:
+def mine_classes(level: DataFrame, words: DataFrame, mode: str = "mixed", with_tids: bool = False) -> DataFrame:
     """``items, freq`` of every frequent itemset longer than the seeds.
 
-    ``level`` (``items, freq, kind``) holds the seeds, all of one length, and
-    ``words`` their stored words.  Class sizes are counted first; classes
-    within :data:`LOCAL_CLASS_WORDS` are mined in one task each, larger ones
-    grow one level globally and are split again.  ``with_tids`` (tidset
-    seeds only) also returns each itemset's sorted tids.
+    ``level`` (``items, freq, kind, grp, mc``) holds the seeds, all of one
+    length, and ``words`` their stored words.  Each class's members and words
+    are counted first; a class within :data:`LOCAL_CLASS_CELLS` is mined in
+    one task, a larger one grows one level globally and is split again.
+    ``with_tids`` (tidset seeds only) also returns each itemset's sorted tids.
     """
     from itemweave.operators.vertical import tids_from_words
 
+    spark = level.sparkSession
     if with_tids:
         mode = TIDSET
     schema = _OUT_WITH_TIDS if with_tids else _OUT_SCHEMA
-    spark = level.sparkSession
     results = []
     while True:
         keyed = level.withColumn("_prefix", prefix_of())
-        sizes = words.join(keyed.select("items", "_prefix"), "items").groupBy("_prefix").agg(
-            F.count(F.lit(1)).alias("_n")
+        per_class = keyed.select("items", "_prefix").join(words.select("items", "w"), "items", "left")
+        sizes = per_class.groupBy("_prefix").agg(
+            F.count_distinct("items").alias("_m"), F.approx_count_distinct("w").alias("_w")
         )
-        # Each big class holds more than LOCAL_CLASS_WORDS words, so there are few of them.
-        big_rows = sizes.where(F.col("_n") > LOCAL_CLASS_WORDS).select("_prefix").collect()
-        n_big = len(big_rows)
+        # A big class holds more than LOCAL_CLASS_CELLS cells, so there are few of them.
+        big_rows = sizes.where(F.col("_m") * F.col("_w") > LOCAL_CLASS_CELLS).select("_prefix").collect()
         big = spark.createDataFrame(big_rows, sizes.select("_prefix").schema)
-        small_level = keyed.join(big, "_prefix", "left_anti")
-        tagged = small_level.select("items", "_prefix", "freq", "kind").join(words, "items", "left").select(
-            "_prefix", F.col("items").alias("_key"), "items", "freq", "kind", "w", "bits"
+        small_level = keyed.join(F.broadcast(big), "_prefix", "left_anti")
+        tagged = small_level.select("items", "_prefix", "freq", "kind", "mc").join(words, "items", "left").select(
+            "_prefix", F.col("items").alias("_key"), "items", "freq", "kind", "mc", "w", "bits"
         )
-        results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(min_count, with_tids), schema))
-        if n_big == 0:
+        results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(with_tids), schema))
+        if not big_rows:
             break
-        big_level = keyed.join(big, "_prefix", "left_semi").drop("_prefix")
+        big_level = keyed.join(F.broadcast(big), "_prefix", "left_semi").drop("_prefix")
         big_words = words.join(big_level.select("items"), "items", "left_semi")
-        level, words, n_next = grow(big_level, big_words, min_count, mode=mode)
+        level, words, n_next = grow(big_level, big_words, mode=mode)
         if n_next == 0:
             break
         if with_tids:
-            grown = level.select("items").join(tids_from_words(words).select("items", "tids"), "items")
-            results.append(grown.join(level.select("items", "freq"), "items").select("items", "freq", "tids"))
+            grown = level.select("items", "freq").join(tids_from_words(words).select("items", "tids"), "items")
+            results.append(grown.select("items", "freq", "tids"))
         else:
             results.append(level.select("items", "freq"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out if results else spark.createDataFrame([], schema)
+    return out

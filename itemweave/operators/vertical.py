@@ -72,22 +72,36 @@ def all_tid_words(baskets: DataFrame) -> DataFrame:
 class Encoded:
     """Frequent items under integer codes whose order is the mining order."""
 
-    dictionary: DataFrame  # item, freq, code (int)
+    dictionary: DataFrame  # item, freq, code (int), grp (long), mc (long)
     occurrences: DataFrame  # tid, code
     n_items: int
 
 
-def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item") -> Encoded:
+def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item", min_count: int | None = None) -> Encoded:
     """Give each frequent item a 0-based code in ``order`` and encode its occurrences.
 
     With ``order='item'`` code order equals item order, so sorted code arrays
-    decode to sorted item arrays.
+    decode to sorted item arrays.  ``frequent`` holds ``item, freq`` and either
+    ``min_count`` is given or it carries per-group ``grp, mc`` columns
+    (baskets then carry ``grp`` too, and codes are ordered by group, then item).
     """
-    # Ranks follow a total order (support, then item), so recomputing them is deterministic.
-    ranked = rank_items(frequent, order).select("item", "freq", F.col("rank").alias("code"))
     n_items = frequent.count()
-    occ = to_occurrences(baskets).join(broadcast_if_small(ranked.select("item", "code"), n_items), "item")
-    return Encoded(ranked, occ.select("tid", "code"), n_items)
+    if "grp" in frequent.columns:
+        from pyspark.sql import Window
+
+        keys = ["grp", "item"] if order == "item" else ["grp", F.col("freq").asc() if order == "asc" else F.col("freq").desc(), "item"]
+        # Frequent items per group are few (counted above); one sorted window numbers them.
+        ranked = frequent.select("grp", "item", "freq", "mc", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int").alias("code"))
+        lookup = broadcast_if_small(ranked.select("grp", "item", "code"), n_items)
+        occ = baskets.select("tid", "grp", F.explode("items").alias("item")).join(lookup, ["grp", "item"])
+    else:
+        # Ranks follow a total order (support, then item), so recomputing them is deterministic.
+        ranked = rank_items(frequent, order).select(
+            "item", "freq", F.col("rank").alias("code"), F.lit(0).cast("long").alias("grp"),
+            F.lit(int(min_count)).cast("long").alias("mc"),
+        )
+        occ = to_occurrences(baskets).join(broadcast_if_small(ranked.select("item", "code"), n_items), "item")
+    return Encoded(ranked.select("item", "freq", "code", "grp", "mc"), occ.select("tid", "code"), n_items)
 
 
 def decode_items(df: DataFrame, enc: Encoded, col: str = "items") -> DataFrame:
@@ -100,9 +114,12 @@ def decode_items(df: DataFrame, enc: Encoded, col: str = "items") -> DataFrame:
     return keyed.drop(col).join(decoded, "_key").select(col, *other)
 
 
+LEVEL_COLUMNS = ["items", "freq", "kind", "grp", "mc"]
+
+
 def singleton_level(enc: Encoded) -> tuple[DataFrame, DataFrame]:
-    """Level 1 as tidsets: ``(items, freq, kind)`` and its words."""
-    level = enc.dictionary.select(F.array("code").alias("items"), "freq", F.lit(TIDSET).alias("kind"))
+    """Level 1 as tidsets: ``(items, freq, kind, grp, mc)`` and its words."""
+    level = enc.dictionary.select(F.array("code").alias("items"), "freq", F.lit(TIDSET).alias("kind"), "grp", "mc")
     words = words_from_tids(enc.occurrences.select(F.array("code").alias("items"), "tid"))
     return level, words
 
@@ -113,17 +130,21 @@ def class_pairs(level: DataFrame) -> DataFrame:
         F.col("items").alias("px"),
         F.col("freq").alias("fx"),
         F.col("kind").alias("kx"),
+        "grp",
+        "mc",
         prefix_of("items").alias("_p"),
         F.element_at("items", -1).alias("_lx"),
     )
     b = level.select(
         F.col("items").alias("py"),
         F.col("kind").alias("ky"),
+        "grp",
         prefix_of("items").alias("_p"),
         F.element_at("items", -1).alias("_ly"),
     )
-    joined = a.join(b, "_p").where(F.col("_lx") < F.col("_ly"))
-    return joined.select("px", "py", "fx", "kx", "ky", F.concat("px", F.array("_ly")).alias("cand"))
+    # Classes never span groups: the group is part of the class key.
+    joined = a.join(b, ["_p", "grp"]).where(F.col("_lx") < F.col("_ly"))
+    return joined.select("px", "py", "fx", "kx", "ky", "grp", "mc", F.concat("px", F.array("_ly")).alias("cand"))
 
 
 def pairs_for(known: DataFrame, level: DataFrame) -> DataFrame:
@@ -133,9 +154,9 @@ def pairs_for(known: DataFrame, level: DataFrame) -> DataFrame:
         F.slice("items", 1, F.size("items") - 1).alias("px"),
         F.concat(F.slice("items", 1, F.size("items") - 2), F.slice("items", -1, 1)).alias("py"),
     )
-    lx = level.select(F.col("items").alias("px"), F.col("freq").alias("fx"), F.col("kind").alias("kx"))
+    lx = level.select(F.col("items").alias("px"), F.col("freq").alias("fx"), F.col("kind").alias("kx"), "grp", "mc")
     ly = level.select(F.col("items").alias("py"), F.col("kind").alias("ky"))
-    return base.join(lx, "px").join(ly, "py").select("px", "py", "fx", "kx", "ky", "cand")
+    return base.join(lx, "px").join(ly, "py").select("px", "py", "fx", "kx", "ky", "grp", "mc", "cand")
 
 
 def _count_plan(pairs: DataFrame) -> DataFrame:
@@ -147,7 +168,9 @@ def _count_plan(pairs: DataFrame) -> DataFrame:
     second = F.when(tt | td, F.col("py")).otherwise(F.col("px"))
     op = F.when(tt, F.lit("and")).otherwise(F.lit("andnot"))
     res = F.when(tt | td | dt, F.lit(TIDSET)).otherwise(F.lit(DIFFSET))
-    return pairs.select("cand", "fx", "kx", "ky", first.alias("A"), second.alias("B"), op.alias("op"), res.alias("res"))
+    return pairs.select(
+        "cand", "fx", "kx", "ky", "grp", "mc", first.alias("A"), second.alias("B"), op.alias("op"), res.alias("res")
+    )
 
 
 def _combine(plan: DataFrame, words: DataFrame, n_plan: int) -> DataFrame:
@@ -169,13 +192,13 @@ def _combine(plan: DataFrame, words: DataFrame, n_plan: int) -> DataFrame:
 
 
 def count_candidates(pairs: DataFrame, words: DataFrame, n_pairs: int) -> DataFrame:
-    """``cand, fx, kx, ky, freq`` for every candidate pair, zero supports included."""
+    """``cand, fx, kx, ky, grp, mc, freq`` for every candidate pair, zero supports included."""
     plan = _count_plan(pairs)
     combined = _combine(plan, words, n_pairs)
     sizes = combined.groupBy("cand").agg(F.sum(F.bit_count("bits")).cast("long").alias("_c"))
     c = F.coalesce(F.col("_c"), F.lit(0).cast("long"))
     freq = F.when(F.col("res") == TIDSET, c).otherwise(F.col("fx") - c)
-    return plan.join(sizes, "cand", "left").select("cand", "fx", "kx", "ky", freq.alias("freq"))
+    return plan.join(sizes, "cand", "left").select("cand", "fx", "kx", "ky", "grp", "mc", freq.alias("freq"))
 
 
 def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
@@ -192,27 +215,27 @@ def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
         kind = F.when(dt, F.lit(TIDSET)).otherwise(F.lit(DIFFSET))
     else:
         kind = F.when(dt, F.lit(TIDSET)).when(tt | td, F.when(smaller_tidset, F.lit(TIDSET)).otherwise(F.lit(DIFFSET))).otherwise(F.lit(DIFFSET))
-    staged = counted.select("cand", "freq", "kx", "ky", kind.alias("kind"), px.alias("px"), py.alias("py"))
+    staged = counted.select("cand", "freq", "kx", "ky", "grp", "mc", kind.alias("kind"), px.alias("px"), py.alias("py"))
     first = F.when(F.col("kx") == TIDSET, F.col("px")).otherwise(F.col("py"))
     second = F.when(F.col("kx") == TIDSET, F.col("py")).otherwise(F.col("px"))
     # tt: t = x & y, d = x & ~y;  td: t = x & ~dy, d = x & dy;  dt: t = y & ~dx;  dd: d = dy & ~dx
     is_and = (tt & (F.col("kind") == TIDSET)) | (td & (F.col("kind") == DIFFSET))
     op = F.when(is_and, F.lit("and")).otherwise(F.lit("andnot"))
-    return staged.select("cand", "freq", "kind", first.alias("A"), second.alias("B"), op.alias("op"))
+    return staged.select("cand", "freq", "kind", "grp", "mc", first.alias("A"), second.alias("B"), op.alias("op"))
 
 
 def grow(
     level: DataFrame,
     words: DataFrame,
-    min_count: int,
     mode: str = TIDSET,
     known: DataFrame | None = None,
     prune: bool = True,
 ) -> tuple[DataFrame, DataFrame, int]:
     """One vertical step: frequent (k+1)-itemsets with their stored words.
 
-    ``level`` is ``items, freq, kind`` for the frequent k-itemsets and
-    ``words`` their stored words.  ``known`` (``items, freq``), when given,
+    ``level`` is ``items, freq, kind, grp, mc`` for the frequent k-itemsets
+    (``mc`` is the threshold of the itemset's group) and ``words`` their
+    stored words.  ``known`` (``items, freq``), when given,
     already holds the frequent (k+1)-itemsets, as from in-basket pair
     counting, so only their words are built.  Returns the new level, its
     words and its size; both tables are checkpointed.
@@ -233,12 +256,12 @@ def grow(
         if n_pairs == 0:
             empty = spark.createDataFrame([], level.schema)
             return empty, spark.createDataFrame([], words.schema), 0
-        counted = count_candidates(pairs, words, n_pairs).where(F.col("freq") >= F.lit(min_count))
+        counted = count_candidates(pairs, words, n_pairs).where(F.col("freq") >= F.col("mc"))
     stored = _store_plan(counted, mode)
     if known is None:
         stored = cut(stored)
     n_next = stored.count()
-    new_level = stored.select(F.col("cand").alias("items"), "freq", "kind")
+    new_level = stored.select(F.col("cand").alias("items"), "freq", "kind", "grp", "mc")
     if n_next == 0:
         return new_level, spark.createDataFrame([], words.schema), 0
     combined = _combine(stored, words, n_next)

@@ -39,7 +39,7 @@ from itemweave.operators.vertical import (
     singleton_level,
     tids_from_words,
 )
-from itemweave.session import cut
+from itemweave.session import broadcast_if_small, cut
 
 log = logging.getLogger("itemweave")
 
@@ -151,10 +151,14 @@ class VerticalRun:
     extra: DataFrame | None = None  # itemsets found by class mining (codes)
 
 
-def _encoded_pairs(enc: Encoded, min_count: int) -> DataFrame:
+def _encoded_pairs(enc: Encoded) -> DataFrame:
+    """Frequent pairs of codes, counted inside baskets, each against its group's threshold."""
     baskets = enc.occurrences.groupBy("tid").agg(F.array_sort(F.collect_list("code")).alias("items"))
     pairs = baskets.where(F.size("items") >= 2).select(F.explode(in_basket_pairs()).alias("items"))
-    return pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= F.lit(min_count))
+    counted = pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+    limits = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), "mc"), enc.n_items)
+    keyed = counted.withColumn("_first", F.element_at("items", 1)).join(limits, "_first")
+    return keyed.where(F.col("freq") >= F.col("mc")).select("items", "freq")
 
 
 def _pairs_inside_baskets(pair_bound: float, n_items: int, n_words: int) -> bool:
@@ -185,8 +189,13 @@ def vertical_levels(
     pair_bound = sizes["pairs"] or 0
     n, min_count = resolve_min_count(baskets, thr, n)
     single = cut(frequent_items(baskets, thr, min_count=min_count))
-    enc = encode_items(baskets, single, order)
+    enc = encode_items(baskets, single, order, min_count=min_count)
     run = VerticalRun(enc, n, min_count)
+    return _grow_levels(run, pair_bound, mode, max_len, pairs)
+
+
+def _grow_levels(run: VerticalRun, pair_bound: float, mode: str, max_len: int | None, pairs: str) -> VerticalRun:
+    enc = run.encoded
     if enc.n_items == 0:
         return run
     level, words = singleton_level(enc)
@@ -201,8 +210,8 @@ def vertical_levels(
                 pairs == "auto" and _pairs_inside_baskets(pair_bound, enc.n_items, words.count())
             )
             if inside:
-                known = cut(_encoded_pairs(enc, min_count))
-        level, words, size = grow(level, words, min_count, mode=mode, known=known, prune=k > 1)
+                known = cut(_encoded_pairs(enc))
+        level, words, size = grow(level, words, mode=mode, known=known, prune=k > 1)
         k += 1
         log.info("vertical level %d: %d itemsets", k, size)
         if size:
@@ -234,7 +243,7 @@ def eclat(baskets: DataFrame, thr, max_len: int | None = None) -> DataFrame:
     found = [tids_from_words(words).select("items", "tids", "freq")]
     if len(run.levels) == 2:
         level, words2, _ = run.levels[-1]
-        found.append(mine_classes(level, words2, run.min_count, with_tids=True).select("items", "tids", "freq"))
+        found.append(mine_classes(level, words2, with_tids=True).select("items", "tids", "freq"))
     return decode_items(union_all(found), run.encoded).select("items", "tids", "freq")
 
 
@@ -248,7 +257,7 @@ def vertical_itemsets(baskets: DataFrame, thr, mode: str = "mixed") -> DataFrame
     run = vertical_levels(baskets, thr, mode=mode, max_len=2)
     if len(run.levels) == 2:
         level, words, _ = run.levels[-1]
-        run.extra = mine_classes(level, words, run.min_count, mode=mode)
+        run.extra = mine_classes(level, words, mode=mode)
     return _decoded_itemsets(run, baskets)
 
 
@@ -288,7 +297,7 @@ def peclat(baskets: DataFrame, thr, k: int = 3, report: MiningReport | None = No
         report.n_level_k = run.levels[-1][2] if len(run.levels) == k else 0
     if len(run.levels) == k:
         level, words, _ = run.levels[-1]
-        run.extra = mine_classes(level, words, run.min_count, mode="mixed")
+        run.extra = mine_classes(level, words, mode="mixed")
     return _decoded_itemsets(run, baskets)
 
 
@@ -306,10 +315,51 @@ def svt(baskets: DataFrame, thr, report: MiningReport | None = None) -> DataFram
         report.n_frequent_items = run.encoded.n_items if run.encoded else 0
     if len(run.levels) == 3:
         level, words, _ = run.levels[-1]
-        run.extra = mine_classes(level, words, run.min_count, mode="mixed")
+        run.extra = mine_classes(level, words, mode="mixed")
     return _decoded_itemsets(run, baskets)
 
 
+def grouped_itemsets(baskets: DataFrame, min_support, mode: str = "mixed") -> DataFrame:
+    """``grp, items, freq``: every group's frequent itemsets, all groups in one run.
+
+    ``baskets`` carries a ``grp`` column; each group has its own transaction
+    count ``N_g`` and threshold ``ceil(min_support * N_g)`` (exact decimal
+    arithmetic).  Items are coded per group, so classes never span groups and
+    each class is mined against its own group's threshold.
+    """
+    from decimal import Decimal
+
+    from itemweave.functions.threshold import exact_fraction
+
+    frac = exact_fraction(min_support)
+    share = F.lit(Decimal(frac.numerator) / Decimal(frac.denominator)).cast("decimal(38,18)")
+    baskets = cut(baskets.select("tid", "grp", "items"))
+    sizes = baskets.agg(F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs")).first()
+    per_group = baskets.groupBy("grp").agg(F.count(F.lit(1)).alias("n_g"))
+    limits = per_group.select("grp", F.greatest(F.lit(1), F.ceil(F.col("n_g") * share)).cast("long").alias("mc"))
+    supports = baskets.select("grp", F.explode("items").alias("item")).groupBy("grp", "item").agg(
+        F.count(F.lit(1)).alias("freq")
+    )
+    # One row per group: small whatever the data (groups are calendar weeks, stores, ...).
+    single = cut(supports.join(F.broadcast(limits), "grp").where(F.col("freq") >= F.col("mc")))
+    enc = encode_items(baskets, single, "item")
+    run = VerticalRun(enc, 0, 0)
+    if enc.n_items == 0:
+        empty = empty_itemsets(baskets)
+        return empty.select(F.lit(None).cast(baskets.schema["grp"].dataType).alias("grp"), "items", "freq")
+    run = _grow_levels(run, sizes["pairs"] or 0, mode, 2, "auto")
+    if len(run.levels) == 2:
+        level, words, _ = run.levels[-1]
+        run.extra = mine_classes(level, words, mode=mode)
+    frames = [lvl.select("items", "freq") for lvl, _, _ in run.levels]
+    if run.extra is not None:
+        frames.append(run.extra)
+    found = union_all(frames)
+    groups = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), "grp"), enc.n_items)
+    tagged = found.withColumn("_first", F.element_at("items", 1)).join(groups, "_first").drop("_first")
+    return decode_items(tagged, enc).select("grp", "items", "freq")
+
+
 MINERS = {
     "fpgrowth": fpgrowth,
     "apriori": apriori,

@@ -258,7 +258,7 @@ def extend_tidsets(spark: SparkSession, tables_dir: str, min_support: float = 0.
     if len(run.levels) < 2:
         return miners.empty_vertical(baskets)
     level, words, _ = run.levels[1]
-    nxt, nxt_words, size = grow(level, words, run.min_count, mode="tidset", prune=False)
+    nxt, nxt_words, size = grow(level, words, mode="tidset", prune=False)
     if size == 0:
         return miners.empty_vertical(baskets)
     return decode_items(tids_from_words(nxt_words), run.encoded).select("items", "tids", "freq")
@@ -289,7 +289,7 @@ def mine_classes(spark: SparkSession, tables_dir: str, min_support: float = 0.6)
     if len(run.levels) < 2:
         return miners.empty_itemsets(baskets)
     level, words, _ = run.levels[1]
-    return decode_items(by_class(level, words, run.min_count, mode="mixed"), run.encoded)
+    return decode_items(by_class(level, words, mode="mixed"), run.encoded)
 
 
 # ---------------------------------------------------------------- whole miners on tables
@@ -338,27 +338,20 @@ def closed_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0
 
 
 def weekly_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.02) -> DataFrame:
-    """Frequent itemsets of each calendar week (Monday to Monday, UTC) of purchase time."""
+    """Frequent itemsets of each calendar week (Monday to Monday, UTC) of purchase time.
+
+    A transaction's time is the earliest event time of its rows; every week
+    is mined against its own transaction count, all weeks in one run.
+    """
     rows = inputs.item_rows(spark, tables_dir)
     baskets = rows.groupBy("tid").agg(
         F.array_sort(F.collect_set("item")).alias("items"), F.min("event_time").alias("_t")
     )
     timed = baskets.where(F.col("_t").isNotNull()).select(
-        "tid", "items", F.to_date(F.date_trunc("week", F.col("_t"))).alias("week_start")
+        "tid", "items", F.to_date(F.date_trunc("week", F.col("_t"))).alias("grp")
     )
-    from itemweave.session import cut
-
-    timed = cut(timed)
-    weeks = [r["week_start"] for r in timed.select("week_start").distinct().orderBy("week_start").collect()]
-    frames = []
-    for week in weeks:
-        part = timed.where(F.col("week_start") == F.lit(week)).select("tid", "items")
-        found = miners.vertical_itemsets(part, min_support)
-        frames.append(found.select(F.lit(week).cast("date").alias("week_start"), "items", "freq"))
-    if not frames:
-        empty = miners.empty_itemsets(timed)
-        return empty.select(F.lit(None).cast("date").alias("week_start"), "items", "freq")
-    return miners.union_all(frames)
+    found = miners.grouped_itemsets(timed, min_support)
+    return found.select(F.col("grp").alias("week_start"), "items", "freq")
 
 
 # ---------------------------------------------------------------- approximate

@@ -80,6 +80,32 @@ def levelwise_sql(baskets_cte: str, source: str, threshold: str, max_k: int = 12
     return "\n".join(parts) + f"\nSELECT items, CAST(freq AS BIGINT) AS freq FROM ({union})"
 
 
+def grouped_levelwise_sql(baskets_cte: str, source: str, share: str, max_k: int = 12) -> str:
+    """As :func:`levelwise_sql`, per group ``grp`` of ``source`` with threshold ``ceil(share * N_g)``."""
+    parts = [
+        f"WITH {baskets_cte},",
+        f"th AS (SELECT grp, greatest(1, CAST(ceil(count(*) * {share}) AS BIGINT)) AS m FROM {source} GROUP BY grp),",
+        f"occ AS (SELECT grp, tid, unnest(items) AS item FROM {source}),",
+        "f1 AS (SELECT grp, item, count(*) AS freq FROM occ JOIN th USING (grp) GROUP BY grp, item, m HAVING count(*) >= m),",
+        "focc AS (SELECT grp, tid, item FROM occ SEMI JOIN f1 USING (grp, item)),",
+        "o1 AS (SELECT grp, tid, [item] AS items FROM focc),",
+        "l1 AS (SELECT grp, [item] AS items, freq FROM f1)",
+    ]
+    for k in range(2, max_k + 1):
+        parts[-1] += ","
+        parts.append(
+            f"c{k} AS (SELECT o.grp, o.tid, list_append(o.items, f.item) AS items FROM o{k-1} o "
+            f"JOIN focc f ON f.tid = o.tid AND f.grp = o.grp AND f.item > o.items[-1]),"
+        )
+        parts.append(
+            f"l{k} AS (SELECT grp, items, count(*) AS freq FROM c{k} JOIN th USING (grp) "
+            f"GROUP BY grp, items, m HAVING count(*) >= m),"
+        )
+        parts.append(f"o{k} AS (SELECT grp, tid, items FROM c{k} SEMI JOIN l{k} USING (grp, items))")
+    union = " UNION ALL ".join(f"SELECT grp, items, freq FROM l{k}" for k in range(1, max_k + 1))
+    return "\n".join(parts) + f"\nSELECT grp, items, CAST(freq AS BIGINT) AS freq FROM ({union})"
+
+
 # ---------------------------------------------------------------- cleaning and readers
 
 NORMALIZED_ARRAY_BASKETS_SQL = f"WITH {ARRAY_BASKETS} SELECT tid, items FROM arr"
@@ -373,3 +399,14 @@ WHERE f.freq >= greatest(1, CAST(ceil(n.n_transactions * 0.05) AS BIGINT))"""
 
 PURCHASE_PAIRS_SQL = _pairs(PURCHASE_BASKETS, "purch", "ceil(n * 0.01)") + "\nSELECT items, freq FROM pairs"
 
+
+WEEKLY_BASKETS = """wk AS (
+  SELECT tid, coalesce(list_sort(list_distinct(list(item))), []) AS items,
+         CAST(date_trunc('week', min(event_time)) AS DATE) AS grp
+  FROM basket_items GROUP BY tid HAVING min(event_time) IS NOT NULL)"""
+
+WEEKLY_ITEMSETS_SQL = (
+    "SELECT grp AS week_start, items, freq FROM ("
+    + grouped_levelwise_sql(WEEKLY_BASKETS, "wk", "0.02")
+    + ")"
+)

@@ -101,3 +101,17 @@ def test_dense_apriori_counts_by_tidsets(spark):
     want = brute_force_itemsets([set(b) for b in raw], 60)
     assert mined(miners.apriori(df, Threshold(min_count=60), counting="tidsets")) == want
     assert mined(miners.apriori(df, Threshold(min_count=60), counting="baskets")) == want
+
+
+def test_grouped_mining_uses_each_groups_threshold(spark):
+    import math
+
+    groups = {"g1": random_baskets(11, 160, 12, 6, hot="hot"), "g2": random_baskets(12, 40, 8, 5), "g3": [["x", "y"]]}
+    rows = [(i * 10 + k, g, b) for k, (g, raw) in enumerate(groups.items()) for i, b in enumerate(raw)]
+    df = spark.createDataFrame(rows, "tid long, grp string, items array<string>")
+    got = {(r["grp"], tuple(r["items"])): r["freq"] for r in miners.grouped_itemsets(df, 0.05).collect()}
+    want = {}
+    for g, raw in groups.items():
+        mc = max(1, math.ceil(len(raw) * 5 / 100))
+        want.update({(g, k): v for k, v in brute_force_itemsets([set(b) for b in raw], mc).items()})
+    assert got == want

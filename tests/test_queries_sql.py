@@ -60,6 +60,7 @@ CASES = [
     (q.extend_diffsets, sql.MATRIX_PAIR_MIXSETS_SQL),
     (q.mine_classes, sql.MATRIX_CLASS_ITEMSETS_SQL),
     (q.basket_items_itemsets, sql.PURCHASE_ITEMSETS_SQL),
+    (q.weekly_frequent_itemsets, sql.WEEKLY_ITEMSETS_SQL),
     (q.association_rules, sql.PURCHASE_RULES_SQL),
     (q.maximal_itemsets, sql.MAXIMAL_TID_ITEMSETS_SQL),
     (q.closed_itemsets, sql.CLOSED_TID_ITEMSETS_SQL),
