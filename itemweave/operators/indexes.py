@@ -133,3 +133,61 @@ __all__ = [
     "all_tid_words",
     "broadcast_if_small",
 ]
+
+
+def _words_of(vertical: DataFrame) -> DataFrame:
+    return words_from_tids(vertical.select("items", F.explode("tids").alias("tid")))
+
+
+def _level_of(vertical: DataFrame, min_count: int) -> DataFrame:
+    kind = F.col("kind") if "kind" in vertical.columns else F.lit(TIDSET)
+    return vertical.select(
+        "items", F.col("freq").cast("long"), kind.alias("kind"), F.lit(0).cast("long").alias("grp"),
+        F.lit(int(min_count)).cast("long").alias("mc"),
+    )
+
+
+def _as_arrays(level: DataFrame, words: DataFrame, with_kind: bool) -> DataFrame:
+    tids = tids_from_words(words).select("items", "tids")
+    empty = F.array().cast("array<bigint>")
+    out = level.join(tids, "items", "left").select("items", F.coalesce("tids", empty).alias("tids"), "freq", "kind")
+    return out if with_kind else out.drop("kind")
+
+
+def supporting_transactions(vertical: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``items, tids, freq``: each candidate's tids, intersected from its two prefix parents.
+
+    ``vertical`` holds tidsets of the k-itemsets; a candidate with a missing
+    parent is dropped, one whose parents share no tid gets an empty list.
+    """
+    from itemweave.operators.candidates import supporting_words
+
+    k1 = candidates.select("items").distinct()
+    parents = vertical.select(F.col("items").alias("_p"))
+    px = F.slice("items", 1, F.size("items") - 1)
+    py = F.concat(F.slice("items", 1, F.size("items") - 2), F.slice("items", -1, 1))
+    kept = k1.join(parents, px == F.col("_p"), "left_semi").join(parents, py == F.col("_p"), "left_semi")
+    found = tids_from_words(supporting_words(_words_of(vertical), kept)).select("items", "tids")
+    empty = F.array().cast("array<bigint>")
+    out = kept.join(found, "items", "left").select("items", F.coalesce("tids", empty).alias("tids"))
+    return out.select("items", "tids", F.size("tids").cast("long").alias("freq"))
+
+
+def extend_tidsets(vertical: DataFrame, min_count: int) -> DataFrame:
+    """One Eclat step: members of each class paired, tids intersected, frequent ones kept."""
+    from itemweave.operators.vertical import grow
+
+    level, words, _ = grow(_level_of(vertical, min_count), _words_of(vertical), mode=TIDSET, prune=False)
+    return _as_arrays(level, words, with_kind=False)
+
+
+def extend_diffsets(mixed: DataFrame, min_count: int) -> DataFrame:
+    """One dEclat step on ``mixed`` rows: each result kept as a tidset or a diffset.
+
+    Diffsets are relative to the itemset's prefix (``freq(P) - |d| = freq``);
+    the four combination rules are those of :mod:`itemweave.operators.vertical`.
+    """
+    from itemweave.operators.vertical import grow
+
+    level, words, _ = grow(_level_of(mixed, min_count), _words_of(mixed), mode="mixed", prune=False)
+    return _as_arrays(level, words, with_kind=True)

@@ -148,3 +148,18 @@ def with_length(itemsets: DataFrame) -> DataFrame:
 def level_counts(itemsets: DataFrame) -> dict[int, int]:
     """Number of itemsets per length (a small action)."""
     return {r["k"]: r["n"] for r in with_length(itemsets).groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def mining_summary(baskets: DataFrame, thr, itemsets: DataFrame | None = None) -> DataFrame:
+    """One row: ``n_transactions, min_count, n_frequent_items, n_itemsets``.
+
+    ``itemsets`` (all frequent itemsets) may be given; otherwise only the
+    single items are counted and ``n_itemsets`` is null.
+    """
+    n, min_count = resolve_min_count(baskets, thr)
+    singles = frequent_items(baskets, thr, min_count=min_count).count()
+    total = itemsets.count() if itemsets is not None else None
+    return baskets.sparkSession.createDataFrame(
+        [(n, min_count, singles, total)],
+        "n_transactions bigint, min_count bigint, n_frequent_items bigint, n_itemsets bigint",
+    )

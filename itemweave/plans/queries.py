@@ -188,17 +188,10 @@ def filter_support_query(
 
 def mining_summary(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """N, the absolute threshold, frequent single items and all frequent itemsets."""
+    from itemweave.operators.support import mining_summary as summary_of
+
     baskets = inputs.bare_baskets(spark, tables_dir)
-    n, min_count = resolve_min_count(baskets, min_support)
-    itemsets = miners.vertical_itemsets(baskets, as_threshold(min_support))
-    counts = itemsets.agg(
-        F.count(F.lit(1)).alias("n_itemsets"), F.count_if(F.size("items") == 1).alias("n_frequent_items")
-    ).first()
-    return spark.sql(
-        f"SELECT CAST({n} AS BIGINT) AS n_transactions, CAST({min_count} AS BIGINT) AS min_count, "
-        f"CAST({counts['n_frequent_items']} AS BIGINT) AS n_frequent_items, "
-        f"CAST({counts['n_itemsets']} AS BIGINT) AS n_itemsets"
-    )
+    return summary_of(baskets, min_support, miners.vertical_itemsets(baskets, min_support))
 
 
 def equivalence_classes(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:

@@ -143,3 +143,19 @@ def test_duplicate_items(spark):
         "tid long, items array<string>",
     )
     assert as_rows(bk.duplicate_items(raw), "tid", "item", "n") == [(1, "a", 3)]
+
+
+def test_vertical_steps_on_tid_arrays(spark, five):
+    index = indexes.to_vertical(five, Threshold(min_count=3))
+    pairs = indexes.extend_tidsets(index, 3)
+    names = {"".join(r["items"]): r["tids"] for r in pairs.collect()}
+    assert names["ac"] == [1, 2, 5] and names["cp"] == [1, 4, 5] and len(names) == 7
+    triples = generate_candidates(pairs.select("items", "freq"))
+    held = {"".join(r["items"]): r["freq"] for r in indexes.supporting_transactions(pairs, triples).collect()}
+    assert held == {"acf": 3, "acm": 3, "afm": 3, "cfm": 3, "cfp": 2, "cmp": 2}
+    mixed = indexes.extend_diffsets(index.withColumn("kind", F.lit("tidset")), 3)
+    for r in mixed.collect():
+        first = "".join(r["items"][:1])
+        fx = {"a": 3, "c": 4, "f": 4, "m": 3}[first]
+        assert (r["kind"] == "tidset") == (2 * r["freq"] < fx)
+        assert (len(r["tids"]) if r["kind"] == "tidset" else fx - len(r["tids"])) == r["freq"]
