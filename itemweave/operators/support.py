@@ -101,7 +101,7 @@ def filter_support(itemsets: DataFrame, thr, n: int, strict: bool = False) -> Da
     rhs = F.lit(frac.numerator * n).cast("decimal(38,0)")
     return itemsets.where(lhs > rhs)
 
-def rank_items(frequent: DataFrame, order: str = "desc") -> DataFrame:
+def rank_items(frequent: DataFrame, order: str = "desc", n: int | None = None) -> DataFrame:
     """``item, freq, rank``: 0-based rank by falling support, rising support or item.
 
     Ties are broken by item, ascending.
@@ -114,7 +114,7 @@ def rank_items(frequent: DataFrame, order: str = "desc") -> DataFrame:
         keys = [F.col("item").asc()]
     else:
         raise ValueError("order must be 'desc', 'asc' or 'item'")
-    n = frequent.count()
+    n = frequent.count() if n is None else n
     if n <= SMALL_RANKING:
         # Few rows: one sorted window is cheaper than a distributed numbering.
         ranked = frequent.select("item", "freq", (F.row_number().over(Window.orderBy(*keys)) - 1).alias("rank"))

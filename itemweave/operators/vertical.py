@@ -77,7 +77,9 @@ class Encoded:
     n_items: int
 
 
-def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item", min_count: int | None = None) -> Encoded:
+def encode_items(
+    baskets: DataFrame, frequent: DataFrame, order: str = "item", min_count: int | None = None, n_items: int | None = None
+) -> Encoded:
     """Give each frequent item a 0-based code in ``order`` and encode its occurrences.
 
     With ``order='item'`` code order equals item order, so sorted code arrays
@@ -85,7 +87,7 @@ def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item", m
     ``min_count`` is given or it carries per-group ``grp, mc`` columns
     (baskets then carry ``grp`` too, and codes are ordered by group, then item).
     """
-    n_items = frequent.count()
+    n_items = frequent.count() if n_items is None else n_items
     if "grp" in frequent.columns:
         from pyspark.sql import Window
 
@@ -96,7 +98,7 @@ def encode_items(baskets: DataFrame, frequent: DataFrame, order: str = "item", m
         occ = baskets.select("tid", "grp", F.explode("items").alias("item")).join(lookup, ["grp", "item"])
     else:
         # Ranks follow a total order (support, then item), so recomputing them is deterministic.
-        ranked = rank_items(frequent, order).select(
+        ranked = rank_items(frequent, order, n_items).select(
             "item", "freq", F.col("rank").alias("code"), F.lit(0).cast("long").alias("grp"),
             F.lit(int(min_count)).cast("long").alias("mc"),
         )

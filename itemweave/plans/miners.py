@@ -183,18 +183,26 @@ def vertical_levels(
     """Grow vertical levels from single items until a level is empty or ``max_len``."""
     baskets = cut(baskets)
     sizes = baskets.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs")
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs"),
+        F.approx_count_distinct(F.shiftright("tid", 6)).alias("words"),
     ).first()
     n = sizes["n"] if n is None else n
     pair_bound = sizes["pairs"] or 0
     n, min_count = resolve_min_count(baskets, thr, n)
     single = cut(frequent_items(baskets, thr, min_count=min_count))
-    enc = encode_items(baskets, single, order, min_count=min_count)
+    # Each item's words are at most its support and at most the words of all tids.
+    stats = single.agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum(F.least("freq", F.lit(max(1, sizes["words"] or 1)))).alias("w")
+    ).first()
+    enc = encode_items(baskets, single, order, min_count=min_count, n_items=stats["n_items"])
     run = VerticalRun(enc, n, min_count)
-    return _grow_levels(run, pair_bound, mode, max_len, pairs)
+    return _grow_levels(run, pair_bound, mode, max_len, pairs, stats["w"] or 0)
 
 
-def _grow_levels(run: VerticalRun, pair_bound: float, mode: str, max_len: int | None, pairs: str) -> VerticalRun:
+def _grow_levels(
+    run: VerticalRun, pair_bound: float, mode: str, max_len: int | None, pairs: str, n_words: int | None = None
+) -> VerticalRun:
     enc = run.encoded
     if enc.n_items == 0:
         return run
@@ -207,7 +215,8 @@ def _grow_levels(run: VerticalRun, pair_bound: float, mode: str, max_len: int |
         known = None
         if k == 1:
             inside = pairs == "inside" or (
-                pairs == "auto" and _pairs_inside_baskets(pair_bound, enc.n_items, words.count())
+                pairs == "auto"
+                and _pairs_inside_baskets(pair_bound, enc.n_items, words.count() if n_words is None else n_words)
             )
             if inside:
                 known = cut(_encoded_pairs(enc))
