@@ -1,4 +1,4 @@
-"""Brute-force references used only by the tests."""
+"""Brute-force answers used only by the tests."""
 
 from __future__ import annotations
 
