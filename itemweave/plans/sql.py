@@ -49,22 +49,24 @@ def _order_baskets(column: str) -> str:
   FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY l_orderkey)"""
 
 
-def levelwise_sql(baskets_cte: str, source: str, threshold: str, max_k: int = 12) -> str:
+def levelwise_sql(baskets_cte: str, source: str, threshold: str, max_k: int = 12, with_tids: bool = False) -> str:
     """All frequent itemsets (items, freq) of ``source``, up to ``max_k`` items.
 
     ``threshold`` is the SQL of the absolute count over ``n`` (the number of
     transactions).  Level k+1 extends each transaction's frequent k-itemsets
-    by a later frequent item of the same transaction.
+    by a later frequent item of the same transaction.  ``with_tids`` adds
+    each itemset's sorted tids.
     """
+    tids = ", list_sort(list(tid)) AS tids" if with_tids else ""
     parts = [
         f"WITH {baskets_cte},",
         f"n AS (SELECT count(*) AS n FROM {source}),",
         f"th AS (SELECT greatest(1, CAST({threshold} AS BIGINT)) AS m FROM n),",
         f"occ AS (SELECT tid, unnest(items) AS item FROM {source}),",
-        "f1 AS (SELECT item, count(*) AS freq FROM occ GROUP BY item HAVING count(*) >= (SELECT m FROM th)),",
+        f"f1 AS (SELECT item, count(*) AS freq{tids} FROM occ GROUP BY item HAVING count(*) >= (SELECT m FROM th)),",
         "focc AS (SELECT tid, item FROM occ SEMI JOIN f1 USING (item)),",
         "o1 AS (SELECT tid, [item] AS items FROM focc),",
-        "l1 AS (SELECT [item] AS items, freq FROM f1)",
+        f"l1 AS (SELECT [item] AS items, freq{', tids' if with_tids else ''} FROM f1)",
     ]
     for k in range(2, max_k + 1):
         parts[-1] += ","
@@ -73,11 +75,29 @@ def levelwise_sql(baskets_cte: str, source: str, threshold: str, max_k: int = 12
             f"JOIN focc f ON f.tid = o.tid AND f.item > o.items[-1]),"
         )
         parts.append(
-            f"l{k} AS (SELECT items, count(*) AS freq FROM c{k} GROUP BY items HAVING count(*) >= (SELECT m FROM th)),"
+            f"l{k} AS (SELECT items, count(*) AS freq{tids} FROM c{k} GROUP BY items HAVING count(*) >= (SELECT m FROM th)),"
         )
         parts.append(f"o{k} AS (SELECT tid, items FROM c{k} SEMI JOIN l{k} USING (items))")
-    union = " UNION ALL ".join(f"SELECT items, freq FROM l{k}" for k in range(1, max_k + 1))
-    return "\n".join(parts) + f"\nSELECT items, CAST(freq AS BIGINT) AS freq FROM ({union})"
+    cols = "items, freq, tids" if with_tids else "items, freq"
+    union = " UNION ALL ".join(f"SELECT {cols} FROM l{k}" for k in range(1, max_k + 1))
+    out = "items, CAST(freq AS BIGINT) AS freq" + (", tids" if with_tids else "")
+    return "\n".join(parts) + f"\nSELECT {out} FROM ({union})"
+
+
+def sweep_sql(baskets_cte: str, source: str, supports: list[str]) -> str:
+    """Per support level: the share, N, the absolute count, the number of itemsets and the longest."""
+    parts = []
+    for share in supports:
+        mined = levelwise_sql(baskets_cte, source, f"ceil(n * {share})", max_k=16)
+        parts.append(
+            f"SELECT {share} AS share, count(*) AS n_itemsets, "
+            f"CAST(coalesce(max(len(items)), 0) AS INTEGER) AS max_length FROM ({mined})"
+        )
+    sizes = " UNION ALL ".join(parts)
+    return f"""WITH {baskets_cte}, per AS ({sizes})
+SELECT CAST(share AS DOUBLE) AS min_support, (SELECT count(*) FROM {source}) AS n_transactions,
+       greatest(1, CAST(ceil((SELECT count(*) FROM {source}) * share) AS BIGINT)) AS min_count,
+       n_itemsets, max_length FROM per"""
 
 
 def grouped_levelwise_sql(baskets_cte: str, source: str, share: str, max_k: int = 12) -> str:
@@ -410,3 +430,12 @@ WEEKLY_ITEMSETS_SQL = (
     + grouped_levelwise_sql(WEEKLY_BASKETS, "wk", "0.02")
     + ")"
 )
+
+BARE_ITEMSET_TIDS_SQL = levelwise_sql(NUMBERED_BARE_BASKETS, "bare", "ceil(n * 0.01)", with_tids=True)
+
+BARE_TIDSET_LINES_SQL = f"""SELECT array_to_string(items, '') || ':{{' || array_to_string(tids, ', ') || '}}' AS value
+FROM ({BARE_ITEMSET_TIDS_SQL})"""
+
+TID_SUPPORT_SWEEP_SQL = sweep_sql(TID_BASKETS, "tidb", ["0.005", "0.002", "0.001", "0.0009"])
+
+MATRIX_SUPPORT_SWEEP_SQL = sweep_sql(MATRIX_BASKETS, "mat", ["0.60", "0.55", "0.50", "0.45", "0.40", "0.35"])

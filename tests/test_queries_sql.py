@@ -36,6 +36,10 @@ CASES = [
     (q.sort_itemsets, sql.PURCHASE_ITEMSETS_IN_ORDER_SQL),
     (jobs.fpgrowth_job, sql.BARE_ITEMSETS_SQL),
     (jobs.apriori_job, sql.BARE_ITEMSETS_IN_ORDER_SQL),
+    (jobs.eclat_job, sql.BARE_ITEMSET_TIDS_SQL),
+    (jobs.write_tidsets, sql.BARE_TIDSET_LINES_SQL),
+    (jobs.support_sweep, sql.TID_SUPPORT_SWEEP_SQL),
+    (jobs.dense_support_sweep, sql.MATRIX_SUPPORT_SWEEP_SQL),
     (jobs.peclat_job, sql.TID_ITEMSETS_MID_SQL),
     (jobs.svt_job, sql.TID_ITEMSETS_SQL),
     (jobs.matrix_apriori_job, sql.MATRIX_ITEMSETS_SQL),
@@ -98,3 +102,9 @@ def test_query_matches_sql(spark, small_tables, con, query, statement):
     want = sorted(canon(r) for r in con.sql(statement).fetchall())
     got = sorted(canon(tuple(r)) for r in query(spark, small_tables).collect())
     assert got == want
+
+
+def test_distinct_estimate_within_two_percent(spark, small_tables, con):
+    exact = con.sql(f"WITH {sql.BARE_BASKETS} SELECT count(DISTINCT item) FROM (SELECT unnest(items) AS item FROM bare)").fetchall()[0][0]
+    estimate = q.approx_distinct_items(spark, small_tables).first()["n_items"]
+    assert abs(estimate - exact) <= 0.02 * exact
