@@ -19,13 +19,25 @@ from pyspark.sql import functions as F
 from itemweave.functions.formats import itemset_line, tidset_line
 from itemweave.operators.support import resolve_min_count, sort_itemsets, with_length
 from itemweave.plans import inputs, miners
-from itemweave.session import work_path
+from itemweave.session import scratch_scope, work_path
 from itemweave.sources.sinks import write_table
 from itemweave.sources.text import bad_tid_lines
 
 log = logging.getLogger("itemweave")
 
 
+def _cleans_up(job):
+    """Run ``job`` in a scratch scope: its lineage cuts go once its rows are saved."""
+    import functools
+
+    @functools.wraps(job)
+    def run(spark, *args, **kwargs):
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 @dataclass
 class JobResult:
     frame: DataFrame
@@ -44,6 +56,7 @@ def _write_report(spark: SparkSession, folder: str, report: dict) -> None:
     ).text(f"{folder}/report")
 
 
+@_cleans_up
 def run_fpgrowth_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, output: str | None = None) -> JobResult:
     """FP-Growth over the bare baskets; reports N first, writes ``[a,b], freq`` lines."""
     folder = output or work_path(spark, "fpgrowth")
@@ -57,6 +70,7 @@ def run_fpgrowth_job(spark: SparkSession, tables_dir: str, min_support: float =
     return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_apriori_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, output: str | None = None) -> JobResult:
     """Apriori over the bare baskets; writes ``['a', 'b'] : freq`` lines in report order."""
     folder = output or work_path(spark, "apriori")
@@ -73,6 +87,7 @@ def run_apriori_job(spark: SparkSession, tables_dir: str, min_support: float = 0
     return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_eclat_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, output: str | None = None) -> JobResult:
     """Eclat over the line-numbered bare baskets; writes ``items:{tids}`` lines."""
     folder = output or work_path(spark, "eclat")
@@ -84,6 +99,7 @@ def run_eclat_job(spark: SparkSession, tables_dir: str, min_support: float = 0.0
     return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_peclat_job(spark: SparkSession, tables_dir: str, min_support: float = 0.005, k: int = 3, output: str | None = None) -> JobResult:
     """Peclat over the tid-led baskets; quarantines bad lines, reports level-k and total counts."""
     folder = output or work_path(spark, "peclat")
@@ -104,6 +120,7 @@ def run_peclat_job(spark: SparkSession, tables_dir: str, min_support: float = 0.
     return JobResult(rows, report, {"quarantine": f"{folder}/quarantine", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_svt_job(spark: SparkSession, tables_dir: str, min_support: float = 0.002, output: str | None = None) -> JobResult:
     """SVT over the tid-led baskets; reports the frequent single items before deeper levels."""
     folder = output or work_path(spark, "svt")
@@ -117,6 +134,7 @@ def run_svt_job(spark: SparkSession, tables_dir: str, min_support: float = 0.002
     return JobResult(rows, report, {"rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_matrix_apriori_job(spark: SparkSession, tables_dir: str, min_support: float = 0.6, output: str | None = None) -> JobResult:
     """Apriori over the decoded 0/1 matrix; writes ``item: 1 3 count: 2`` lines."""
     folder = output or work_path(spark, "matrix-apriori")
@@ -130,6 +148,7 @@ def run_matrix_apriori_job(spark: SparkSession, tables_dir: str, min_support: fl
     return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
 def run_write_itemsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, style: str = "bracket", output: str | None = None) -> JobResult:
     """FP-Growth itemsets of the bare baskets written as text; the folder read back."""
     folder = output or work_path(spark, "itemset-lines")
@@ -138,6 +157,7 @@ def run_write_itemsets_job(spark: SparkSession, tables_dir: str, min_support: fl
     return JobResult(spark.read.text(folder), {}, {"lines": folder})
 
 
+@_cleans_up
 def run_write_tidsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, style: str = "set", sep: str = "", output: str | None = None) -> JobResult:
     """Eclat itemsets of the numbered bare baskets with their tids, as text; the folder read back."""
     folder = output or work_path(spark, "tidset-lines")
@@ -170,11 +190,13 @@ SWEEP_SUPPORTS = (0.005, 0.002, 0.001, 0.0009)  # the sparse levels of the publi
 DENSE_SWEEP_SUPPORTS = (0.60, 0.55, 0.50, 0.45, 0.40, 0.35)  # the dense levels of the same chart
 
 
+@_cleans_up
 def run_support_sweep(spark: SparkSession, tables_dir: str, supports=SWEEP_SUPPORTS, method: str = "svt") -> JobResult:
     """One mining run of the tid-led baskets per support level, with sizes and wall times."""
     return _sweep(spark, inputs.tid_baskets(spark, tables_dir), supports, method)
 
 
+@_cleans_up
 def run_dense_support_sweep(spark: SparkSession, tables_dir: str, supports=DENSE_SWEEP_SUPPORTS, method: str = "vertical") -> JobResult:
     """One mining run of the 0/1 matrix per high support level, with sizes and wall times."""
     return _sweep(spark, inputs.matrix_baskets(spark, tables_dir), supports, method)

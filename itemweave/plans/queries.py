@@ -30,7 +30,7 @@ from itemweave.operators.support import (
 from itemweave.operators.vertical import decode_items, grow, tids_from_words
 from itemweave.plans import inputs
 from itemweave.plans import miners
-from itemweave.session import work_path
+from itemweave.session import scratch_scope, work_path
 from itemweave.sources.sinks import padded_lines, write_table
 from itemweave.sources.tables import load_table
 from itemweave.sources.text import bad_tid_lines as quarantine_of
@@ -308,8 +308,9 @@ def part_pairs(spark: SparkSession, tables_dir: str, min_count: int = 3) -> Data
 
 def basket_items_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01, output: str | None = None) -> DataFrame:
     """Every frequent itemset of the purchase records, written as a table."""
-    itemsets = miners.vertical_itemsets(inputs.purchase_baskets(spark, tables_dir), min_support)
-    path = write_table(itemsets, output or work_path(spark, "itemsets"))
+    with scratch_scope(spark):
+        itemsets = miners.vertical_itemsets(inputs.purchase_baskets(spark, tables_dir), min_support)
+        path = write_table(itemsets, output or work_path(spark, "itemsets"))
     return spark.read.parquet(path)
 
 
