@@ -411,7 +411,8 @@ SELECT tid, coalesce(list_sort(list_distinct(list(item))), []) AS items, min(eve
 FROM basket_items GROUP BY tid"""
 
 DAILY_FREQUENT_ITEMS_SQL = """
-WITH r AS (SELECT tid, item, CAST(event_time AS DATE) AS day FROM basket_items WHERE event_time IS NOT NULL),
+WITH r AS (SELECT tid, item, CAST(timezone('UTC', event_time) AS DATE) AS day FROM basket_items
+           WHERE event_time IS NOT NULL),
 n AS (SELECT day, count(DISTINCT tid) AS n_transactions FROM r GROUP BY day),
 f AS (SELECT day, item, count(DISTINCT tid) AS freq FROM r WHERE item IS NOT NULL GROUP BY day, item)
 SELECT f.day, f.item, f.freq, n.n_transactions FROM f JOIN n USING (day)
@@ -422,7 +423,7 @@ PURCHASE_PAIRS_SQL = _pairs(PURCHASE_BASKETS, "purch", "ceil(n * 0.01)") + "\nSE
 
 WEEKLY_BASKETS = """wk AS (
   SELECT tid, coalesce(list_sort(list_distinct(list(item))), []) AS items,
-         CAST(date_trunc('week', min(event_time)) AS DATE) AS grp
+         CAST(date_trunc('week', timezone('UTC', min(event_time))) AS DATE) AS grp
   FROM basket_items GROUP BY tid HAVING min(event_time) IS NOT NULL)"""
 
 WEEKLY_ITEMSETS_SQL = (
@@ -439,3 +440,11 @@ FROM ({BARE_ITEMSET_TIDS_SQL})"""
 TID_SUPPORT_SWEEP_SQL = sweep_sql(TID_BASKETS, "tidb", ["0.005", "0.002", "0.001", "0.0009"])
 
 MATRIX_SUPPORT_SWEEP_SQL = sweep_sql(MATRIX_BASKETS, "mat", ["0.60", "0.55", "0.50", "0.45", "0.40", "0.35"])
+
+LATE_ROWS_BY_DAY_SQL = """
+WITH r AS (SELECT event_time, file_row_number AS pos FROM read_parquet('{path}', file_row_number = true)),
+seen AS (SELECT event_time, max(event_time) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+         FROM r WHERE event_time IS NOT NULL)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE event_time < mx - INTERVAL {delay} SECOND) AS n_late
+FROM seen GROUP BY 1"""

@@ -283,31 +283,61 @@ def streaming_tid_lines_ingest(spark: SparkSession, tables_dir: str, folder: str
 
 # ---------------------------------------------------------------- late rows
 
+# Rows per arrival chunk: running maxima are taken inside a chunk and carried across chunks.
+ARRIVAL_CHUNK_BITS = 20
+
+
+def flag_late_rows(batch: DataFrame, before, delay_seconds: int) -> DataFrame:
+    """``event_time, late`` for timed rows of one micro-batch, in arrival order.
+
+    A row is late when its event time is older than the watermark at its
+    arrival: the largest event time seen before it (in earlier batches, or
+    earlier in this batch by file position) minus ``delay_seconds``.  The
+    running maximum is computed per chunk of rows and carried across chunks
+    through a small table of chunk maxima, so no window spans the batch.
+    """
+    from pyspark.sql import Window
+
+    timed = batch.where(F.col("event_time").isNotNull()).select(
+        "event_time", "_file", "_row", F.shiftright("_row", ARRIVAL_CHUNK_BITS).alias("_chunk")
+    )
+    chunk_max = timed.groupBy("_file", "_chunk").agg(F.max("event_time").alias("_cmax"))
+    # One row per chunk of 2^20 rows: small enough for a single ordered window.
+    earlier_chunks = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunk_max.select("_file", "_chunk", F.max("_cmax").over(earlier_chunks).alias("_pmax"))
+    earlier_rows = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = timed.join(carried, ["_file", "_chunk"]).withColumn(
+        "_seen", F.greatest(F.col("_pmax"), F.max("event_time").over(earlier_rows), F.lit(before).cast("timestamp"))
+    )
+    watermark = F.col("_seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    late = F.coalesce(F.col("event_time") < watermark, F.lit(False))
+    return with_prev.select("event_time", late.alias("late"))
+
+
+def with_arrival(rows: DataFrame) -> DataFrame:
+    """Attach each row's file and position, its arrival order within a batch."""
+    return rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
 
 def start_late_rows(spark: SparkSession, rows: DataFrame, folders: Folders, delay_seconds: int = 3600, available_now: bool = True):
-    """Flag rows older than the watermark in force when their micro-batch arrives.
+    """Flag rows older than the event-time watermark at their arrival and count them per day.
 
-    The watermark is the largest event time of earlier batches minus
-    ``delay_seconds``, as in Spark's own event-time handling.  Each batch logs
-    per-day counts of its rows and late rows, and its largest event time.
+    Each batch logs per-day counts of its timed rows and late rows, and its
+    largest event time, which carries the watermark into the next batch.
     """
     counts_log, marks_log = BatchLog(spark, folders.sink("days")), BatchLog(spark, folders.sink("marks"))
 
     def flag(batch: DataFrame, batch_id: int) -> None:
         marks = marks_log.read()
         before = marks.where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0] if marks is not None else None
-        timed = batch.where(F.col("event_time").isNotNull())
-        if before is None:
-            late = F.lit(False)
-        else:
-            late = F.col("event_time") < F.lit(before) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-        per_day = timed.groupBy(F.to_date("event_time").alias("day")).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")
+        flagged = flag_late_rows(batch, before, delay_seconds)
+        per_day = flagged.groupBy(F.to_date("event_time").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")
         )
         counts_log.write(per_day, batch_id)
-        marks_log.write(timed.agg(F.max("event_time").alias("max_time")), batch_id)
+        marks_log.write(batch.agg(F.max("event_time").alias("max_time")), batch_id)
 
-    return [_start(rows, folders, "days", flag, mode="append", available_now=available_now)]
+    return [_start(with_arrival(rows), folders, "days", flag, mode="append", available_now=available_now)]
 
 
 def late_rows_table(spark: SparkSession, folders: Folders) -> DataFrame:
@@ -318,6 +348,7 @@ def late_rows_table(spark: SparkSession, folders: Folders) -> DataFrame:
 
 
 def streaming_late_row_report(spark: SparkSession, tables_dir: str, folder: str | None = None, delay_seconds: int = 3600) -> DataFrame:
+    """Per UTC day: rows with an event time, and how many arrived behind the watermark."""
     folders = Folders(spark, "late-rows", folder)
     _drain(start_late_rows(spark, table_stream(spark, tables_dir, "basket_items"), folders, delay_seconds))
     return late_rows_table(spark, folders)

@@ -108,3 +108,11 @@ def test_distinct_estimate_within_two_percent(spark, small_tables, con):
     exact = con.sql(f"WITH {sql.BARE_BASKETS} SELECT count(DISTINCT item) FROM (SELECT unnest(items) AS item FROM bare)").fetchall()[0][0]
     estimate = q.approx_distinct_items(spark, small_tables).first()["n_items"]
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_late_rows_follow_arrival_order(spark, small_tables):
+    """Lateness by file position, computed independently in DuckDB over the one stored file."""
+    path = os.path.join(small_tables, "basket_items.parquet")
+    want = sorted(duckdb.sql(sql.LATE_ROWS_BY_DAY_SQL.format(path=path, delay=3600)).fetchall())
+    got = sorted(tuple(r) for r in stream.streaming_late_row_report(spark, small_tables).collect())
+    assert got == want and sum(r[2] for r in want) > 0
