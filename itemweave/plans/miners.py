@@ -349,8 +349,8 @@ def grouped_itemsets(baskets: DataFrame, min_support, mode: str = "mixed") -> Da
     supports = baskets.select("grp", F.explode("items").alias("item")).groupBy("grp", "item").agg(
         F.count(F.lit(1)).alias("freq")
     )
-    # One row per group: small whatever the data (groups are calendar weeks, stores, ...).
-    single = cut(supports.join(F.broadcast(limits), "grp").where(F.col("freq") >= F.col("mc")))
+    limits = cut(limits)
+    single = cut(supports.join(broadcast_if_small(limits, limits.count()), "grp").where(F.col("freq") >= F.col("mc")))
     enc = encode_items(baskets, single, "item")
     run = VerticalRun(enc, 0, 0)
     if enc.n_items == 0:

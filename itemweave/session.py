@@ -90,8 +90,14 @@ def cut(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when its counted row count is below ``limit``."""
+# Row bound for explicit broadcasts: the sides broadcast here are short rows
+# (an item and a code, or a candidate and its two parents), so this keeps a
+# broadcast to some tens of megabytes.  Larger sides take a shuffle join.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when its counted row count is at most ``limit``."""
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if n_rows <= limit else df
