@@ -10,8 +10,11 @@ global growth step first, which splits it into smaller classes.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,10 @@ from pyspark.sql import types as T
 from itemweave.operators.support import prefix_of
 from itemweave.operators.vertical import DIFFSET, TIDSET, grow
 
+# The per-class functions travel to the Python workers by value, so executors
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper bound on members x distinct words of one class mined inside a single task:
 # each member is held as a dense array over the class's words (8 bytes a word).
 LOCAL_CLASS_CELLS = 16_000_000

@@ -11,7 +11,10 @@ stopped, without losing or double-counting rows.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,10 @@ from itemweave.session import work_path
 from itemweave.streaming.logs import BatchLog
 
 
+# The per-basket state function travels to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` from ``tables_dir``."""
     schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
