@@ -28,9 +28,11 @@ from itemweave.llm.common import per_process, table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 #: Rows that leave a task together, so long texts don't pile up in memory.
 ROWS_TOGETHER = 200
+#: Characters of the longest word that is merged side by side with others.
+SHORT_WORD = 24
 _BITS = 20
 _LOW = (1 << _BITS) - 1
 # White space for str.split() but not for the vocabulary's split pattern.
@@ -83,8 +85,8 @@ class Encoder:
         self.pattern = regex.compile(parts[0]["pattern"]["Regex"])
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self.sorted_pairs: tuple[np.ndarray, np.ndarray] | None = None
         self.words = _Remembered(self._encode_word)
-        self.chunks = _Remembered(self._encode_chunk)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""
@@ -96,21 +98,31 @@ class Encoder:
         out.append(self._encode_plain(text[start:] if start else text))
         return b"".join(out)
 
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """As :meth:`encode` for each text, with the words that are new to them merged side by side."""
+        words = {w for t in texts if t for w in _plain(t).split()}
+        if len(self.words) + len(words) > REMEMBERED_WORDS:
+            self.words.clear()
+        new = words - self.words.keys()
+        for word in [w for w in new if not w.isalpha()]:
+            new.update(self.pattern.findall(word))
+        new -= self.words.keys()
+        self._merge_side_by_side([w for w in new if len(w) <= SHORT_WORD and w.isalpha()])
+        return [self.encode(t) for t in texts]
+
     def decode(self, ids: bytes) -> str:
         """The vocabulary's strings of the ids, with a space between two of them."""
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
     def _encode_plain(self, text: str) -> bytes:
-        # Sigma has one lower-case form here, wherever it stands in a word.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        if _SEPARATORS.search(text):
-            return b"".join(map(self.words.__getitem__, self.pattern.findall(text)))
-        return b"".join(map(self.chunks.__getitem__, text.split()))
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(chunk)))
+        text = _plain(text)
+        words = self.pattern.findall(text) if _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.words.__getitem__, words))
 
     def _encode_word(self, word: str) -> bytes:
+        # What stands between white space may be several words of the vocabulary's pattern.
+        if not word.isalpha() and (parts := self.pattern.findall(word)) != [word]:
+            return b"".join(map(self.words.__getitem__, parts))
         data = word.encode("utf-8", "replace")
         symbols = [self.inner[b] for b in data]
         symbols[-1] = self.last[data[-1]]
@@ -142,6 +154,61 @@ class Encoder:
         return [s for s in symbols if s >= 0]
 
 
+    def _merge_side_by_side(self, words: list[str]) -> None:
+        """Put the ids of many words into ``words``, merging one pair of each word at a time.
+
+        Row ``r`` of each array is a word's linked list of symbols, with an empty
+        place at its end; ``rank`` has the merge rank of each symbol and the next.
+        """
+        data = [w.encode("utf-8", "replace") for w in words]
+        if not data:
+            return
+        width = max(map(len, data)) + 1
+        sizes = np.array([len(d) for d in data])
+        flat = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in data), dtype=np.uint8).reshape(-1, width)
+        places, rows = np.arange(width), np.arange(len(data))
+        symbols = np.array(self.inner)[flat]
+        symbols[rows, sizes - 1] = np.array(self.last)[flat[rows, sizes - 1]]
+        symbols[places >= sizes[:, None]] = -1
+        after = np.minimum(places + 1, width - 1) + np.zeros_like(symbols)
+        before = np.maximum(places - 1, 0) + np.zeros_like(symbols)
+        rank, joined = np.full(symbols.shape, _LOW), np.zeros_like(symbols)
+        rank[:, :-1], joined[:, :-1] = self._look_up(symbols[:, :-1], symbols[:, 1:])
+        while len(rows):
+            i = rank[rows, :].argmin(axis=1)
+            more = rank[rows, i] < _LOW
+            rows, i = rows[more], i[more]
+            j = after[rows, i]
+            k = after[rows, j]
+            symbols[rows, i], symbols[rows, j] = joined[rows, i], -1
+            after[rows, i], before[rows, k], rank[rows, j] = k, i, _LOW
+            rank[rows, i], joined[rows, i] = self._look_up(symbols[rows, i], symbols[rows, k])
+            inner = i > 0
+            r, i = rows[inner], i[inner]
+            h = before[r, i]
+            rank[r, h], joined[r, h] = self._look_up(symbols[r, h], symbols[r, i])
+        kept = symbols >= 0
+        ids = symbols[kept].astype("<u4").tobytes()
+        ends = np.cumsum(kept.sum(axis=1) * 4).tolist()
+        self.words.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and resulting id of pairs; pairs that don't join have the rank ``_LOW``."""
+        if self.sorted_pairs is None:
+            keys = np.array(sorted(self.pairs))
+            self.sorted_pairs = keys, np.array([self.pairs[k] for k in keys.tolist()])
+        keys, found = self.sorted_pairs
+        pair = left << _BITS | right
+        at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+        known = (keys[at] == pair) & (right >= 0)
+        return np.where(known, found[at] >> _BITS, _LOW), found[at] & _LOW
+
+
+def _plain(text: str) -> str:
+    """A text in composed lower case; sigma has one form, wherever it stands in a word."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+
 def _packed(ids: list[int]) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)
 

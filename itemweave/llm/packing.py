@@ -13,6 +13,7 @@ room is packed again in fewer groups, so groups waste next to nothing.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from itemweave.session import cut
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+#: Texts whose new words are encoded together.
+TEXTS_TOGETHER = 1000
 #: Pieces that one task packs together.
 GROUP_PIECES = 50_000
 
@@ -147,10 +150,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, room: int = SEQUENCE_TOK
     def pieces(texts: pd.Series) -> pd.Series:
         encoder, width = worker_encoder(shared.value), 4 * room
         rows = []
-        for text in texts:
-            ids = encoder.encode(text) + END_OF_DOCUMENT.to_bytes(4, "little")
-            parts = (ids[i : i + width] for i in range(0, len(ids), width))
-            rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
+        for first in range(0, len(texts), TEXTS_TOGETHER):
+            for ids in encoder.encode_all(texts.iloc[first : first + TEXTS_TOGETHER].tolist()):
+                ids += END_OF_DOCUMENT.to_bytes(4, "little")
+                parts = (ids[i : i + width] for i in range(0, len(ids), width))
+                rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
         return pd.Series(rows)
 
     return (
@@ -159,6 +163,18 @@ def token_pieces(documents: DataFrame, vocabulary: str, room: int = SEQUENCE_TOK
     )
 
 
+def _group_packer(room: int, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        number, offset = pack_lengths(frame["length"].to_numpy(), room)
+        fill = np.bincount(number, weights=frame["length"])
+        first = turn << 56 | int(frame["_group"].iloc[0]) << 24
+        return frame.drop(columns="_group").assign(
+            sequence_id=first + number, offset=offset, _full=fill[number] == room
+        )
+
+    return run
+
+
 def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``room``.
 
@@ -171,18 +187,12 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     while True:
         groups = max(1, -(-n_left // group_pieces))
 
-        def run(frame: pd.DataFrame, turn: int = turn) -> pd.DataFrame:
-            number, offset = pack_lengths(frame["length"].to_numpy(), room)
-            fill = np.bincount(number, weights=frame["length"])
-            first = turn << 56 | int(frame["_group"].iloc[0]) << 24
-            return frame.drop(columns="_group").assign(
-                sequence_id=first + number, offset=offset, _full=fill[number] == room
-            )
-
         # Dealt by chance, each group has pieces of all lengths.
         dealt = left.withColumn("_group", F.floor(F.rand(turn) * groups).cast("long"))
         packed = cut(
-            dealt.groupBy("_group").applyInPandas(run, f"{fields}, sequence_id long, offset long, _full boolean")
+            dealt.groupBy("_group").applyInPandas(
+                _group_packer(room, turn), f"{fields}, sequence_id long, offset long, _full boolean"
+            )
         )
         open_ones = packed.filter(~F.col("_full"))
         n_open = open_ones.count() if groups > 1 else 0
