@@ -58,7 +58,8 @@ class LanguageModel:
         """The language of a text and its probability."""
         if not self.groups:
             return UNKNOWN, 0.0
-        margins = self.weights[trigrams(text)].mean(axis=0) * SCALE + self.bias
+        places = trigrams(text)
+        margins = self.weights[places].sum(axis=0) * (SCALE / max(1, len(places))) + self.bias
         chance = 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
         by_side = dict(zip(self.sides, chance))
         family, share = self._best({f: by_side.get((f, None), 1.0) for f in self.groups})
