@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from itemweave.llm.common import vectorized
+
 PARTS = "array<struct<type:string,text:string,ref:string,units:bigint>>"
 FORMATTED = (
     "formatted string, n_turns long, loss array<struct<start:bigint,end:bigint>>, "
@@ -122,7 +124,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     return gathered.select("conv_id", format_all("t").alias("f")).select("conv_id", "f.*")
 
 
-@F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
+@vectorized("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string")
 def _digests(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
     rows = []
     for text, spans in zip(formatted, loss):

@@ -30,6 +30,11 @@ def per_process(key: Any, make: Callable[[], Any]) -> Any:
     return store[key]
 
 
+def vectorized(schema: str) -> Callable[[Callable], Callable[..., Column]]:
+    """As ``pandas_udf``, for functions of a module: a schema can only be read once there is a session."""
+    return lambda function: lambda *columns: F.pandas_udf(function, schema)(*columns)
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id, written as text, falls into ``fold`` of ``folds``."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.common import table
+from itemweave.llm.common import table, vectorized
 from itemweave.llm.components import components
 from itemweave.session import cut
 
@@ -35,7 +35,7 @@ OVERLAP = 0.5
 Split = tuple[np.ndarray, float]
 
 
-@F.pandas_udf("unit array<double>, key_a long, key_b long")
+@vectorized("unit array<double>, key_a long, key_b long")
 def _unit(vectors: pd.Series) -> pd.DataFrame:
     """Vectors of length 1, and keys that copies share; null where there is no direction."""
     rows = []

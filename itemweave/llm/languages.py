@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.common import bounded_sample, fit_in_task, held_out, table
+from itemweave.llm.common import bounded_sample, fit_in_task, held_out, table, vectorized
 from itemweave.llm.ngrams import hashed_ngrams, text_bytes
 from itemweave.llm.svm import fit_hinge, fit_sigmoid
 
@@ -108,7 +108,7 @@ def fit_model(sample: pd.DataFrame) -> LanguageModel:
     return model
 
 
-@F.pandas_udf("features array<int>, shares array<float>")
+@vectorized("features array<int>, shares array<float>")
 def _trigram_shares(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:

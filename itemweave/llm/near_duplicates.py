@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.common import table
+from itemweave.llm.common import table, vectorized
 from itemweave.llm.components import components
 from itemweave.session import broadcast_if_small, cut
 
@@ -125,7 +125,7 @@ def _signer(percent: int):
     return sign
 
 
-@F.pandas_udf("array<long>")
+@vectorized("array<long>")
 def _shingles(texts: pd.Series) -> pd.Series:
     hasher = _WordHasher()
     return texts.map(lambda t: shingle_set(hasher.hashes(t)).view(np.int64))

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.common import bounded_sample, fit_in_task, held_out, table
+from itemweave.llm.common import bounded_sample, fit_in_task, held_out, table, vectorized
 from itemweave.llm.ngrams import hashed_ngrams, text_bytes
 from itemweave.llm.svm import fit_hinge, fit_sigmoid
 
@@ -91,7 +91,7 @@ def fit_model(sample: pd.DataFrame) -> QualityModel:
     return model
 
 
-@F.pandas_udf("array<int>")
+@vectorized("array<int>")
 def _indicators(texts: pd.Series) -> pd.Series:
     return texts.map(ngram_indicators)
 
