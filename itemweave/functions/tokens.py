@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Maximal runs of non-white-space characters (space, tab, CR, LF, VT, FF).
 TOKEN_PATTERN = r"\S+"
 # A signed 64-bit decimal integer as text: optional sign, ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal integer whose value is not zero.
-NONZERO_INTEGER_PATTERN = r"^[+-]?0*[1-9][0-9]*$"
+NONZERO_INTEGER_PATTERN = r"^[+-]?0*[1-9][0-9]*\z"
 
 
 def tokens(value: Column | str) -> Column:

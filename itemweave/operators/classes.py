@@ -11,6 +11,8 @@ global growth step first, which splits it into smaller classes.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 
 from itemweave.operators.support import prefix_of
 from itemweave.operators.vertical import DIFFSET, TIDSET, grow
+from itemweave.session import cut
 
 # The per-class functions travel to the Python workers by value, so executors
 # need numpy and pandas but not this package.
@@ -29,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Upper bound on members x distinct words of one class mined inside a single task:
 # each member is held as a dense array over the class's words (8 bytes a word).
 LOCAL_CLASS_CELLS = 16_000_000
+# Itemsets that leave a task together.
+ROWS_TOGETHER = 10_000
 
 _OUT_SCHEMA = T.StructType(
     [T.StructField("items", T.ArrayType(T.IntegerType())), T.StructField("freq", T.LongType())]
@@ -50,7 +55,7 @@ def _tid_list(words: np.ndarray, bits: np.ndarray) -> list:
     return (words[nz][rows] * 64 + pos).astype(np.int64).tolist()
 
 
-def _mine_class(members: list, min_count: int, out: list, tidsets_only: bool = False) -> None:
+def _mine_class(members: list, min_count: int, tidsets_only: bool = False) -> Iterator[tuple]:
     """Depth-first growth of one class; members are (items, freq, kind, words)."""
     for i, (ix, fx, kx, bx) in enumerate(members):
         children = []
@@ -73,38 +78,38 @@ def _mine_class(members: list, min_count: int, out: list, tidsets_only: bool = F
                 store = (DIFFSET, d)
             if f >= min_count:
                 items = ix + [iy[-1]]
-                out.append((items, f, store[1] if tidsets_only else None))
+                yield items, f, store[1] if tidsets_only else None
                 children.append((items, f, store[0], store[1]))
         if len(children) > 1:
-            _mine_class(children, min_count, out, tidsets_only)
+            yield from _mine_class(children, min_count, tidsets_only)
+
+
+def _class_members(pdf: pd.DataFrame) -> tuple[np.ndarray, list]:
+    """The distinct words of a class and its members, each dense over them."""
+    # A member with an empty stored set (an empty diffset) comes with a null word.
+    held = pdf[pdf["w"].notna()]
+    words, place = np.unique(held["w"].to_numpy().astype(np.int64), return_inverse=True)
+    last, first_row = np.unique(pdf["last"].to_numpy(), return_index=True)
+    dense = np.zeros((len(last), len(words)), dtype=np.uint64)
+    dense[np.searchsorted(last, held["last"].to_numpy()), place] = held["bits"].to_numpy().astype(np.int64).view(np.uint64)
+    prefix = [int(x) for x in pdf["_prefix"].iloc[0]]
+    freq, kind = pdf["freq"].to_numpy()[first_row], pdf["kind"].to_numpy()[first_row]
+    return words, [(prefix + [int(x)], int(freq[k]), kind[k], dense[k]) for k, x in enumerate(last)]
 
 
 def _local_miner(with_tids: bool = False):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        min_count = int(pdf["mc"].iloc[0])
-        # A member with an empty stored set (an empty diffset) comes with a null word.
-        present = pdf["w"].notna()
-        words = np.unique(pdf.loc[present, "w"].to_numpy().astype(np.int64))
-        slot = {w: k for k, w in enumerate(words.tolist())}
-        members = []
-        keys = pdf["_key"].map(lambda a: tuple(int(x) for x in a))
-        for key, grp in pdf.groupby(keys, sort=False):
-            vec = np.zeros(len(words), dtype=np.uint64)
-            held = grp[grp["w"].notna()]
-            if len(held):
-                idx = np.fromiter((slot[int(w)] for w in held["w"].tolist()), dtype=np.int64, count=len(held))
-                vec[idx] = held["bits"].to_numpy().astype(np.int64).view(np.uint64)
-            members.append((list(key), int(grp["freq"].iloc[0]), grp["kind"].iloc[0], vec))
-        members.sort(key=lambda m: m[0][-1])
-        out: list = []
-        _mine_class(members, min_count, out, tidsets_only=with_tids)
-        cols = {
-            "items": pd.Series([o[0] for o in out], dtype=object),
-            "freq": pd.Series([o[1] for o in out], dtype="int64"),
-        }
-        if with_tids:
-            cols["tids"] = pd.Series([_tid_list(words, o[2]) for o in out], dtype=object)
-        return pd.DataFrame(cols)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(frames)
+        words, members = _class_members(pdf)
+        found = _mine_class(members, int(pdf["mc"].iloc[0]), tidsets_only=with_tids)
+        while part := list(islice(found, ROWS_TOGETHER)):
+            cols = {
+                "items": pd.Series([o[0] for o in part], dtype=object),
+                "freq": pd.Series([o[1] for o in part], dtype="int64"),
+            }
+            if with_tids:
+                cols["tids"] = pd.Series([_tid_list(words, o[2]) for o in part], dtype=object)
+            yield pd.DataFrame(cols)
 
     return run
 
@@ -136,14 +141,15 @@ def mine_classes(level: DataFrame, words: DataFrame, mode: str = "mixed", with_t
         big = spark.createDataFrame(big_rows, sizes.select("_prefix").schema)
         small_level = keyed.join(F.broadcast(big), "_prefix", "left_anti")
         tagged = small_level.select("items", "_prefix", "freq", "kind", "mc").join(words, "items", "left").select(
-            "_prefix", F.col("items").alias("_key"), "items", "freq", "kind", "mc", "w", "bits"
+            "_prefix", F.element_at("items", -1).alias("last"), "freq", "kind", "mc", "w", "bits"
         )
         results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(with_tids), schema))
         if not big_rows:
             break
         big_level = keyed.join(F.broadcast(big), "_prefix", "left_semi").drop("_prefix")
         big_words = words.join(big_level.select("items"), "items", "left_semi")
-        level, words, n_next = grow(big_level, big_words, mode=mode)
+        # Subsets of a candidate may lie in classes that were small, so none is pruned by them here.
+        level, words, n_next = grow(big_level, big_words, mode=mode, prune=False)
         if n_next == 0:
             break
         if with_tids:
@@ -154,4 +160,5 @@ def mine_classes(level: DataFrame, words: DataFrame, mode: str = "mixed", with_t
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out
+    # Saved, because decoding reads it more than once and would mine every class again.
+    return cut(out)

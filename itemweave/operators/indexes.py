@@ -14,9 +14,8 @@ from itemweave.operators.support import frequent_items, resolve_min_count, to_oc
 from itemweave.operators.vertical import DIFFSET, TIDSET, all_tid_words, tids_from_words, words_from_tids
 from itemweave.session import broadcast_if_small, cut
 
-# Complements list every transaction that lacks an item, so they are built
-# only for item universes of bounded size (dense data has few columns).
-MAX_COMPLEMENT_ITEMS = 4096
+# Parts that the words of all transactions are dealt into when items are set against them.
+WORD_PARTS = 64
 
 
 def to_vertical(baskets: DataFrame, thr=None, min_count: int | None = None) -> DataFrame:
@@ -49,29 +48,28 @@ def merge_tidsets(*verticals: DataFrame) -> DataFrame:
     return tids_from_words(words_from_tids(rows)).select("items", "tids", "freq")
 
 
-def complement_tidsets(baskets: DataFrame, thr, n: int | None = None, min_count: int | None = None) -> DataFrame:
+def complement_tidsets(baskets: DataFrame, thr, min_count: int | None = None, frequent: DataFrame | None = None) -> DataFrame:
     """``items, tids, freq, kind='diffset'``: for each frequent item, the tids lacking it.
 
-    Each basket lists the frequent items it lacks (the frequent universe is
-    small and bounded, checked below); an item in every basket has an empty
-    diffset.
+    An item's words are taken out of the words of all transactions, so the work
+    is that of the result's packed form.  ``frequent`` (``item, freq``) may name
+    the items to complement.  An item in every basket has an empty diffset.
     """
-    if min_count is None:
-        n, min_count = resolve_min_count(baskets, thr, n)
-    freq = cut(frequent_items(baskets, thr, min_count=min_count))
-    n_items = freq.count()
-    if n_items > MAX_COMPLEMENT_ITEMS:
-        raise ValueError(f"{n_items} frequent items: complements are only built for at most {MAX_COMPLEMENT_ITEMS}")
-    rows = freq.orderBy("item").collect()
-    if not rows:
-        return _empty_mixed(baskets)
-    universe = F.array(*[F.lit(r["item"]) for r in rows])
-    lacking = baskets.select("tid", F.explode(F.array_except(universe, F.col("items"))).alias("item"))
-    words = words_from_tids(lacking.select(F.array("item").alias("items"), "tid"))
-    diffs = tids_from_words(words).select("items", "tids")
-    out = freq.select(F.array("item").alias("items"), "freq").join(diffs, "items", "left")
-    empty = F.array().cast(diffs.schema["tids"].dataType)
-    return out.select("items", F.coalesce("tids", empty).alias("tids"), "freq", F.lit(DIFFSET).alias("kind"))
+    if frequent is None:
+        frequent = frequent_items(baskets, thr, min_count=min_count)
+    frequent = cut(frequent.select("item", "freq"))
+    n_items = frequent.count()
+    held = to_occurrences(baskets).join(broadcast_if_small(frequent.select("item"), n_items), "item", "left_semi")
+    held_words = words_from_tids(held, key="item").select("item", "w", F.col("bits").alias("_held"))
+    # Every item meets every word; both sides are dealt into parts, so tasks share the pairs.
+    every = all_tid_words(baskets).withColumn("_part", F.pmod(F.xxhash64("w"), F.lit(WORD_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(WORD_PARTS - 1).cast("long")))
+    pairs = frequent.select("item", parts.alias("_part")).join(every, "_part").join(held_words, ["item", "w"], "left")
+    lacking = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("_held", F.lit(0).cast("long"))))
+    words = pairs.select("item", "w", lacking.alias("bits")).where("bits <> 0")
+    out = frequent.join(tids_from_words(words, key="item").select("item", "tids"), "item", "left")
+    tids = F.coalesce("tids", F.array().cast("array<bigint>"))
+    return out.select(F.array("item").alias("items"), tids.alias("tids"), "freq", F.lit(DIFFSET).alias("kind"))
 
 
 def _empty_mixed(baskets: DataFrame) -> DataFrame:
@@ -97,7 +95,7 @@ def to_mixsets(baskets: DataFrame, thr) -> DataFrame:
     tidsets = tids_from_words(words_from_tids(occ.select(F.array("item").alias("items"), "tid"))).select(
         "items", "tids", "freq", F.lit(TIDSET).alias("kind")
     )
-    diffs = complement_tidsets(baskets, thr, n=n, min_count=min_count).where(F.lit(2) * F.col("freq") >= F.lit(n))
+    diffs = complement_tidsets(baskets, thr, frequent=freq.where(F.lit(2) * F.col("freq") >= F.lit(n)))
     return tidsets.unionByName(diffs)
 
 

@@ -23,6 +23,11 @@ def transaction_count(baskets: DataFrame) -> int:
     """N: the number of transactions, empty ones included."""
     return baskets.count()
 
+def absolute_min_count(baskets: DataFrame, thr, n: int | None = None) -> int:
+    """The threshold as a count; transactions are only counted for a share."""
+    t = as_threshold(thr)
+    return int(t.min_count) if t.min_count is not None else resolve_min_count(baskets, thr, n)[1]
+
 def resolve_min_count(baskets: DataFrame, thr, n: int | None = None) -> tuple[int, int]:
     """``(N, min_count)`` for a share or a count."""
     n = transaction_count(baskets) if n is None else n
@@ -43,7 +48,7 @@ def distinct_items(baskets: DataFrame) -> DataFrame:
 def frequent_items(baskets: DataFrame, thr, n: int | None = None, min_count: int | None = None) -> DataFrame:
     """``item, freq`` of single items with ``freq >= min_count``."""
     if min_count is None:
-        _, min_count = resolve_min_count(baskets, thr, n)
+        min_count = absolute_min_count(baskets, thr, n)
     return item_supports(baskets).where(F.col("freq") >= F.lit(min_count))
 
 def restrict_baskets(baskets: DataFrame, keep: DataFrame, n_keep: int | None = None) -> DataFrame:
@@ -56,12 +61,15 @@ def restrict_baskets(baskets: DataFrame, keep: DataFrame, n_keep: int | None = N
     occ = to_occurrences(baskets).join(broadcast_if_small(keep.select("item"), n_keep), "item", "left_semi")
     return occ.groupBy("tid").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
-def in_basket_pairs(items: str = "items"):
-    """All pairs ``[x, y]`` with x before y inside one sorted basket array."""
-    arr = F.col(items)
-    return F.flatten(
-        F.transform(arr, lambda x, i: F.transform(F.slice(arr, i + 2, F.size(arr) + 1), lambda y: F.array(x, y)))
-    )
+def in_basket_pairs(baskets: DataFrame) -> DataFrame:
+    """``items``: every pair ``[x, y]`` with x before y of each sorted basket.
+
+    Each item is paired with those after it in a row of its own, so no row
+    holds all pairs of a long basket.
+    """
+    first = baskets.where(F.size("items") >= 2).select("items", F.posexplode("items").alias("_i", "_x"))
+    after = F.slice("items", F.col("_i") + 2, F.size("items"))
+    return first.select(F.explode(F.transform(after, lambda y: F.array(F.col("_x"), y))).alias("items"))
 
 def frequent_pairs(
     baskets: DataFrame,
@@ -77,11 +85,10 @@ def frequent_pairs(
     counted with a partial (map-side) aggregate.
     """
     if min_count is None:
-        _, min_count = resolve_min_count(baskets, thr, n)
+        min_count = absolute_min_count(baskets, thr, n)
     if frequent is None:
         frequent = frequent_items(baskets, thr, min_count=min_count)
-    cut_down = restrict_baskets(baskets, frequent)
-    pairs = cut_down.where(F.size("items") >= 2).select(F.explode(in_basket_pairs()).alias("items"))
+    pairs = in_basket_pairs(restrict_baskets(baskets, frequent))
     return pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= F.lit(min_count))
 
 def filter_support(itemsets: DataFrame, thr, n: int, strict: bool = False) -> DataFrame:

@@ -89,7 +89,7 @@ class IndexTable:
 
 
 def incremental_index_update(
-    spark: SparkSession, tables_dir: str, split_at: str = "2026-03-01 00:00:00", output: str | None = None
+    spark: SparkSession, tables_dir: str, split_at: str = "2026-03-01 00:00:00Z", output: str | None = None
 ) -> DataFrame:
     """Index the rows before ``split_at``, then upsert all other rows into it."""
     rows = inputs.item_rows(spark, tables_dir)
@@ -133,20 +133,31 @@ class ResumableApriori:
     def _read_level(self, k: int) -> DataFrame:
         return self.spark.read.parquet(_read_marker(self.spark, self._level_path(k) + ".done"))
 
+    def _check_settings(self, baskets: DataFrame, n: int, min_count: int) -> None:
+        """Refuse to go on from levels that another threshold or other baskets gave."""
+        content = baskets.agg(F.bit_xor(F.xxhash64("tid", "items"))).first()[0]
+        settings = f"transactions {n}, threshold {min_count}, content {content}"
+        marker = f"{self.folder}/settings"
+        if not _exists(self.spark, marker):
+            _write_marker(self.spark, marker, settings)
+        elif (before := _read_marker(self.spark, marker)) != settings:
+            raise ValueError(f"{self.folder} holds levels of another run ({before}), not of this one ({settings})")
+
     def run(self, baskets: DataFrame, stop_after: int | None = None) -> DataFrame:
         n, min_count = resolve_min_count(baskets, self.min_support)
+        self._check_settings(baskets, n, min_count)
         done = self.finished_levels()
         levels = [self._read_level(k) for k in range(1, done + 1)]
-        single = frequent_items(baskets, self.min_support, min_count=min_count)
         if done == 0:
+            single = frequent_items(baskets, self.min_support, min_count=min_count)
             levels.append(self._finish(1, single.select(F.array("item").alias("items"), "freq")))
             done = 1
+        single = levels[0].select(F.element_at("items", 1).alias("item"))
         kept = restrict_baskets(baskets, single)
         k = done
         while levels[-1].count() > 0 and (stop_after is None or k < stop_after):
             if k == 1:
-                pairs = kept.where(F.size("items") >= 2).select(F.explode(in_basket_pairs()).alias("items"))
-                counted = pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+                counted = in_basket_pairs(kept).groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
             else:
                 cands = prune_candidates(generate_candidates(levels[-1]), levels[-1])
                 counted = count_support(kept, cands)

@@ -126,8 +126,12 @@ def run_svt_job(spark: SparkSession, tables_dir: str, min_support: float = 0.002
     folder = output or work_path(spark, "svt")
     baskets = inputs.tid_baskets(spark, tables_dir)
     figures = miners.MiningReport()
-    found = miners.svt(baskets, min_support, report=figures)
-    log.info("svt: %d frequent single items", figures.n_frequent_items)
+
+    def report_items(n_items: int) -> None:
+        log.info("svt: %d frequent single items", n_items)
+        _write_report(spark, f"{folder}/items", {"n_frequent_items": n_items})
+
+    found = miners.svt(baskets, min_support, report=figures, on_items=report_items)
     rows = _save(spark, found, folder)
     report = {"n_frequent_items": figures.n_frequent_items, "n_itemsets": rows.count()}
     _write_report(spark, folder, report)
@@ -166,7 +170,7 @@ def run_write_tidsets_job(spark: SparkSession, tables_dir: str, min_support: flo
     return JobResult(spark.read.text(folder), {}, {"lines": folder})
 
 
-def _sweep(spark, baskets: DataFrame, supports, method: str) -> JobResult:
+def _sweep(spark, baskets: DataFrame, supports, method: str, output: str | None) -> JobResult:
     from itemweave.session import cut
 
     baskets = cut(baskets)
@@ -183,7 +187,9 @@ def _sweep(spark, baskets: DataFrame, supports, method: str) -> JobResult:
         rows, "min_support double, n_transactions bigint, min_count bigint, n_itemsets bigint, max_length int"
     )
     log.info("sweep wall times: %s", timings)
-    return JobResult(frame, {"wall_sec": timings})
+    folder = output or work_path(spark, "sweep")
+    _write_report(spark, folder, {"wall_sec": timings})
+    return JobResult(frame, {"wall_sec": timings}, {"report": f"{folder}/report"})
 
 
 SWEEP_SUPPORTS = (0.005, 0.002, 0.001, 0.0009)  # the sparse levels of the published timing chart
@@ -191,15 +197,15 @@ DENSE_SWEEP_SUPPORTS = (0.60, 0.55, 0.50, 0.45, 0.40, 0.35)  # the dense levels
 
 
 @_cleans_up
-def run_support_sweep(spark: SparkSession, tables_dir: str, supports=SWEEP_SUPPORTS, method: str = "svt") -> JobResult:
+def run_support_sweep(spark: SparkSession, tables_dir: str, supports=SWEEP_SUPPORTS, method: str = "svt", output: str | None = None) -> JobResult:
     """One mining run of the tid-led baskets per support level, with sizes and wall times."""
-    return _sweep(spark, inputs.tid_baskets(spark, tables_dir), supports, method)
+    return _sweep(spark, inputs.tid_baskets(spark, tables_dir), supports, method, output)
 
 
 @_cleans_up
-def run_dense_support_sweep(spark: SparkSession, tables_dir: str, supports=DENSE_SWEEP_SUPPORTS, method: str = "vertical") -> JobResult:
+def run_dense_support_sweep(spark: SparkSession, tables_dir: str, supports=DENSE_SWEEP_SUPPORTS, method: str = "vertical", output: str | None = None) -> JobResult:
     """One mining run of the 0/1 matrix per high support level, with sizes and wall times."""
-    return _sweep(spark, inputs.matrix_baskets(spark, tables_dir), supports, method)
+    return _sweep(spark, inputs.matrix_baskets(spark, tables_dir), supports, method, output)
 
 
 # The same jobs as functions of (spark, tables_dir) that return the result rows.

@@ -15,6 +15,7 @@ a reliable checkpoint, so the plan stays one level deep.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -126,7 +127,7 @@ def apriori(baskets: DataFrame, thr, max_len: int | None = None, counting: str =
     k = 1
     while n_level > 0 and (max_len is None or k < max_len):
         if k == 1:
-            pairs = kept.where(F.size("items") >= 2).select(F.explode(in_basket_pairs()).alias("items"))
+            pairs = in_basket_pairs(kept)
             counted = pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
         else:
             cands = prune_candidates(generate_candidates(levels[-1]), levels[-1])
@@ -154,8 +155,7 @@ class VerticalRun:
 def _encoded_pairs(enc: Encoded) -> DataFrame:
     """Frequent pairs of codes, counted inside baskets, each against its group's threshold."""
     baskets = enc.occurrences.groupBy("tid").agg(F.array_sort(F.collect_list("code")).alias("items"))
-    pairs = baskets.where(F.size("items") >= 2).select(F.explode(in_basket_pairs()).alias("items"))
-    counted = pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+    counted = in_basket_pairs(baskets).groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
     limits = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), "mc"), enc.n_items)
     keyed = counted.withColumn("_first", F.element_at("items", 1)).join(limits, "_first")
     return keyed.where(F.col("freq") >= F.col("mc")).select("items", "freq")
@@ -179,8 +179,12 @@ def vertical_levels(
     max_len: int | None = None,
     pairs: str = "auto",
     n: int | None = None,
+    on_items: Callable[[int], None] | None = None,
 ) -> VerticalRun:
-    """Grow vertical levels from single items until a level is empty or ``max_len``."""
+    """Grow vertical levels from single items until a level is empty or ``max_len``.
+
+    ``on_items`` is told the number of frequent items before any level is grown.
+    """
     baskets = cut(baskets)
     sizes = baskets.agg(
         F.count(F.lit(1)).alias("n"),
@@ -195,6 +199,8 @@ def vertical_levels(
     stats = single.agg(
         F.count(F.lit(1)).alias("n_items"), F.sum(F.least("freq", F.lit(max(1, sizes["words"] or 1)))).alias("w")
     ).first()
+    if on_items is not None:
+        on_items(stats["n_items"])
     enc = encode_items(baskets, single, order, min_count=min_count, n_items=stats["n_items"])
     run = VerticalRun(enc, n, min_count)
     return _grow_levels(run, pair_bound, mode, max_len, pairs, stats["w"] or 0)
@@ -310,7 +316,9 @@ def peclat(baskets: DataFrame, thr, k: int = 3, report: MiningReport | None = No
     return _decoded_itemsets(run, baskets)
 
 
-def svt(baskets: DataFrame, thr, report: MiningReport | None = None) -> DataFrame:
+def svt(
+    baskets: DataFrame, thr, report: MiningReport | None = None, on_items: Callable[[int], None] | None = None
+) -> DataFrame:
     """All frequent itemsets: rising-support item codes, in-basket pairs, then classes.
 
     Items are coded by rising support, so the early tidsets of each class are
@@ -318,7 +326,7 @@ def svt(baskets: DataFrame, thr, report: MiningReport | None = None) -> DataFram
     step, and each class of 3-itemsets is then mined on its own; every
     itemset switches to a diffset once that is the smaller form.
     """
-    run = vertical_levels(baskets, thr, mode="mixed", order="asc", max_len=3, pairs="inside")
+    run = vertical_levels(baskets, thr, mode="mixed", order="asc", max_len=3, pairs="inside", on_items=on_items)
     if report is not None:
         report.n_transactions, report.min_count = run.n_transactions, run.min_count
         report.n_frequent_items = run.encoded.n_items if run.encoded else 0
@@ -336,16 +344,15 @@ def grouped_itemsets(baskets: DataFrame, min_support, mode: str = "mixed") -> Da
     arithmetic).  Items are coded per group, so classes never span groups and
     each class is mined against its own group's threshold.
     """
-    from decimal import Decimal
-
     from itemweave.functions.threshold import exact_fraction
 
     frac = exact_fraction(min_support)
-    share = F.lit(Decimal(frac.numerator) / Decimal(frac.denominator)).cast("decimal(38,18)")
+    # ceil(n * p / q) in whole numbers
+    least = F.expr(f"cast((n_g * cast({frac.numerator} as decimal(19,0)) + {frac.denominator - 1}) div {frac.denominator} as bigint)")
     baskets = cut(baskets.select("tid", "grp", "items"))
     sizes = baskets.agg(F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs")).first()
     per_group = baskets.groupBy("grp").agg(F.count(F.lit(1)).alias("n_g"))
-    limits = per_group.select("grp", F.greatest(F.lit(1), F.ceil(F.col("n_g") * share)).cast("long").alias("mc"))
+    limits = per_group.select("grp", F.greatest(F.lit(1).cast("long"), least).alias("mc"))
     supports = baskets.select("grp", F.explode("items").alias("item")).groupBy("grp", "item").agg(
         F.count(F.lit(1)).alias("freq")
     )

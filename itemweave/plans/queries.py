@@ -30,6 +30,7 @@ from itemweave.operators.support import (
 from itemweave.operators.vertical import decode_items, grow, tids_from_words
 from itemweave.plans import inputs
 from itemweave.plans import miners
+from itemweave.functions.days import utc_week
 from itemweave.session import scratch_scope, work_path
 from itemweave.sources.sinks import padded_lines, write_table
 from itemweave.sources.tables import load_table
@@ -214,7 +215,7 @@ def to_vertical(spark: SparkSession, tables_dir: str, min_support: float = 0.002
     return indexes.to_vertical(inputs.tid_baskets(spark, tables_dir), min_support)
 
 
-def merge_tidsets(spark: SparkSession, tables_dir: str, split_at: str = "2026-02-15 00:00:00") -> DataFrame:
+def merge_tidsets(spark: SparkSession, tables_dir: str, split_at: str = "2026-02-15 00:00:00Z") -> DataFrame:
     """Index of rows before ``split_at`` merged with the index of the rest."""
     rows = inputs.item_rows(spark, tables_dir)
     cut_time = F.to_timestamp(F.lit(split_at))
@@ -342,7 +343,7 @@ def weekly_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support:
         F.array_sort(F.collect_set("item")).alias("items"), F.min("event_time").alias("_t")
     )
     timed = baskets.where(F.col("_t").isNotNull()).select(
-        "tid", "items", F.to_date(F.date_trunc("week", F.col("_t"))).alias("grp")
+        "tid", "items", utc_week(F.col("_t")).alias("grp")
     )
     found = miners.grouped_itemsets(timed, min_support)
     return found.select(F.col("grp").alias("week_start"), "items", "freq")

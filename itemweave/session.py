@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,8 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{parent}/itemweave-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_scopes: list[list[str]] = []
+# The tables of the innermost scope; work in other threads, such as a stream, has its own.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
@@ -63,11 +65,11 @@ def scratch_scope(spark: SparkSession):
     ends; only tables written by :func:`cut` within the block are removed.
     """
     made: list[str] = []
-    _scopes.append(made)
+    outer = _scope.set(made)
     try:
         yield made
     finally:
-        _scopes.remove(made)
+        _scope.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
@@ -85,8 +87,8 @@ def cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/cut-{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
-    if _scopes:
-        _scopes[-1].append(path)
+    if (made := _scope.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

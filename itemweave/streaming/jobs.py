@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from itemweave.functions.days import utc_day
 from itemweave.functions.threshold import exact_fraction
 from itemweave.functions.tokens import parse_tid, tokens
 from itemweave.plans import miners
@@ -122,7 +123,7 @@ def streaming_basket_assembly(spark: SparkSession, tables_dir: str, folder: str
 def start_daily_items(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
     """Two aggregations without a watermark, so every day stays open for late rows."""
     timed = rows.where(F.col("event_time").isNotNull()).select(
-        "tid", "item", F.to_date("event_time").alias("day")
+        "tid", "item", utc_day(F.col("event_time")).alias("day")
     )
     per_item = (
         timed.where(F.col("item").isNotNull())
@@ -338,7 +339,7 @@ def start_late_rows(spark: SparkSession, rows: DataFrame, folders: Folders, dela
         marks = marks_log.read()
         before = marks.where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0] if marks is not None else None
         flagged = flag_late_rows(batch, before, delay_seconds)
-        per_day = flagged.groupBy(F.to_date("event_time").alias("day")).agg(
+        per_day = flagged.groupBy(utc_day(F.col("event_time")).alias("day")).agg(
             F.count(F.lit(1)).alias("n_rows"), F.count_if("late").alias("n_late")
         )
         counts_log.write(per_day, batch_id)

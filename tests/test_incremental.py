@@ -1,5 +1,6 @@
 """Upserted index and resumable level-wise mining."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from itemweave.operators.indexes import index_rows
@@ -29,3 +30,10 @@ def test_resume_after_stop_gives_same_rows(spark, small_tables, tmp_path):
     resumed = incremental.ResumableApriori(spark, folder, 0.02).run(baskets)
     want = miners.fpgrowth(baskets, 0.02)
     assert as_rows(resumed, "items", "freq") == as_rows(want, "items", "freq")
+
+
+def test_resume_refuses_levels_of_another_threshold(spark, tmp_path):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"])], "tid long, items array<string>")
+    incremental.ResumableApriori(spark, str(tmp_path / "run"), 0.9).run(baskets)
+    with pytest.raises(ValueError, match="another run"):
+        incremental.ResumableApriori(spark, str(tmp_path / "run"), 0.1).run(baskets)

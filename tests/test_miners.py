@@ -115,3 +115,22 @@ def test_grouped_mining_uses_each_groups_threshold(spark):
         mc = max(1, math.ceil(len(raw) * 5 / 100))
         want.update({(g, k): v for k, v in brute_force_itemsets([set(b) for b in raw], mc).items()})
     assert got == want
+
+
+@pytest.mark.parametrize("cells", [0, 20, 60])
+def test_oversized_classes_lose_no_itemsets(spark, monkeypatch, cells):
+    """With some or all classes over the limit of one task, every itemset is still found."""
+    from itemweave.operators import classes
+
+    rows = random_baskets(5, 120, 8, 7, hot="a")
+    expected = brute_force_itemsets([set(r) for r in rows], 12)
+    monkeypatch.setattr(classes, "LOCAL_CLASS_CELLS", cells)
+    for method in ("vertical", "peclat", "svt"):
+        assert mined(miners.MINERS[method](baskets(spark, list(enumerate(rows))), 12)) == expected
+
+
+def test_frequent_items_are_reported_before_deeper_levels(spark, five, monkeypatch):
+    seen = []
+    monkeypatch.setattr(miners, "_grow_levels", lambda run, *a, **k: seen.append("levels") or run)
+    miners.vertical_levels(five, 3, on_items=lambda n: seen.append(n))
+    assert isinstance(seen[0], int) and seen[1] == "levels"

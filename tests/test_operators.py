@@ -159,3 +159,33 @@ def test_vertical_steps_on_tid_arrays(spark, five):
         fx = {"a": 3, "c": 4, "f": 4, "m": 3}[first]
         assert (r["kind"] == "tidset") == (2 * r["freq"] < fx)
         assert (len(r["tids"]) if r["kind"] == "tidset" else fx - len(r["tids"])) == r["freq"]
+
+
+def test_complements_of_many_sparse_items(spark):
+    """There is no limit on the number of items, and sparse ones keep their tidsets."""
+    rows = [(t, [f"i{t * 50 + k:05d}" for k in range(50)]) for t in range(100)]
+    sparse = spark.createDataFrame(rows, "tid long, items array<string>")
+    assert indexes.to_mixsets(sparse, Threshold(min_count=1)).where("kind = 'tidset'").count() == 5000
+    lengths = indexes.complement_tidsets(sparse, Threshold(min_count=1)).selectExpr("size(tids) as n").distinct()
+    assert [r["n"] for r in lengths.collect()] == [99]
+
+
+def test_days_and_weeks_are_utc_in_any_session(spark):
+    from itemweave.functions.days import utc_day, utc_week
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("select timestamp_seconds(1772409600 - 1) as t")  # Sunday 2026-03-01 23:59:59 UTC
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = times.select(utc_day(F.col("t")).cast("string"), utc_week(F.col("t")).cast("string")).first()
+            assert tuple(row) == ("2026-03-01", "2026-02-23")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_line_terminator_after_a_cell_is_no_integer(spark):
+    from itemweave.functions.tokens import present_columns
+
+    cells = spark.createDataFrame([(["1", "1\u0085", "2"],)], "cells array<string>")
+    assert cells.select(present_columns(F.col("cells"))).first()[0] == [1, 3]
