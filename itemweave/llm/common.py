@@ -40,14 +40,23 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, label: str, order: Column, most: int) -> DataFrame:
-    """At most ``most`` rows of every label, chosen by ``order``.
+def bounded_sample(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows of every label: those whose ``key`` has the lowest hashes.
 
-    The rank filter is applied within each partition before any row moves, so
-    a label held by most rows costs no more than a rare one.
+    Rows that can hardly be among them are left out before any moves, by the
+    share of its label's rows that is needed.  The few that are left are ranked,
+    so neither a common label nor many partitions bring one task more rows.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(order)))
-    return ranked.filter(F.col("_rank") <= most).drop("_rank")
+    counted = rows.groupBy(label).agg(F.count("*").alias("_count"))
+    place = F.xxhash64(key)
+    # Three times the rows needed lie below this bound; small labels are taken whole.
+    low = place / F.lit(2.0**64) + 0.5 < F.lit(3.0 * most) / F.col("_count")
+    ranked = (
+        rows.join(F.broadcast(counted), label)
+        .filter(low)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy(place)))
+    )
+    return ranked.filter(F.col("_rank") <= most).drop("_rank", "_count")
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> dict[str, Any]:

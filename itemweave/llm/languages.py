@@ -129,7 +129,7 @@ def train(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> L
     hash of the id.  Texts without letters teach nothing and are left out.
     """
     chosen = bounded_sample(
-        documents.select("doc_id", "lang").dropna(), "lang", F.xxhash64("doc_id"), rows_per_language
+        documents.select("doc_id", "lang").dropna(), "lang", "doc_id", rows_per_language
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter(has_letter(F.col("text")))
     return LanguageModel(**fit_in_task(texts.select(_trigram_shares("text").alias("x"), "lang").select("x.*", "lang"), fit_model))

@@ -106,7 +106,7 @@ def train(documents: DataFrame, labels: DataFrame, rows_per_class: int = ROWS_PE
     chosen = bounded_sample(
         labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna().filter("label in (0, 1)"),
         "label",
-        F.xxhash64("doc_id"),
+        "doc_id",
         rows_per_class,
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
