@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemweave.operators.candidates import k_subsets
+from itemweave.operators.candidates import count_support, k_subsets
+from itemweave.session import broadcast_if_small, cut
 
 
 def _subsets_of_supersets(itemsets: DataFrame) -> DataFrame:
@@ -62,3 +63,40 @@ def association_rules(itemsets: DataFrame, n: int, min_confidence: float) -> Dat
         conf.alias("confidence"),
         (conf * F.lit(n) / F.col("_fy")).alias("lift"),
     ).where(F.col("_fz") * F.lit(need.denominator) >= F.col("_fx") * F.lit(need.numerator))
+
+
+def recommend_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """``tid, item, confidence``: items that rules suggest for baskets which lack them.
+
+    A rule (``antecedent, consequent, confidence``) applies to a basket that holds
+    all of its antecedent but not its consequent; an item gets the confidence of
+    its best rule.  Every antecedent meets only baskets with its first item.
+    """
+    suggested = F.collect_list(F.struct(F.col("consequent").alias("item"), "confidence")).alias("_suggested")
+    grouped = cut(rules.groupBy("antecedent").agg(suggested).withColumn("_first", F.element_at("antecedent", 1)))
+    held = baskets.select("tid", "items", F.explode("items").alias("_first"))
+    applying = held.join(broadcast_if_small(grouped, grouped.count()), "_first").filter(
+        F.forall("antecedent", lambda x: F.array_contains("items", x))
+    )
+    missing = F.filter("_suggested", lambda s: ~F.array_contains("items", s["item"]))
+    return applying.select("tid", F.explode(missing).alias("_s")).groupBy("tid", "_s.item").agg(
+        F.max("_s.confidence").alias("confidence")
+    )
+
+
+def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add to each rule how it does on other ``baskets`` than those it was mined from.
+
+    ``later_n`` baskets hold the antecedent, ``later_hits`` of them also the
+    consequent; ``later_confidence`` is their ratio, null without any basket.
+    """
+    both = F.array_sort(F.concat("antecedent", F.array("consequent"))).alias("_both")
+    rules = cut(rules.select("*", both))
+    asked = rules.select(F.col("antecedent").alias("items")).union(rules.select("_both")).distinct()
+    counts = cut(count_support(baskets, asked))
+    return (
+        rules.join(counts.select(F.col("items").alias("antecedent"), F.col("freq").alias("later_n")), "antecedent")
+        .join(counts.select(F.col("items").alias("_both"), F.col("freq").alias("later_hits")), "_both")
+        .drop("_both")
+        .withColumn("later_confidence", F.try_divide("later_hits", "later_n"))
+    )

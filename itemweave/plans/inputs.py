@@ -86,3 +86,42 @@ def part_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = load_table(spark, tables_dir, "part").select("p_partkey")
     kept = lineitem.join(part, lineitem.l_partkey == part.p_partkey, "left_semi")
     return baskets_from_items(kept.select(F.col("l_orderkey").alias("tid"), F.col("l_partkey").alias("item")))
+
+
+ORDER_LINE_ATTRIBUTES = [
+    "l_returnflag", "l_linestatus", "o_orderstatus", "o_orderpriority", "c_mktsegment", "p_brand", "p_type"
+]
+
+
+def order_line_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each line item, with values of its order, customer and part where they exist."""
+    orders = load_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority")
+    customers = load_table(spark, tables_dir, "customer").select("c_custkey", "c_mktsegment")
+    parts = load_table(spark, tables_dir, "part").select("p_partkey", "p_brand", "p_type")
+    lines = load_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_partkey", "l_returnflag", "l_linestatus")
+    return (
+        lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
+        .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left")
+        .select(*ORDER_LINE_ATTRIBUTES)
+    )
+
+
+def brand_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``owner, time, item``: the brands that customers ordered, by order date."""
+    orders = load_table(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
+    parts = load_table(spark, tables_dir, "part").select("p_partkey", "p_brand")
+    lines = load_table(spark, tables_dir, "lineitem").select("l_orderkey", "l_partkey")
+    return (
+        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .select(F.col("o_custkey").alias("owner"), F.col("o_orderdate").alias("time"), F.col("p_brand").alias("item"))
+    )
+
+
+def timed_purchase_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase baskets with ``time``, the earliest event time of their rows; those without any are left out."""
+    baskets = item_rows(spark, tables_dir).groupBy("tid").agg(
+        F.array_sort(F.collect_set("item")).alias("items"), F.min("event_time").alias("time")
+    )
+    return baskets.filter(F.col("time").isNotNull())

@@ -20,8 +20,8 @@ from itemweave.functions.formats import itemset_line, tidset_line
 from itemweave.operators.support import resolve_min_count, sort_itemsets, with_length
 from itemweave.plans import inputs, miners
 from itemweave.session import scratch_scope, work_path
-from itemweave.sources.sinks import write_table
-from itemweave.sources.text import bad_tid_lines
+from itemweave.sources.sinks import itemset_lines, write_lines, write_table
+from itemweave.sources.text import bad_tid_lines, read_basket_files
 
 log = logging.getLogger("itemweave")
 
@@ -152,6 +152,19 @@ def run_matrix_apriori_job(spark: SparkSession, tables_dir: str, min_support: fl
     return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
 
 
+@_cleans_up
+def mine_text_files(
+    spark: SparkSession, path: str, layout: str, min_support: float, method: str = "vertical", output: str | None = None
+) -> JobResult:
+    """Frequent itemsets of text files (see :func:`read_basket_files`), also written as ``[a,b], freq`` lines."""
+    folder = output or work_path(spark, "text-files")
+    rows = _save(spark, miners.MINERS[method](read_basket_files(spark, path, layout), min_support), folder)
+    write_lines(itemset_lines(rows), f"{folder}/lines")
+    report = {"path": path, "min_support": min_support, "n_itemsets": rows.count()}
+    _write_report(spark, folder, report)
+    return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
+
+
 @_cleans_up
 def run_write_itemsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.01, style: str = "bracket", output: str | None = None) -> JobResult:
     """FP-Growth itemsets of the bare baskets written as text; the folder read back."""

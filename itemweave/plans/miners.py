@@ -18,7 +18,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from itemweave.operators.classes import mine_classes
 from itemweave.operators.support import (
     frequent_items,
     in_basket_pairs,
+    item_supports,
     resolve_min_count,
     restrict_baskets,
 )
@@ -285,6 +286,32 @@ def frequent_k_itemsets(baskets: DataFrame, k: int, thr) -> DataFrame:
     return decode_items(tids_from_words(words), run.encoded).select("items", "tids", "freq")
 
 
+def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
+    """``items, freq, rank`` of the ``k`` best supported itemsets of two or more items.
+
+    Itemsets tied with the last one are returned too.  No threshold is needed:
+    the ``k``-th best pair of the most popular items has a support that the
+    answer can't fall below, and everything from there on is mined.
+    """
+    baskets = cut(baskets)
+    supports = cut(item_supports(baskets))
+    n_items, popular = supports.count(), k
+    while True:
+        best = supports.orderBy(F.desc("freq"), "item").limit(popular)
+        pairs = in_basket_pairs(restrict_baskets(baskets, best, popular)).groupBy("items").agg(F.count("*").alias("freq"))
+        found, lowest = pairs.orderBy(F.desc("freq")).limit(k).agg(F.count("*"), F.min("freq")).first()
+        if found == k or popular >= n_items:
+            break
+        popular *= 4
+    # With fewer than k pairs baskets are small, and every itemset competes.
+    mined = vertical_itemsets(baskets, Threshold(min_count=lowest if found == k else 1)).filter(F.size("items") >= 2)
+    mined = cut(mined)
+    greater = Window.orderBy(F.desc("freq")).rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each support value, not for each itemset.
+    ranks = mined.groupBy("freq").agg(F.count("*").alias("_n")).withColumn("rank", F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1)
+    return mined.join(ranks.filter(F.col("rank") <= k), "freq").select("items", "freq", "rank")
+
+
 @dataclass
 class MiningReport:
     """Figures a run reports besides its rows."""

@@ -31,9 +31,11 @@ from itemweave.operators.vertical import decode_items, grow, tids_from_words
 from itemweave.plans import inputs
 from itemweave.plans import miners
 from itemweave.functions.days import utc_week
-from itemweave.session import scratch_scope, work_path
+from itemweave.operators.records import value_itemsets
+from itemweave.operators.sequences import frequent_sequences, histories
+from itemweave.session import cut, scratch_scope, work_path
 from itemweave.sources.sinks import padded_lines, write_table
-from itemweave.sources.tables import load_table
+from itemweave.sources.tables import load_table, one_spelling
 from itemweave.sources.text import bad_tid_lines as quarantine_of
 from itemweave.sources.text import read_baskets as bare_items
 from itemweave.sources.text import read_binary_matrix as decode_matrix
@@ -56,6 +58,24 @@ def baskets_from_items(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(path)
 
 
+def unify_baskets(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Purchase records and array baskets as one table, with one spelling for each product.
+
+    Purchase records without a usable item are also written, as they are, to a
+    quarantine folder beside the table.
+    """
+    folder = output or work_path(spark, "unified")
+    bought = inputs.item_rows(spark, tables_dir)
+    write_table(bought.filter(one_spelling(F.col("item")).isNull()), f"{folder}/quarantine")
+    listed = load_table(spark, tables_dir, "basket_arrays").select("tid", F.explode_outer("items").alias("item"))
+    rows = bought.select(F.lit("basket_items").alias("source"), "tid", "item").unionByName(
+        listed.select(F.lit("basket_arrays").alias("source"), "tid", "item")
+    )
+    cleaned = rows.withColumn("item", one_spelling(F.col("item")))
+    baskets = cleaned.groupBy("source", "tid").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return spark.read.parquet(write_table(baskets, f"{folder}/baskets"))
+
+
 def duplicate_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items a raw array row lists more than once, with the count."""
     return bk.duplicate_items(load_table(spark, tables_dir, "basket_arrays"))
@@ -324,6 +344,42 @@ def association_rules(
     return patterns.association_rules(itemsets, n, min_confidence)
 
 
+def rule_holdout_check(
+    spark: SparkSession, tables_dir: str, split_at: str = "2026-03-01 00:00:00Z", min_support: float = 0.01,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Rules mined from purchases before ``split_at``, and how they hold in those after it."""
+    baskets = cut(inputs.timed_purchase_baskets(spark, tables_dir))
+    is_earlier = F.col("time") < F.to_timestamp(F.lit(split_at))
+    earlier = baskets.filter(is_earlier)
+    rules = patterns.association_rules(miners.vertical_itemsets(earlier, min_support), earlier.count(), min_confidence)
+    return patterns.check_rules(rules.select("antecedent", "consequent", "confidence"), baskets.filter(~is_earlier))
+
+
+def recommend_items(
+    spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.5
+) -> DataFrame:
+    """Items for each array basket that rules of the purchase records suggest."""
+    return patterns.recommend_items(
+        inputs.array_baskets(spark, tables_dir), association_rules(spark, tables_dir, min_support, min_confidence)
+    )
+
+
+def top_itemsets(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The best supported combinations of the purchase records, whatever their support."""
+    return miners.top_itemsets(inputs.purchase_baskets(spark, tables_dir), k)
+
+
+def attribute_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Values of line, order, customer and part that often occur together on order lines."""
+    return value_itemsets(inputs.order_line_attributes(spark, tables_dir), inputs.ORDER_LINE_ATTRIBUTES, min_support)
+
+
+def brand_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Brands that many customers order after others."""
+    return frequent_sequences(histories(inputs.brand_purchases(spark, tables_dir)), min_support)
+
+
 def maximal_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return patterns.maximal_itemsets(miners.vertical_itemsets(inputs.tid_baskets(spark, tables_dir), min_support))
 

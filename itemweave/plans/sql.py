@@ -330,6 +330,45 @@ FROM z JOIN r x ON x.items = list_filter(z.items, lambda v: v <> z.y)
        JOIN r s ON s.items = [z.y]
 WHERE z.freq * 2 >= x.freq"""
 
+RECOMMENDED_ITEMS_SQL = f"""WITH rules AS ({PURCHASE_RULES_SQL}), {ARRAY_BASKETS}
+SELECT tid, consequent AS item, max(confidence) AS confidence
+FROM arr JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+GROUP BY tid, consequent"""
+
+_TIMED_PURCHASES = """timed AS (
+  SELECT tid, coalesce(list_sort(list_distinct(list(item))), []) AS items, min(event_time) AS time
+  FROM basket_items GROUP BY tid HAVING min(event_time) IS NOT NULL),
+earlier AS (SELECT tid, items FROM timed WHERE time < TIMESTAMPTZ '2026-03-01 00:00:00+00'),
+later AS (SELECT tid, items FROM timed WHERE time >= TIMESTAMPTZ '2026-03-01 00:00:00+00')"""
+
+HELD_OUT_RULES_SQL = f"""WITH r AS ({levelwise_sql(_TIMED_PURCHASES, 'earlier', 'ceil(n * 0.01)')}), {_TIMED_PURCHASES},
+z AS (SELECT items, freq, unnest(items) AS y FROM r WHERE len(items) >= 2),
+rules AS (SELECT x.items AS antecedent, y AS consequent, z.freq / x.freq AS confidence
+          FROM z JOIN r x ON x.items = list_filter(z.items, lambda v: v <> z.y) WHERE z.freq * 2 >= x.freq),
+tested AS (SELECT antecedent, consequent, confidence, count(tid) AS later_n,
+                  count(tid) FILTER (WHERE list_contains(items, consequent)) AS later_hits
+           FROM rules LEFT JOIN later ON list_has_all(items, antecedent) GROUP BY ALL)
+SELECT *, later_hits / nullif(later_n, 0) AS later_confidence FROM tested"""
+
+# The hundredth support lies well above the share that is mined here.
+TOP_PURCHASE_ITEMSETS_SQL = f"""SELECT items, freq, rank() OVER (ORDER BY freq DESC) AS rank
+FROM ({levelwise_sql(PURCHASE_BASKETS, 'purch', 'ceil(n * 0.005)')}) WHERE len(items) >= 2 QUALIFY rank <= 100"""
+
+ORDER_LINE_VALUE_ITEMSETS_SQL = levelwise_sql("""lines AS (
+  SELECT row_number() OVER () AS tid, list_sort(list_filter([
+    'l_returnflag=' || l_returnflag, 'l_linestatus=' || l_linestatus, 'o_orderstatus=' || o_orderstatus,
+    'o_orderpriority=' || o_orderpriority, 'c_mktsegment=' || c_mktsegment, 'p_brand=' || p_brand, 'p_type=' || p_type
+  ], lambda x: x IS NOT NULL)) AS items
+  FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+  LEFT JOIN part ON l_partkey = p_partkey)""", "lines", "ceil(n * 0.01)", max_k=8)
+
+UNIFIED_BASKETS_SQL = r"""WITH raw AS (
+  SELECT 'basket_items' AS source, tid, item FROM basket_items
+  UNION ALL SELECT 'basket_arrays', tid, unnest(CASE WHEN len(items) > 0 THEN items ELSE [NULL] END) FROM basket_arrays),
+clean AS (SELECT source, tid, nfc_normalize(lower(trim(regexp_replace(item, '[ \t\n\r\v\f]+', ' ', 'g'), ' '))) AS item FROM raw)
+SELECT source, tid, coalesce(list_sort(list_distinct(list(item) FILTER (WHERE item <> ''))), []) AS items
+FROM clean GROUP BY source, tid"""
+
 # ---------------------------------------------------------------- vertical
 
 FREQUENT_TID_ITEM_INDEX_SQL = f"""WITH {TID_BASKETS},

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+import unicodedata
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Workers may not have this package on their path, so its function travels with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def baskets_from_items(rows: DataFrame, tid: str = "tid", item: str = "item") -> DataFrame:
     """``tid, items``: each tid's distinct non-null items ascending; all-null tids give [].
@@ -39,6 +47,21 @@ def normalize_baskets(df: DataFrame, on_duplicate: str = "drop") -> DataFrame:
     return baskets_from_items(src.select("tid", F.explode_outer("items").alias("item")))
 
 
+def _composed(items: pd.Series) -> pd.Series:
+    return items.map(lambda x: None if x is None else unicodedata.normalize("NFC", x))
+
+
+def one_spelling(item: Column) -> Column:
+    """An item in lower case, composed Unicode form and with single spaces only.
+
+    White space around it goes; null and items of white space only become null.
+    """
+    spaced = F.lower(F.trim(F.regexp_replace(item, r"\s+", " ")))
+    # Spark has no function for Unicode forms; only items beyond ASCII need one.
+    beyond = F.when(spaced.rlike(r"[^\x00-\x7F]"), spaced)
+    return F.nullif(F.coalesce(F.pandas_udf(_composed, "string")(beyond), spaced), F.lit(""))
+
+
 def load_table(spark, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

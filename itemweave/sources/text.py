@@ -95,6 +95,24 @@ def read_tid_baskets(lines: DataFrame, on_bad: str = "error") -> DataFrame:
     )
 
 
+def read_basket_files(spark: SparkSession, path: str, layout: str = "bare", width: int = 64) -> DataFrame:
+    """``tid, items`` of text files: a file, a folder or a pattern.
+
+    ``layout`` is ``bare`` (items only), ``tid`` (the transaction id first;
+    invalid lines are skipped) or ``matrix`` (0/1 cells; items are the column
+    numbers, as text).  Without ids of their own, lines are numbered from 1.
+    """
+    if layout == "tid":
+        return read_tid_baskets(spark.read.text(path), on_bad="drop")
+    if layout == "bare":
+        items = sorted_set(tokens("value"))
+    elif layout == "matrix":
+        items = F.array_sort(present_columns(tokens("value"), width).cast("array<string>"))
+    else:
+        raise ValueError("layout must be 'bare', 'tid' or 'matrix'")
+    return read_text_lines(spark, path).select(F.col("line_id").alias("tid"), items.alias("items"))
+
+
 def read_binary_matrix(lines: DataFrame, width: int = 64) -> DataFrame:
     """``tid, items array<int>``: the 1-based columns whose cell is a non-zero integer."""
     numbered = number_lines(lines.select("line_id", "value"))
@@ -109,5 +127,6 @@ __all__ = [
     "read_tid_baskets",
     "bad_tid_lines",
     "read_binary_matrix",
+    "read_basket_files",
     "is_blank",
 ]

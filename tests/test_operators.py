@@ -189,3 +189,32 @@ def test_line_terminator_after_a_cell_is_no_integer(spark):
 
     cells = spark.createDataFrame([(["1", "1\u0085", "2"],)], "cells array<string>")
     assert cells.select(present_columns(F.col("cells"))).first()[0] == [1, 3]
+
+
+def test_best_itemsets_without_a_threshold_keep_ties(spark):
+    from itemweave.plans.miners import top_itemsets
+
+    few = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["a", "b"]), (3, []), (4, ["d"])], "tid long, items array<string>")
+    found = {tuple(r["items"]): (r["freq"], r["rank"]) for r in top_itemsets(few, 2).collect()}
+    assert found == {("a", "b"): (2, 1), ("a", "c"): (1, 2), ("b", "c"): (1, 2), ("a", "b", "c"): (1, 2)}
+    assert len(top_itemsets(few, 100).collect()) == 4
+    assert top_itemsets(few.limit(0), 5).count() == 0
+
+
+def test_one_spelling_for_each_product(spark):
+    from itemweave.sources.tables import one_spelling
+
+    raw = ["  SKU-1\t ", "Café  Noir", "CAFE\u0301 NOIR", " \n", None, " x"]
+    rows = spark.createDataFrame([(x,) for x in raw], "item string").select(one_spelling(F.col("item")).alias("item")).collect()
+    assert [r["item"] for r in rows] == ["sku-1", "café noir", "café noir", None, None, " x"]
+
+
+def test_text_files_are_mined_in_their_layout(spark, tmp_path):
+    from itemweave.plans.jobs import mine_text_files
+
+    (tmp_path / "tids.txt").write_text("1 a b\nx a\n2 a\n+1 c\n\n")
+    (tmp_path / "cells.txt").write_text("1 0 1\n\n0 0 2\n")
+    mined = mine_text_files(spark, str(tmp_path / "tids.txt"), "tid", 1.0, output=str(tmp_path / "out"))
+    assert [tuple(r) for r in mined.frame.collect()] == [(["a"], 2)]
+    assert [r["value"] for r in spark.read.text(mined.outputs["lines"]).collect()] == ["[a], 2"]
+    assert [tuple(r) for r in mine_text_files(spark, str(tmp_path / "cells.txt"), "matrix", 0.5).frame.collect()] == [(["3"], 2)]

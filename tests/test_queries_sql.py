@@ -11,7 +11,7 @@ from itemweave.plans import queries as q
 from itemweave.plans import sql
 from itemweave.streaming import jobs as stream
 
-TABLES = ["basket_text", "tid_lines", "matrix_rows", "basket_items", "basket_arrays", "lineitem", "part"]
+TABLES = ["basket_text", "tid_lines", "matrix_rows", "basket_items", "basket_arrays", "lineitem", "part", "orders", "customer"]
 
 CASES = [
     (q.normalize_baskets, sql.NORMALIZED_ARRAY_BASKETS_SQL),
@@ -68,6 +68,11 @@ CASES = [
     (q.association_rules, sql.PURCHASE_RULES_SQL),
     (q.maximal_itemsets, sql.MAXIMAL_TID_ITEMSETS_SQL),
     (q.closed_itemsets, sql.CLOSED_TID_ITEMSETS_SQL),
+    (q.recommend_items, sql.RECOMMENDED_ITEMS_SQL),
+    (q.rule_holdout_check, sql.HELD_OUT_RULES_SQL),
+    (q.top_itemsets, sql.TOP_PURCHASE_ITEMSETS_SQL),
+    (q.attribute_itemsets, sql.ORDER_LINE_VALUE_ITEMSETS_SQL),
+    (q.unify_baskets, sql.UNIFIED_BASKETS_SQL),
     (incremental.incremental_index_update, sql.PURCHASE_ITEM_INDEX_SQL),
     (incremental.resumable_apriori, sql.BARE_ITEMSETS_LOW_SQL),
     (stream.streaming_item_support, sql.PURCHASE_ITEM_SUPPORT_SQL),
