@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemweave.operators.support import item_supports, prefix_of, to_occurrences
+from itemweave.operators.support import item_supports, join_members, prefix_of, to_occurrences
 from itemweave.session import broadcast_if_small
 
 
@@ -23,7 +23,7 @@ def generate_candidates(level: DataFrame) -> DataFrame:
     """
     a = level.select(prefix_of().alias("_p"), F.col("items").alias("_a"), F.element_at("items", -1).alias("_la"))
     b = level.select(prefix_of().alias("_p"), F.element_at("items", -1).alias("_lb"))
-    joined = a.join(b, "_p").where(F.col("_la") < F.col("_lb"))
+    joined = join_members(a, b, ["_p"]).where(F.col("_la") < F.col("_lb"))
     return joined.select(F.concat("_a", F.array("_lb")).alias("items"))
 
 

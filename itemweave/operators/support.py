@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from itemweave.functions.threshold import as_threshold
 from itemweave.operators.ordering import rank_by
-from itemweave.session import broadcast_if_small
+from itemweave.session import broadcast_if_small, cut
 
 ITEMSET_COLUMNS = ["items", "freq"]
 # Rankings of at most this many rows are numbered in a single sorted window.
 SMALL_RANKING = 1_000_000
+# Members of a class that one join key pairs with the rest of the class.
+CLASS_BLOCK = 500
 
 def transaction_count(baskets: DataFrame) -> int:
     """N: the number of transactions, empty ones included."""
@@ -84,6 +86,8 @@ def frequent_pairs(
     down to its frequent items and paired inside the row, then the pairs are
     counted with a partial (map-side) aggregate.
     """
+    # Read for the threshold, for single items and for pairs, but built once.
+    baskets = cut(baskets.select("tid", "items"))
     if min_count is None:
         min_count = absolute_min_count(baskets, thr, n)
     if frequent is None:
@@ -133,6 +137,18 @@ def prefix_of(items: str = "items"):
     """All but the last element: the equivalence-class key."""
     return F.slice(F.col(items), 1, F.size(F.col(items)) - 1)
 
+def join_members(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """All pairs of left and right rows within each class of ``keys``.
+
+    A large class, such as that of all single items, is spread over as many join
+    keys as it has blocks of :data:`CLASS_BLOCK` left rows, so no task forms all
+    of its pairs.
+    """
+    blocks = left.groupBy(*keys).agg(F.ceil(F.count("*") / CLASS_BLOCK).alias("_blocks"))
+    dealt = left.join(blocks, keys).withColumn("_block", F.pmod(F.xxhash64(*left.columns), "_blocks")).drop("_blocks")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+    return dealt.join(right.join(blocks, keys).withColumn("_block", every).drop("_blocks"), [*keys, "_block"]).drop("_block")
+
 def equivalence_classes(level: DataFrame) -> DataFrame:
     """``prefix, n_members``: itemsets grouped by all but their last item."""
     return level.groupBy(prefix_of().alias("prefix")).agg(F.count(F.lit(1)).alias("n_members"))

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itemweave.operators.support import prefix_of, rank_items, to_occurrences
+from itemweave.operators.support import join_members, prefix_of, rank_items, to_occurrences
 from itemweave.session import broadcast_if_small, cut
 
 WORD_SHIFT = 6  # 64 tids per word
@@ -145,7 +145,7 @@ def class_pairs(level: DataFrame) -> DataFrame:
         F.element_at("items", -1).alias("_ly"),
     )
     # Classes never span groups: the group is part of the class key.
-    joined = a.join(b, ["_p", "grp"]).where(F.col("_lx") < F.col("_ly"))
+    joined = join_members(a, b, ["_p", "grp"]).where(F.col("_lx") < F.col("_ly"))
     return joined.select("px", "py", "fx", "kx", "ky", "grp", "mc", F.concat("px", F.array("_ly")).alias("cand"))
 
 
@@ -269,8 +269,3 @@ def grow(
     combined = _combine(stored, words, n_next)
     new_words = cut(combined.select(F.col("cand").alias("items"), "w", "bits"))
     return new_level, new_words, n_next
-
-
-def tidset_words(level: DataFrame, words: DataFrame) -> DataFrame:
-    """Words of ``level`` as tidsets; only valid when every row is a tidset."""
-    return words.join(level.where(F.col("kind") == TIDSET).select("items"), "items", "left_semi")

@@ -41,6 +41,7 @@ from itemweave.sources.text import read_baskets as bare_items
 from itemweave.sources.text import read_binary_matrix as decode_matrix
 from itemweave.sources.text import read_numbered_baskets as numbered
 from itemweave.sources.text import read_tid_baskets as tid_led
+from itemweave.sources.text import tid_line_items
 
 
 # ---------------------------------------------------------------- cleaning
@@ -135,8 +136,7 @@ def write_padded_baskets(spark: SparkSession, tables_dir: str, width: int = 64,
 
 def distinct_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct item token of a valid tid-led line."""
-    baskets = inputs.tid_baskets(spark, tables_dir)
-    return baskets.select(F.explode("items").alias("item")).distinct()
+    return tid_line_items(inputs.tid_lines(spark, tables_dir)).distinct()
 
 
 # ---------------------------------------------------------------- support
@@ -181,19 +181,19 @@ def frequent_pairs(spark: SparkSession, tables_dir: str, min_support: float = 0.
 
 def generate_candidates_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """3-item candidates from the frequent pairs of the bare baskets."""
-    return generate_candidates(pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support))
+    return generate_candidates(cut(pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support)))
 
 
 def prune_candidates_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """3-item candidates whose every pair is frequent."""
-    level = pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support)
+    level = cut(pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support))
     return prune_candidates(generate_candidates(level), level)
 
 
 def count_support_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """Support of every pruned 3-item candidate of the purchase baskets, zeros included."""
-    baskets = inputs.purchase_baskets(spark, tables_dir)
-    level = pairs_in_baskets(baskets, min_support)
+    baskets = cut(inputs.purchase_baskets(spark, tables_dir))
+    level = cut(pairs_in_baskets(baskets, min_support))
     return count_support(baskets, prune_candidates(generate_candidates(level), level))
 
 
@@ -408,12 +408,11 @@ def weekly_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support:
 # ---------------------------------------------------------------- approximate
 
 
-def approx_item_support(spark: SparkSession, tables_dir: str, min_support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Supports of the popular items within ``error * N``.
+def approx_item_support(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Supports of the popular items in one pass over the data.
 
-    Counting with a map-side combine is already one pass over the data, so
-    the supports are exact, which is within any error bound; items are
-    reported from the threshold ``ceil(min_support * N)``.
+    Counting with a map-side combine is as cheap as an estimate, so the supports
+    are exact; items are reported from the threshold ``ceil(min_support * N)``.
     """
     baskets = inputs.purchase_baskets(spark, tables_dir)
     return frequent_singles(baskets, min_support)
@@ -427,10 +426,7 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
-def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Frequent itemsets of the tid-led baskets with supports within ``error * N``.
-
-    Mined at the reporting threshold itself; every estimate is the exact support.
-    """
+def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.005) -> DataFrame:
+    """Frequent itemsets of the tid-led baskets, mined at the reporting threshold with exact supports."""
     return miners.svt(inputs.tid_baskets(spark, tables_dir), min_support)
 

@@ -68,6 +68,12 @@ def bad_tid_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("line_id", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def tid_line_items(lines: DataFrame) -> DataFrame:
+    """``item``: every item token of the valid tid-led lines, without gathering baskets."""
+    valid = _parse_tid_lines(lines).where(F.col("tid").isNotNull())
+    return valid.select(F.explode(F.slice("_toks", 2, F.greatest(F.size("_toks") - 1, F.lit(0)))).alias("item"))
+
+
 def read_tid_baskets(lines: DataFrame, on_bad: str = "error") -> DataFrame:
     """``tid, items``: the first token is the tid; lines sharing a tid merge.
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from itemweave.functions.days import utc_day
-from itemweave.functions.threshold import exact_fraction
+from itemweave.functions.threshold import as_threshold, exact_fraction
 from itemweave.functions.tokens import parse_tid, tokens
 from itemweave.plans import miners
 from itemweave.session import work_path
@@ -208,7 +208,7 @@ def pair_table(spark: SparkSession, folders: Folders, min_support: float = 0.01)
     if rows is None:
         return spark.createDataFrame([], "items array<string>, freq bigint")
     n = rows.where(F.col("a").isNull()).count()
-    min_count = miners.as_threshold(min_support).count_for(n)
+    min_count = as_threshold(min_support).count_for(n)
     pairs = rows.where(F.col("a").isNotNull()).groupBy(F.array("a", "b").alias("items")).agg(
         F.count(F.lit(1)).alias("freq")
     )

@@ -218,3 +218,13 @@ def test_text_files_are_mined_in_their_layout(spark, tmp_path):
     assert [tuple(r) for r in mined.frame.collect()] == [(["a"], 2)]
     assert [r["value"] for r in spark.read.text(mined.outputs["lines"]).collect()] == ["[a], 2"]
     assert [tuple(r) for r in mine_text_files(spark, str(tmp_path / "cells.txt"), "matrix", 0.5).frame.collect()] == [(["3"], 2)]
+
+
+def test_large_classes_are_paired_in_blocks(spark, monkeypatch):
+    from itemweave.operators import support
+
+    level = spark.createDataFrame([([i],) for i in range(40)], "items array<int>")
+    for block in (7, 500):
+        monkeypatch.setattr(support, "CLASS_BLOCK", block)
+        pairs = [tuple(r["items"]) for r in generate_candidates(level).collect()]
+        assert sorted(pairs) == [(i, k) for i in range(40) for k in range(i + 1, 40)]
