@@ -11,25 +11,17 @@ stopped, without losing or double-counting rows.
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from itemweave.functions.days import utc_day
 from itemweave.functions.threshold import as_threshold, exact_fraction
 from itemweave.functions.tokens import parse_tid, tokens
+from itemweave.operators.support import in_basket_pairs
 from itemweave.plans import miners
-from itemweave.session import work_path
-from itemweave.streaming.logs import BatchLog
-
-
-# The per-basket state function travels to the Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from itemweave.session import cut, scratch_scope, work_path
+from itemweave.streaming.logs import BatchLog, last_batch, latest_by, sums_by
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -72,14 +64,14 @@ def _drain(queries: list[StreamingQuery]) -> None:
 
 def start_item_support(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
     """Running support per item: distinct tids, so a re-sent row never raises a count."""
-    log = BatchLog(spark, folders.sink())
+    log = BatchLog(spark, folders.sink(), latest_by("item"))
     pairs = rows.where(F.col("item").isNotNull()).select("tid", "item").dropDuplicates(["tid", "item"])
     counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
     return [_start(counts, folders, "sink", lambda df, b: log.write(df, b), available_now=available_now)]
 
 
 def item_support_table(spark: SparkSession, folders: Folders) -> DataFrame:
-    table = BatchLog(spark, folders.sink()).latest(["item"])
+    table = BatchLog(spark, folders.sink(), latest_by("item")).current()
     return table if table is not None else spark.createDataFrame([], "item string, freq bigint")
 
 
@@ -100,15 +92,16 @@ def assembled_baskets(rows: DataFrame) -> DataFrame:
 
 
 def start_basket_assembly(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
-    log = BatchLog(spark, folders.sink())
+    log = BatchLog(spark, folders.sink(), latest_by("tid"))
     return [_start(assembled_baskets(rows), folders, "sink", lambda df, b: log.write(df, b), available_now=available_now)]
 
 
 def basket_table(spark: SparkSession, folders: Folders) -> DataFrame:
-    table = BatchLog(spark, folders.sink()).latest(["tid"])
-    if table is None:
+    """One row per basket, merged into a table of its own that other readers can use too."""
+    log = BatchLog(spark, folders.sink(), latest_by("tid"))
+    if log.merge_batches() is None:
         return spark.createDataFrame([], "tid bigint, items array<string>, event_time timestamp")
-    return table.select("tid", "items", "event_time")
+    return log.read().select("tid", "items", "event_time")
 
 
 def streaming_basket_assembly(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -120,6 +113,10 @@ def streaming_basket_assembly(spark: SparkSession, tables_dir: str, folder: str
 # ---------------------------------------------------------------- daily frequent items
 
 
+def _daily_logs(spark: SparkSession, folders: Folders) -> tuple[BatchLog, BatchLog]:
+    return BatchLog(spark, folders.sink("items"), latest_by("day", "item")), BatchLog(spark, folders.sink("days"), latest_by("day"))
+
+
 def start_daily_items(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
     """Two aggregations without a watermark, so every day stays open for late rows."""
     timed = rows.where(F.col("event_time").isNotNull()).select(
@@ -134,7 +131,7 @@ def start_daily_items(spark: SparkSession, rows: DataFrame, folders: Folders, av
     per_day = timed.select("day", "tid").dropDuplicates(["day", "tid"]).groupBy("day").agg(
         F.count(F.lit(1)).alias("n_transactions")
     )
-    items_log, days_log = BatchLog(spark, folders.sink("items")), BatchLog(spark, folders.sink("days"))
+    items_log, days_log = _daily_logs(spark, folders)
     return [
         _start(per_item, folders, "items", lambda df, b: items_log.write(df, b), available_now=available_now),
         _start(per_day, folders, "days", lambda df, b: days_log.write(df, b), available_now=available_now),
@@ -142,8 +139,7 @@ def start_daily_items(spark: SparkSession, rows: DataFrame, folders: Folders, av
 
 
 def daily_items_table(spark: SparkSession, folders: Folders, min_support: float = 0.05) -> DataFrame:
-    items = BatchLog(spark, folders.sink("items")).latest(["day", "item"])
-    days = BatchLog(spark, folders.sink("days")).latest(["day"])
+    items, days = [log.current() for log in _daily_logs(spark, folders)]
     if items is None or days is None:
         return spark.createDataFrame([], "day date, item string, freq bigint, n_transactions bigint")
     s = exact_fraction(min_support)
@@ -161,57 +157,52 @@ def streaming_daily_frequent_items(spark: SparkSession, tables_dir: str, min_sup
 
 # ---------------------------------------------------------------- pair counts
 
-_PAIR_OUT = T.StructType(
-    [T.StructField("tid", T.LongType()), T.StructField("a", T.StringType()), T.StructField("b", T.StringType())]
-)
-_PAIR_STATE = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
+
+def _pair_logs(spark: SparkSession, folders: Folders) -> tuple[BatchLog, BatchLog]:
+    """What each basket is known to hold, and how many baskets hold each pair."""
+    return BatchLog(spark, folders.sink("items")), BatchLog(spark, folders.sink("pairs"), sums_by("items"))
 
 
-def _new_pairs(key, frames, state):
-    """Per tid: emit each pair once, when its second item first arrives.
+def completed_pairs(fresh: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``items, freq``: pairs that ``fresh`` items complete, alone or with ``known`` items of their baskets.
 
-    A first-seen tid also emits one row with null items, which counts it.
+    Both have distinct rows ``tid, item`` and share none.
     """
-    (tid,) = key
-    seen = set(state.get[0]) if state.exists else set()
-    fresh = set()
-    for pdf in frames:
-        fresh.update(x for x in pdf["item"].tolist() if x is not None)
-    fresh -= seen
-    out_a, out_b = [], []
-    if not state.exists:
-        out_a.append(None)
-        out_b.append(None)
-    ordered = sorted(fresh)
-    for i, x in enumerate(ordered):
-        for y in ordered[i + 1 :]:
-            out_a.append(x)
-            out_b.append(y)
-        for y in seen:
-            out_a.append(min(x, y))
-            out_b.append(max(x, y))
-    state.update((sorted(seen | fresh),))
-    yield pd.DataFrame({"tid": [tid] * len(out_a), "a": out_a, "b": out_b})
+    rows = fresh.select("tid", "item", F.lit(True).alias("new"))
+    if known is not None:
+        rows = rows.unionByName(known.join(fresh, "tid", "left_semi").select("tid", "item", F.lit(False).alias("new")))
+    baskets = rows.where(F.col("item").isNotNull()).groupBy("tid").agg(
+        F.array_sort(F.collect_list(F.struct("item", "new"))).alias("items")
+    )
+    pairs = in_basket_pairs(baskets).where(F.col("items")[0]["new"] | F.col("items")[1]["new"])
+    return pairs.groupBy(F.col("items.item").alias("items")).agg(F.count(F.lit(1)).alias("freq"))
 
 
 def start_pair_counts(spark: SparkSession, rows: DataFrame, folders: Folders, available_now: bool = True):
-    """Pairs are emitted from per-basket state; counts are sums over the pair log."""
-    log = BatchLog(spark, folders.sink())
-    emitted = rows.select("tid", "item").groupBy("tid").applyInPandasWithState(
-        _new_pairs, _PAIR_OUT, _PAIR_STATE, "append", "NoTimeout"
-    )
-    return [_start(emitted, folders, "sink", lambda df, b: log.write(df, b), mode="append", available_now=available_now)]
+    """Each micro-batch adds the counts of the pairs that its new items complete."""
+    items_log, pairs_log = _pair_logs(spark, folders)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # The items are logged last: while they are missing, a replay finds the same new ones.
+        if items_log.has(batch_id):
+            return
+        with scratch_scope(spark):
+            known, fresh = items_log.read(), batch.select("tid", "item").distinct()
+            if known is not None:
+                same = F.expr("new.tid = old.tid AND new.item <=> old.item")
+                fresh = fresh.alias("new").join(known.alias("old"), same, "left_anti")
+            fresh = cut(fresh)
+            pairs_log.write(completed_pairs(fresh, known), batch_id)
+            items_log.write(fresh, batch_id)
+
+    return [_start(rows.select("tid", "item"), folders, "sink", add, mode="append", available_now=available_now)]
 
 
 def pair_table(spark: SparkSession, folders: Folders, min_support: float = 0.01) -> DataFrame:
-    rows = BatchLog(spark, folders.sink()).read(T.StructType(_PAIR_OUT.fields + [T.StructField("batch", T.LongType())]))
-    if rows is None:
+    items, pairs = [log.current() for log in _pair_logs(spark, folders)]
+    if items is None:
         return spark.createDataFrame([], "items array<string>, freq bigint")
-    n = rows.where(F.col("a").isNull()).count()
-    min_count = as_threshold(min_support).count_for(n)
-    pairs = rows.where(F.col("a").isNotNull()).groupBy(F.array("a", "b").alias("items")).agg(
-        F.count(F.lit(1)).alias("freq")
-    )
+    min_count = as_threshold(min_support).count_for(items.select("tid").distinct().count())
     return pairs.where(F.col("freq") >= F.lit(min_count))
 
 
@@ -226,23 +217,23 @@ def streaming_pair_counts(spark: SparkSession, tables_dir: str, min_support: flo
 
 def start_frequent_itemsets(spark: SparkSession, rows: DataFrame, folders: Folders, min_support: float = 0.01, available_now: bool = True):
     """Upsert baskets per micro-batch, then re-mine the current baskets into a result version."""
-    baskets_log = BatchLog(spark, folders.sink("baskets"))
-    results_log = BatchLog(spark, folders.sink("itemsets"))
+    baskets_log = BatchLog(spark, folders.sink("baskets"), latest_by("tid"))
+    results_log = BatchLog(spark, folders.sink("itemsets"), last_batch)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        if results_log.has(batch_id):
+            return
         baskets_log.write(batch, batch_id)
-        current = baskets_log.latest(["tid"]).select("tid", "items")
-        results_log.write(miners.vertical_itemsets(current, min_support), batch_id)
+        current = baskets_log.current().select("tid", "items")
+        with scratch_scope(spark):
+            results_log.write(miners.vertical_itemsets(current, min_support), batch_id)
 
     return [_start(assembled_baskets(rows), folders, "baskets", refresh, available_now=available_now)]
 
 
 def itemsets_table(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = BatchLog(spark, folders.sink("itemsets")).read()
-    if rows is None:
-        return spark.createDataFrame([], "items array<string>, freq bigint")
-    last = rows.agg(F.max("batch")).first()[0]
-    return rows.where(F.col("batch") == F.lit(last)).select("items", "freq")
+    rows = BatchLog(spark, folders.sink("itemsets"), last_batch).current()
+    return rows if rows is not None else spark.createDataFrame([], "items array<string>, freq bigint")
 
 
 def streaming_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01, folder: str | None = None) -> DataFrame:
@@ -271,7 +262,7 @@ def start_tid_lines_ingest(spark: SparkSession, lines: DataFrame, folders: Folde
         "tid", F.explode_outer(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0)))).alias("item")
     )
     baskets = items.groupBy("tid").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    quarantine, basket_log = BatchLog(spark, folders.sink("quarantine")), BatchLog(spark, folders.sink("baskets"))
+    quarantine, basket_log = BatchLog(spark, folders.sink("quarantine")), BatchLog(spark, folders.sink("baskets"), latest_by("tid"))
     return [
         _start(bad, folders, "quarantine", lambda df, b: quarantine.write(df, b), mode="append", available_now=available_now),
         _start(baskets, folders, "baskets", lambda df, b: basket_log.write(df, b), available_now=available_now),
@@ -279,8 +270,11 @@ def start_tid_lines_ingest(spark: SparkSession, lines: DataFrame, folders: Folde
 
 
 def ingested_baskets(spark: SparkSession, folders: Folders) -> DataFrame:
-    table = BatchLog(spark, folders.sink("baskets")).latest(["tid"])
-    return table.select("tid", "items") if table is not None else spark.createDataFrame([], "tid bigint, items array<string>")
+    """One row per basket, merged into a table of its own that other readers can use too."""
+    log = BatchLog(spark, folders.sink("baskets"), latest_by("tid"))
+    if log.merge_batches() is None:
+        return spark.createDataFrame([], "tid bigint, items array<string>")
+    return log.read().select("tid", "items")
 
 
 def streaming_tid_lines_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -333,7 +327,7 @@ def start_late_rows(spark: SparkSession, rows: DataFrame, folders: Folders, dela
     Each batch logs per-day counts of its timed rows and late rows, and its
     largest event time, which carries the watermark into the next batch.
     """
-    counts_log, marks_log = BatchLog(spark, folders.sink("days")), BatchLog(spark, folders.sink("marks"))
+    counts_log, marks_log = BatchLog(spark, folders.sink("days"), sums_by("day")), BatchLog(spark, folders.sink("marks"))
 
     def flag(batch: DataFrame, batch_id: int) -> None:
         marks = marks_log.read()
@@ -349,10 +343,8 @@ def start_late_rows(spark: SparkSession, rows: DataFrame, folders: Folders, dela
 
 
 def late_rows_table(spark: SparkSession, folders: Folders) -> DataFrame:
-    rows = BatchLog(spark, folders.sink("days")).read()
-    if rows is None:
-        return spark.createDataFrame([], "day date, n_rows bigint, n_late bigint")
-    return rows.groupBy("day").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"))
+    rows = BatchLog(spark, folders.sink("days"), sums_by("day")).current()
+    return rows if rows is not None else spark.createDataFrame([], "day date, n_rows bigint, n_late bigint")
 
 
 def streaming_late_row_report(spark: SparkSession, tables_dir: str, folder: str | None = None, delay_seconds: int = 3600) -> DataFrame:

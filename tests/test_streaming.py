@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemweave.plans import inputs, miners
+from itemweave.session import checkpoint_dir
 from itemweave.streaming import jobs as st
+from itemweave.streaming import logs
 from tests.helpers import as_rows
 
 
@@ -63,7 +65,9 @@ def test_basket_assembly_restart(spark, purchase_parts, tmp_path):
     assert first.count() <= final.count()
 
 
-def test_pair_counts_restart(spark, purchase_parts, tmp_path):
+@pytest.mark.parametrize("merge_every", [1, logs.MERGE_EVERY])
+def test_pair_counts_restart(spark, purchase_parts, tmp_path, monkeypatch, merge_every):
+    monkeypatch.setattr(logs, "MERGE_EVERY", merge_every)
     rows, parts = purchase_parts
     _, final = run_in_two_sessions(
         spark, rows, parts, tmp_path, st.start_pair_counts, lambda s, f: st.pair_table(s, f, 0.01)
@@ -118,3 +122,26 @@ def test_late_rows_are_counted_per_day(spark, purchase_parts, tmp_path):
     total = final.agg(F.sum("n_rows"), F.sum("n_late")).first()
     assert total[0] == rows.where("event_time is not null").count()
     assert 0 <= total[1] <= total[0]
+
+
+def test_merged_log_keeps_one_row_per_key_and_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "MERGE_EVERY", 3)
+    log = logs.BatchLog(spark, str(tmp_path / "log"), logs.latest_by("k"))
+    assert log.current() is None and log.merge_batches() is None
+    for batch in range(14):
+        log.write(spark.createDataFrame([(batch % 2, batch), (9, batch)], "k long, v long"), batch)
+        log.write(spark.createDataFrame([(7, 7)], "k long, v long"), batch)  # a replay adds nothing
+    want = {(0, 12), (1, 13), (9, 13)}
+    assert {tuple(r) for r in log.current().collect()} == want
+    assert len(os.listdir(tmp_path / "log")) <= 9
+    table = spark.read.parquet(log.merge_batches())
+    assert sorted(tuple(r) for r in table.select("k", "v").collect()) == sorted(want)
+    assert logs.BatchLog(spark, log.path, log.merge).has(13)
+
+
+def test_refreshes_leave_no_intermediate_tables(spark, purchase_parts, tmp_path):
+    rows, parts = purchase_parts
+    folder = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(folder))
+    run_in_two_sessions(spark, rows, parts[:3], tmp_path, st.start_pair_counts, lambda s, f: st.pair_table(s, f, 0.01))
+    assert set(os.listdir(folder)) == before
