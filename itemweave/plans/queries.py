@@ -1,8 +1,9 @@
 """Reports over the stored tables, one function of ``(spark, tables_dir)`` each.
 
 Each function builds its baskets from the raw tables (see
-:mod:`itemweave.plans.inputs`), applies the operators and returns a lazy
-DataFrame.  Parameters default to the values the reports are published
+:mod:`itemweave.plans.inputs`), applies the operators and returns a
+DataFrame: a lazy one, or for those that mine a saved table, so that no
+intermediate tables are left behind.  Parameters default to the values the reports are published
 with; callers may pass others.
 """
 
@@ -33,7 +34,7 @@ from itemweave.plans import miners
 from itemweave.functions.days import utc_week
 from itemweave.operators.records import value_itemsets
 from itemweave.operators.sequences import frequent_sequences, histories
-from itemweave.session import cut, scratch_scope, work_path
+from itemweave.session import cut, saved, scratch_scope, work_path
 from itemweave.sources.sinks import padded_lines, write_table
 from itemweave.sources.tables import load_table, one_spelling
 from itemweave.sources.text import bad_tid_lines as quarantine_of
@@ -175,21 +176,25 @@ def conditional_pattern_base(spark: SparkSession, tables_dir: str, min_support:
     return bk.conditional_pattern_base(weighted)
 
 
+@saved
 def frequent_pairs(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     return pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support)
 
 
+@saved
 def generate_candidates_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """3-item candidates from the frequent pairs of the bare baskets."""
     return generate_candidates(cut(pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support)))
 
 
+@saved
 def prune_candidates_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """3-item candidates whose every pair is frequent."""
     level = cut(pairs_in_baskets(inputs.bare_baskets(spark, tables_dir), min_support))
     return prune_candidates(generate_candidates(level), level)
 
 
+@saved
 def count_support_query(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """Support of every pruned 3-item candidate of the purchase baskets, zeros included."""
     baskets = cut(inputs.purchase_baskets(spark, tables_dir))
@@ -207,6 +212,7 @@ def filter_support_query(
     return filter_rows(singles, min_support, n, strict=strict)
 
 
+@saved
 def mining_summary(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """N, the absolute threshold, frequent single items and all frequent itemsets."""
     from itemweave.operators.support import mining_summary as summary_of
@@ -215,15 +221,18 @@ def mining_summary(spark: SparkSession, tables_dir: str, min_support: float = 0.
     return summary_of(baskets, min_support, miners.vertical_itemsets(baskets, min_support))
 
 
+@saved
 def equivalence_classes(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return classes_of(pairs_in_baskets(inputs.tid_baskets(spark, tables_dir), min_support))
 
 
+@saved
 def sort_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     baskets = inputs.purchase_baskets(spark, tables_dir)
     return in_report_order(miners.vertical_itemsets(baskets, min_support)).select("items", "freq", "pos")
 
 
+@saved
 def longest_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return deepest(miners.vertical_itemsets(inputs.tid_baskets(spark, tables_dir), min_support))
 
@@ -231,6 +240,7 @@ def longest_itemsets(spark: SparkSession, tables_dir: str, min_support: float =
 # ---------------------------------------------------------------- vertical
 
 
+@saved
 def to_vertical(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return indexes.to_vertical(inputs.tid_baskets(spark, tables_dir), min_support)
 
@@ -250,6 +260,7 @@ def _pair_level(baskets: DataFrame, min_support):
     return run
 
 
+@saved
 def supporting_transactions(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     """Tids of every unpruned 3-item candidate, from its two prefix parents."""
     baskets = inputs.tid_baskets(spark, tables_dir)
@@ -265,6 +276,7 @@ def supporting_transactions(spark: SparkSession, tables_dir: str, min_support: f
     return decode_items(out, run.encoded).select("items", "tids", "freq")
 
 
+@saved
 def extend_tidsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     """One Eclat step: frequent 3-itemsets with tids from the frequent pairs' tids."""
     baskets = inputs.tid_baskets(spark, tables_dir)
@@ -278,22 +290,27 @@ def extend_tidsets(spark: SparkSession, tables_dir: str, min_support: float = 0.
     return decode_items(tids_from_words(nxt_words), run.encoded).select("items", "tids", "freq")
 
 
+@saved
 def complement_tidsets(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:
     return indexes.complement_tidsets(inputs.matrix_baskets(spark, tables_dir), min_support)
 
 
+@saved
 def to_mixsets(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:
     return indexes.to_mixsets(inputs.matrix_baskets(spark, tables_dir), min_support)
 
 
+@saved
 def extend_diffsets(spark: SparkSession, tables_dir: str, min_support: float = 0.5) -> DataFrame:
     return indexes.extend_diffsets_pairs(inputs.matrix_baskets(spark, tables_dir), min_support)
 
 
+@saved
 def frequent_k_itemsets(spark: SparkSession, tables_dir: str, k: int = 3, min_support: float = 0.002) -> DataFrame:
     return miners.frequent_k_itemsets(inputs.tid_baskets(spark, tables_dir), k, min_support)
 
 
+@saved
 def mine_classes(spark: SparkSession, tables_dir: str, min_support: float = 0.6) -> DataFrame:
     """Itemsets of three or more columns of the matrix, mined class by class from the pairs."""
     from itemweave.operators.classes import mine_classes as by_class
@@ -309,16 +326,19 @@ def mine_classes(spark: SparkSession, tables_dir: str, min_support: float = 0.6)
 # ---------------------------------------------------------------- whole miners on tables
 
 
+@saved
 def brand_cooccurrence(spark: SparkSession, tables_dir: str, min_support: float = 0.004) -> DataFrame:
     """Brands ordered together in at least ``min_support`` of orders with line items."""
     return miners.fpgrowth(inputs.order_baskets(spark, tables_dir, "p_brand"), min_support)
 
 
+@saved
 def type_cooccurrence(spark: SparkSession, tables_dir: str, min_support: float = 0.02) -> DataFrame:
     """Part types ordered together; dense, so diffsets keep the sets small."""
     return miners.vertical_itemsets(inputs.order_baskets(spark, tables_dir, "p_type"), min_support, mode="mixed")
 
 
+@saved
 def part_pairs(spark: SparkSession, tables_dir: str, min_count: int = 3) -> DataFrame:
     """Pairs of parts in at least ``min_count`` orders, counted inside orders only."""
     pairs = pairs_in_baskets(inputs.part_baskets(spark, tables_dir), as_threshold(int(min_count)))
@@ -335,6 +355,7 @@ def basket_items_itemsets(spark: SparkSession, tables_dir: str, min_support: flo
     return spark.read.parquet(path)
 
 
+@saved
 def association_rules(
     spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.5
 ) -> DataFrame:
@@ -344,6 +365,7 @@ def association_rules(
     return patterns.association_rules(itemsets, n, min_confidence)
 
 
+@saved
 def rule_holdout_check(
     spark: SparkSession, tables_dir: str, split_at: str = "2026-03-01 00:00:00Z", min_support: float = 0.01,
     min_confidence: float = 0.5,
@@ -356,6 +378,7 @@ def rule_holdout_check(
     return patterns.check_rules(rules.select("antecedent", "consequent", "confidence"), baskets.filter(~is_earlier))
 
 
+@saved
 def recommend_items(
     spark: SparkSession, tables_dir: str, min_support: float = 0.01, min_confidence: float = 0.5
 ) -> DataFrame:
@@ -365,29 +388,35 @@ def recommend_items(
     )
 
 
+@saved
 def top_itemsets(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The best supported combinations of the purchase records, whatever their support."""
     return miners.top_itemsets(inputs.purchase_baskets(spark, tables_dir), k)
 
 
+@saved
 def attribute_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
     """Values of line, order, customer and part that often occur together on order lines."""
     return value_itemsets(inputs.order_line_attributes(spark, tables_dir), inputs.ORDER_LINE_ATTRIBUTES, min_support)
 
 
+@saved
 def brand_sequences(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
     """Brands that many customers order after others."""
     return frequent_sequences(histories(inputs.brand_purchases(spark, tables_dir)), min_support)
 
 
+@saved
 def maximal_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return patterns.maximal_itemsets(miners.vertical_itemsets(inputs.tid_baskets(spark, tables_dir), min_support))
 
 
+@saved
 def closed_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.002) -> DataFrame:
     return patterns.closed_itemsets(miners.vertical_itemsets(inputs.tid_baskets(spark, tables_dir), min_support))
 
 
+@saved
 def weekly_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.02) -> DataFrame:
     """Frequent itemsets of each calendar week (Monday to Monday, UTC) of purchase time.
 
@@ -426,6 +455,7 @@ def approx_distinct_items(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     )
 
 
+@saved
 def approx_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.005) -> DataFrame:
     """Frequent itemsets of the tid-led baskets, mined at the reporting threshold with exact supports."""
     return miners.svt(inputs.tid_baskets(spark, tables_dir), min_support)

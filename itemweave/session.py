@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +93,24 @@ def cut(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved(query):
+    """Make ``query(spark, ...)`` leave its rows as one table and none of its lineage cuts.
+
+    The table belongs to the scope that the call is made in, if there is one.
+    """
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with scratch_scope(spark) as made:
+            rows = cut(query(spark, *args, **kwargs))
+            path = made.pop()
+        if (outer := _scope.get()) is not None:
+            outer.append(path)
+        return rows
+
+    return run
+
+
 # Row bound for explicit broadcasts: the sides broadcast here are short rows
 # (an item and a code, or a candidate and its two parents), so this keeps a
 # broadcast to some tens of megabytes.  Larger sides take a shuffle join.

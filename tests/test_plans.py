@@ -26,7 +26,8 @@ def test_pairs_have_no_cartesian_product(spark, small_tables):
 
 @pytest.mark.parametrize("query", [q.brand_cooccurrence, q.type_cooccurrence, q.part_pairs, q.to_vertical])
 def test_no_row_python_udf(spark, small_tables, query):
-    text = plan_of(query(spark, small_tables))
+    # The plan behind the saved result, not the one that reads it back.
+    text = plan_of(query.__wrapped__(spark, small_tables))
     assert "BatchEvalPython" not in text
 
 

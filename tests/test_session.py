@@ -2,7 +2,7 @@
 
 import os
 
-from itemweave.plans import jobs
+from itemweave.plans import jobs, queries
 from itemweave.session import checkpoint_dir, cut, scratch_scope
 
 
@@ -31,3 +31,13 @@ def test_jobs_leave_no_cuts_behind(spark, small_tables):
     result = jobs.run_apriori_job(spark, small_tables)
     assert _cuts(spark) == before
     assert result.frame.count() == result.report["n_itemsets"] > 0
+
+
+def test_queries_leave_only_their_result(spark, small_tables):
+    before = _cuts(spark)
+    rows = queries.sort_itemsets(spark, small_tables)
+    assert len(_cuts(spark) - before) == 1 and rows.count() > 0
+    with scratch_scope(spark):
+        kept = _cuts(spark)
+        queries.recommend_items(spark, small_tables).count()
+    assert _cuts(spark) == kept
