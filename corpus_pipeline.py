@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from itemweave.llm import languages, near_duplicates, packing, quality
 from itemweave.llm.bpe import read_vocabulary
 from itemweave.llm.common import table
-from itemweave.session import cut
+from itemweave.session import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,5 +50,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = table(spark, tables_dir, "documents")
     for _, stage in STAGES:
-        docs = cut(stage(spark, docs, tables_dir))
+        docs = saved(stage)(spark, docs, tables_dir)
     return docs

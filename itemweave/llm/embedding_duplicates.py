@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from itemweave.llm.common import table, vectorized
 from itemweave.llm.components import components
-from itemweave.session import cut
+from itemweave.session import cut, saved
 
 TREES = 6
 #: Vectors that the trees are fitted on at most.
@@ -188,6 +188,7 @@ def with_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFra
     )
 
 
+@saved
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings whose cosine is at least 0.9, over the whole table."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")

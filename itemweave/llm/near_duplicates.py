@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from itemweave.llm.common import table, vectorized
 from itemweave.llm.components import components
-from itemweave.session import broadcast_if_small, cut
+from itemweave.session import broadcast_if_small, cut, saved
 
 WORDS = 5
 #: Signature values in a band.
@@ -225,6 +225,7 @@ def with_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+@saved
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from itemweave.llm.bpe import read_vocabulary, worker_encoder
 from itemweave.llm.common import table
-from itemweave.session import cut
+from itemweave.session import cut, saved
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -205,6 +205,7 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GRO
         left, n_left, turn = open_ones.drop("_full", "sequence_id", "offset"), n_open, turn + 1
 
 
+@saved
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; one row for each piece."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
