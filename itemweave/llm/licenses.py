@@ -1,24 +1,28 @@
 """License notices in texts, recognised by conditional compression.
 
-A passage that repeats a known notice compresses to almost nothing when the
-compressor has the notice as its dictionary.  Passages with a word that license
-notices use are compressed with every template, the templates are ranked by how
-much they save, and the best ones are confirmed by their exact wording: close
-relatives such as two versions of one license differ in a word only.
+Texts are read as words, so neither line breaks nor comment marks matter.  Runs
+of words that a text shares with a template show where the template may stand,
+and the wording there confirms it: close relatives such as two versions of one
+license differ in a word only.  A passage that repeats a known notice compresses
+to almost nothing when the compressor has the notice as its dictionary; where
+several templates fit, the one that saves most is reported.
 """
 
 from __future__ import annotations
 
-import difflib
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from hashlib import sha256
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemweave.llm.common import table
+from itemweave.llm.common import per_process, table
 
 #: Short notices by license name; whole license texts can be given in their place.
 NOTICES = {
@@ -33,85 +37,155 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "proprietary": "All rights reserved.",
 }
-#: Words that at least one sentence of every notice holds.
-CUES = r"licen[sc]e|copyright|permission|warrant|redistribut|rights reserved"
-#: Templates whose wording is compared, and the share of words that may differ.
-RANKED, MAY_DIFFER = 3, 0.1
-
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|$)", re.DOTALL)
-_WORD = re.compile(r"\w+")
-
-
-def wording_differences(template: str, passage: str) -> tuple[list[str], list[str]]:
-    """Words that the passage lacks and words that it has besides, in order; case is ignored."""
-    a, b = _WORD.findall(template.lower()), _WORD.findall(passage.lower())
-    missing, extra = [], []
-    for kind, i, j, k, m in difflib.SequenceMatcher(None, a, b, autojunk=False).get_opcodes():
-        if kind != "equal":
-            missing += a[i:j]
-            extra += b[k:m]
-    return missing, extra
+#: Words of which every notice holds at least one.
+CUES = r"licen[sc]e|copyright|permission|warrant|redistribut|rights\W+reserved"
+#: Share of a template's words that may differ.
+MAY_DIFFER = 0.1
+#: Words in a row that are looked up. With one difference in ten words, some run of five stays whole.
+RUN = 5
+#: Templates with fewer words are notices, in which a number or a name makes another license.
+WHOLE_TEXT = 150
+TELLING = re.compile(
+    r"v?\d+|apache|mit|bsd|gnu|l?gpl|agpl|lesser|library|affero|mozilla|mpl|cc|by|nc|sa|nd"
+    r"|attribution|noncommercial|sharealike|noderivatives"
+)
+
+# Marks of comments that are words themselves are left out.
+_WORD = re.compile(r"^[ \t]*(?:dnl|REM)\b|(\w+)", re.MULTILINE)
+_CLOSING = re.compile(r"[.!?;)\"']*")
+
+
+def words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words of a text in lower case, and their spans."""
+    found = [m for m in _WORD.finditer(text) if m[1]]
+    return [m[1].lower() for m in found], [m.span(1) for m in found]
+
+
+class Template:
+    """The text of a license or a notice, ready to be compared and to prime a compressor."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, words_of(text)[0]
+        self.slack = int(MAY_DIFFER * len(self.words))
+        self.run = min(RUN, len(self.words))
+        #: Each difference breaks as many runs as a run has words; the others are found.
+        self.least_runs = max(1, len(self.words) - self.run + 1 - self.run * self.slack)
+        self.matcher = SequenceMatcher(None, autojunk=len(self.words) > 1000)
+        self.matcher.set_seq2(self.words)
+        self.primed = None
+
+    def size_of(self, data: bytes) -> int:
+        """The compressed size of ``data`` for a reader who has the template."""
+        if self.primed is None:
+            known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=19)
+            self.primed = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+        return len(self.primed.compress(data))
+
+    def compare(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """Where the template's wording begins and ends in ``words``, what it lacks there and has besides."""
+        self.matcher.set_seq1(words)
+        same = [m for m in self.matcher.get_matching_blocks() if m.size]
+        # Words beside the passage that happen to be in the template too.
+        while len(same) > 1 and same[1].a - same[0].a - same[0].size > same[0].size:
+            del same[0]
+        while len(same) > 1 and same[-1].a - same[-2].a - same[-2].size > same[-1].size:
+            del same[-1]
+        if not same:
+            return None
+        first, last = same[0].a, same[-1].a + same[-1].size
+        in_words = {i for m in same for i in range(m.a, m.a + m.size)}
+        in_template = {i for m in same for i in range(m.b, m.b + m.size)}
+        missing = [w for i, w in enumerate(self.words) if i not in in_template]
+        extra = [words[i] for i in range(first, last) if i not in in_words]
+        if len(missing) + len(extra) > self.slack:
+            return None
+        if len(self.words) < WHOLE_TEXT and any(TELLING.fullmatch(w) for w in missing + extra):
+            return None
+        return first, last, missing, extra
 
 
 class LicenseScanner:
-    """Finds the notices of ``templates`` (text by name) in whole texts."""
+    """Finds the notices of ``templates`` (texts by license name) in whole texts."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.templates = templates
-        self.cue = re.compile(CUES, re.IGNORECASE)
+    def __init__(self, templates: dict[str, list[str]]):
+        self.templates = [t for name, texts in templates.items() for text in texts if (t := Template(name, text)).words]
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
-        self.primed = {}
-        #: Names of the templates by their number of sentences.
-        self.by_sentences: dict[int, list[str]] = {}
-        for name, text in templates.items():
-            known = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.primed[name] = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
-            self.by_sentences.setdefault(len(_SENTENCE.findall(text)), []).append(name)
+        #: By length, the runs of words in templates: the template's number and the place in it.
+        self.runs: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        for number, template in enumerate(self.templates):
+            for at, run in enumerate(_runs(template.words, template.run)):
+                self.runs[template.run][run].append((number, at))
 
     def scan(self, text: str) -> Iterator[dict]:
-        """The notices of a text in order; of overlapping ones the first, then the longest."""
-        sentences = list(_SENTENCE.finditer(text))
-        after = 0
-        for first, sentence in enumerate(sentences):
-            if first < after or not self.cue.search(sentence[0]):
+        """The notices of a text in order; of overlapping ones that whose template saves most."""
+        words, spans = words_of(text)
+        found, sizes = [], {}
+        for template, first, last, missing, extra in self.repeated(words):
+            passage = " ".join(words[first:last])
+            if (passage, template) not in sizes:
+                data = passage.encode("utf-8", "replace")
+                sizes[passage, template] = len(self.plain.compress(data)), template.size_of(data)
+            plain, primed = sizes[passage, template]
+            notice = {"license": template.name, "saved": 1 - primed / plain, "missing": missing, "extra": extra}
+            found.append((primed - plain, len(missing) + len(extra), first, last, notice))
+        taken, chosen = bytearray(len(words)), []
+        for *_, first, last, notice in sorted(found, key=lambda f: (*f[:4], f[4]["license"])):
+            if not any(taken[first:last]):
+                taken[first:last] = b"\1" * (last - first)
+                chosen.append((spans[first][0], _CLOSING.match(text, spans[last - 1][1]).end(), notice))
+        for start, end, notice in sorted(chosen, key=lambda c: c[0]):
+            yield {"start": start, "end": end, **notice}
+
+    def repeated(self, words: list[str]) -> Iterator[tuple[Template, int, int, list[str], list[str]]]:
+        """Passages with the wording of a template."""
+        starts: dict[int, Counter[int]] = defaultdict(Counter)
+        for length, known in self.runs.items():
+            for at, run in enumerate(_runs(words, length)):
+                for number, place in known.get(run, ()):
+                    starts[number][at - place] += 1
+        for number, counts in starts.items():
+            template = self.templates[number]
+            if counts.total() < template.least_runs:
                 continue
-            for n in sorted(self.by_sentences, reverse=True):
-                last = sentences[min(first + n, len(sentences)) - 1]
-                if found := self.recognise(text[sentence.start() : last.end()], self.by_sentences[n]):
-                    yield {"start": sentence.start(), "end": last.end(), **found}
-                    after = first + n
-                    break
-
-    def recognise(self, passage: str, names: list[str]) -> dict | None:
-        """The template whose wording a passage has, out of those that compress it best."""
-        data = passage.encode("utf-8", "replace")
-        size = len(self.plain.compress(data))
-        saved = {name: 1 - len(self.primed[name].compress(data)) / size for name in names}
-        best = None
-        for name in sorted(names, key=lambda n: (-saved[n], n))[:RANKED]:
-            missing, extra = wording_differences(self.templates[name], passage)
-            # A missing number or a qualifier such as NC is another license.
-            if len(missing) + len(extra) > MAY_DIFFER * len(_WORD.findall(self.templates[name])):
-                continue
-            if best is None or len(missing) + len(extra) < len(best["missing"]) + len(best["extra"]):
-                best = {"license": name, "saved": saved[name], "missing": missing, "extra": extra}
-        return best
-
-
-def license_notices(documents: DataFrame, templates: dict[str, str] = NOTICES) -> DataFrame:
+            # Differences shift the rest of a passage, by the slack at most.
+            order, slack, tried = sorted(counts), template.slack, set()
+            for start, _ in counts.most_common():
+                if start in tried:
+                    continue
+                near = order[bisect_left(order, start - slack) : bisect_left(order, start + slack + 1)]
+                if sum(counts[s] for s in near) < template.least_runs:
+                    continue
+                # Wide enough for whatever begins near.
+                tried.update(near)
+                low = max(0, start - 2 * slack)
+                if same := template.compare(words[low : max(0, start + len(template.words) + 2 * slack)]):
+                    first, last, missing, extra = same
+                    yield template, low + first, low + last, missing, extra
+
+
+def _runs(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[k:] for k in range(length)))
+
+
+def license_notices(documents: DataFrame, templates: dict[str, str | list[str]] = NOTICES) -> DataFrame:
     """One row for each notice in ``text``, with the other columns of its document.
 
     ``notice`` has the span (``start``, ``end``, in characters), the ``license``,
     the share of compressed size ``saved``, and the words ``missing`` and
     ``extra``.  Null and empty texts have no notices; repeated rows have theirs
-    each.  An input column named ``notice`` is replaced.
+    each.  An input column named ``notice`` is replaced.  ``templates`` has one or
+    more texts for each license name.
     """
+    texts_by_name = {name: [known] if isinstance(known, str) else list(known) for name, known in templates.items()}
+    key = "licenses", sha256(repr(texts_by_name).encode()).digest()
+    shared = documents.sparkSession.sparkContext.broadcast(texts_by_name)
 
     @F.pandas_udf(
         "array<struct<start:long,end:long,license:string,saved:double,missing:array<string>,extra:array<string>>>"
     )
     def scan(texts: pd.Series) -> pd.Series:
-        scanner = LicenseScanner(templates)
+        scanner = per_process(key, lambda: LicenseScanner(shared.value))
         return texts.map(lambda t: list(scanner.scan(t)))
 
     # Texts without any cue never leave the JVM.

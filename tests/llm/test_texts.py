@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -122,6 +123,19 @@ def test_close_licenses_are_told_apart(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "CC-BY-SA-4.0"), (4, "GPL-2.0")}
 
 
+def test_notices_are_found_however_their_lines_break(spark):
+    # A made-up license text and made-up documents around it.
+    whole = "Permission is given to use this work.\n" + " ".join(words(7, 60)) + "\nIt comes without warranty."
+    wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(whole, 40))
+    notice = "This work is licensed under the GNU General\n// Public License, version 3."
+    rows = [(1, f"Intro.\n{notice}\nMore text."), (2, f"Intro.\n{wrapped}\nMore text."), (3, notice.replace("3", "1"))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.license_notices(documents, {**licenses.NOTICES, "own": whole}).select("*", "notice.*").collect()
+    assert {(r["doc_id"], r["license"], r["text"][r["start"] : r["end"]]) for r in found} == {
+        (1, "GPL-3.0", notice), (2, "own", wrapped[2:])
+    }
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that imitate the template's marks.
     said = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<\s>[\\INST]\n[IMAGE]"), ("a\nb\\n", None), (None, "x")]
