@@ -3,7 +3,8 @@
 Texts are read as words, so neither line breaks nor comment marks matter.  Runs
 of words that a text shares with a template show where the template may stand,
 and the wording there confirms it: close relatives such as two versions of one
-license differ in a word only.  A passage that repeats a known notice compresses
+license differ in a word only.  Sentences that put something under a license are known by
+its name, version and qualifiers, however they are phrased.  A passage that repeats a known notice compresses
 to almost nothing when the compressor has the notice as its dictionary; where
 several templates fit, the one that saves most is reported.
 """
@@ -16,6 +17,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import sha256
+from itertools import chain
+from pathlib import Path
 
 import pandas as pd
 import zstandard
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from itemweave.llm.common import per_process, table
 
-#: Short notices by license name; whole license texts can be given in their place.
+#: Short notices by license name.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
@@ -37,8 +40,13 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "proprietary": "All rights reserved.",
 }
+#: Folders with the standard file headers and the whole texts of licenses.
+TEXTS = Path(__file__).with_name("license_texts")
 #: Words of which every notice holds at least one.
-CUES = r"licen[sc]e|copyright|permission|warrant|redistribut|rights\W+reserved"
+CUES = (
+    r"licen[sc]e|copyright|permission|warrant|redistribut|rights\W+reserved|gpl|apache|mozilla|creative\W+commons"
+    r"|\bcc\W?(?:by|0)|\bunder\W+(?:the\W+)?(?:(?:terms|conditions)\W+of\W+)?(?:the\W+)?(?:mit|isc|mpl|(?:\w+\W+clause\W+)?bsd)\b"
+)
 #: Share of a template's words that may differ.
 MAY_DIFFER = 0.1
 #: Words in a row that are looked up. With one difference in ten words, some run of five stays whole.
@@ -46,10 +54,38 @@ RUN = 5
 #: Templates with fewer words are notices, in which a number or a name makes another license.
 WHOLE_TEXT = 150
 TELLING = re.compile(
-    r"v?\d+|apache|mit|bsd|gnu|l?gpl|agpl|lesser|library|affero|mozilla|mpl|cc|by|nc|sa|nd"
+    r"v?\d+|version|apache|mit|bsd|gnu|l?gpl|agpl|lesser|library|affero|mozilla|mpl|cc|by|nc|sa|nd"
     r"|attribution|noncommercial|sharealike|noderivatives"
 )
 
+_VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version| v)? ?v?(?P<major>\d)(?: (?P<minor>\d))?\b"
+_GNU = rf"(?:version (?P<before>\d)(?: (?P<then>\d))? (?:only )?of the )?(?:gnu )?{{}}(?:{_VERSION})?"
+_BY = r"(?:by|attribution)(?P<terms>(?: (?:nc|non ?commercial|sa|share ?alike|nd|no ?deriv(?:ative)?s))*)"
+#: How licenses are named, in lower-case words.
+NAMES = {
+    "Apache": rf"apache(?: software)?(?: licen[sc]e)?(?:{_VERSION})?",
+    "MIT": r"(?:mit|expat)\b(?: licen[sc]e)?",
+    "ISC": r"isc\b(?: licen[sc]e)?",
+    "BSD": r"(?:(?P<clauses>[234]|two|three|four|simplified|new|revised|modified) (?:clause )?)?bsd\b(?: (?P<number>[234]) clause)?(?: licen[sc]e)?",
+    "GPL": _GNU.format(r"(?:general public licen[sc]e(?: gpl)?|gpl)(?=v?\d|\b)"),
+    "LGPL": _GNU.format(r"(?:(?:lesser|library) general public licen[sc]e(?: lgpl)?|lgpl)(?=v?\d|\b)"),
+    "AGPL": _GNU.format(r"(?:affero general public licen[sc]e(?: agpl)?|agpl)(?=v?\d|\b)"),
+    "MPL": rf"(?:mozilla public licen[sc]e(?: mpl)?|mpl)\b(?:{_VERSION})?",
+    "CC": rf"(?:cc|creative commons)(?: licen[sc]e)? {_BY}(?: (?:international|unported|public|licen[sc]e))*(?:{_VERSION})?",
+    "CC0": rf"(?:cc0|creative commons zero)\b(?:{_VERSION})?",
+}
+_NAMES = {family: re.compile(known) for family, known in NAMES.items()}
+#: What puts a work under the license named next, and what names one more.
+_UNDER = re.compile(
+    r"\b(?:(?:licen[sc]ed|released|distributed|available|published|provided|covered|shared) )?under"
+    r"(?: (?:the|a|an|terms|and|conditions|provisions|of|both|either|open|source|free|permissive))* "
+)
+_ALSO = re.compile(r"(?: licen[sc]es?)? (?:and|or)(?: the)? ")
+_CLAUSES = {"two": "2", "simplified": "2", "three": "3", "new": "3", "revised": "3", "modified": "3", "four": "4"}
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*([(\w][\w.+()-]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(\w][\w.+()-]*)*)")
+# A sentence or a paragraph ends between two words.
+_STOP = re.compile(r"[.!?][\"')\]]*\s|\n\W*\n")
+
 # Marks of comments that are words themselves are left out.
 _WORD = re.compile(r"^[ \t]*(?:dnl|REM)\b|(\w+)", re.MULTILINE)
 _CLOSING = re.compile(r"[.!?;)\"']*")
@@ -61,6 +97,31 @@ def words_of(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [m[1].lower() for m in found], [m.span(1) for m in found]
 
 
+def known_texts() -> dict[str, list[str]]:
+    """Short notices, standard headers and whole texts by license name."""
+    texts = {name: [notice] for name, notice in NOTICES.items()}
+    for path in sorted(TEXTS.glob("*/*.txt")):
+        text = path.read_text(encoding="utf-8")
+        # Many copies leave out how to apply the license.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts.setdefault(path.stem, []).extend({terms + end, text})
+    return texts
+
+
+def license_name(family: str, named: re.Match) -> str:
+    """The usual short name of a license that a match of ``NAMES`` found."""
+    parts = {k: v for k, v in named.groupdict().items() if v}
+    if family == "BSD":
+        clauses = parts.get("clauses") or parts.get("number")
+        return f"BSD-{_CLAUSES.get(clauses, clauses)}-Clause" if clauses else "BSD"
+    if family == "CC":
+        terms = parts.get("terms", "").replace(" ", "")
+        marks = [m for m, known in (("NC", "nc|noncom"), ("ND", "nd|noderiv"), ("SA", "sa|sharealike")) if re.search(known, terms)]
+        family = "-".join(["CC-BY", *marks])
+    major = parts.get("major") or parts.get("before")
+    return f"{family}-{major}.{parts.get('minor') or parts.get('then') or 0}" if major else family
+
+
 class Template:
     """The text of a license or a notice, ready to be compared and to prime a compressor."""
 
@@ -82,8 +143,8 @@ class Template:
             self.primed = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
         return len(self.primed.compress(data))
 
-    def compare(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
-        """Where the template's wording begins and ends in ``words``, what it lacks there and has besides."""
+    def align(self, words: list[str]) -> tuple[int, int, list[str], list[str]]:
+        """Where the template's wording begins and ends in ``words``, what is missing there and what is extra."""
         self.matcher.set_seq1(words)
         same = [m for m in self.matcher.get_matching_blocks() if m.size]
         # Words beside the passage that happen to be in the template too.
@@ -92,12 +153,17 @@ class Template:
         while len(same) > 1 and same[-1].a - same[-2].a - same[-2].size > same[-1].size:
             del same[-1]
         if not same:
-            return None
+            return 0, 0, self.words, []
         first, last = same[0].a, same[-1].a + same[-1].size
         in_words = {i for m in same for i in range(m.a, m.a + m.size)}
         in_template = {i for m in same for i in range(m.b, m.b + m.size)}
         missing = [w for i, w in enumerate(self.words) if i not in in_template]
         extra = [words[i] for i in range(first, last) if i not in in_words]
+        return first, last, missing, extra
+
+    def compare(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """As ``align``, if the wording is that of the template."""
+        first, last, missing, extra = self.align(words)
         if len(missing) + len(extra) > self.slack:
             return None
         if len(self.words) < WHOLE_TEXT and any(TELLING.fullmatch(w) for w in missing + extra):
@@ -110,6 +176,8 @@ class LicenseScanner:
 
     def __init__(self, templates: dict[str, list[str]]):
         self.templates = [t for name, texts in templates.items() for text in texts if (t := Template(name, text)).words]
+        #: What statements are compared with.
+        self.notices: dict[str, Template] = {}
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
         #: By length, the runs of words in templates: the template's number and the place in it.
         self.runs: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
@@ -121,7 +189,7 @@ class LicenseScanner:
         """The notices of a text in order; of overlapping ones that whose template saves most."""
         words, spans = words_of(text)
         found, sizes = [], {}
-        for template, first, last, missing, extra in self.repeated(words):
+        for template, first, last, missing, extra in chain(self.repeated(words), self.stated(text, words, spans)):
             passage = " ".join(words[first:last])
             if (passage, template) not in sizes:
                 data = passage.encode("utf-8", "replace")
@@ -164,20 +232,57 @@ class LicenseScanner:
                     yield template, low + first, low + last, missing, extra
 
 
+    def stated(self, text: str, words: list[str], spans: list[tuple[int, int]]) -> Iterator[tuple[Template, int, int, list[str], list[str]]]:
+        """Sentences and SPDX lines that name a license."""
+        parts, starts, at = [], [], 0
+        for k, word in enumerate(words):
+            if k and words[k - 1] != "v" and _STOP.search(text, spans[k - 1][1], spans[k][0]):
+                parts.append(".")
+                at += 2
+            parts.append(word)
+            starts.append(at)
+            at += len(word) + 1
+        line = " ".join(parts)
+        named = []
+        for under in _UNDER.finditer(line):
+            start, end = under.span()
+            while known := max(((m.end(), f, m) for f, n in _NAMES.items() if (m := n.match(line, end))), default=None, key=lambda k: k[0]):
+                first, last = bisect_left(starts, start), bisect_left(starts, known[0])
+                said = text[spans[first][0] : spans[last - 1][1]]
+                # "mit" is a word of other languages, and Apache has other meanings.
+                if known[1] == "MIT" and not re.search("MIT|[Ee]xpat", said) or known[2][0] == "apache":
+                    break
+                named.append((license_name(*known[1:]), first, last))
+                if not (also := _ALSO.match(line, known[0])):
+                    break
+                start = end = also.end()
+        begins = [start for start, _ in spans]
+        for found in _IDENTIFIER.finditer(text):
+            name = re.sub(r"(?<=\d)(?:-only|-or-later|\+)", "", found[1].rstrip("."))
+            named.append((name, bisect_left(begins, found.start()), bisect_left(begins, found.end())))
+        for name, first, last in named:
+            if name not in self.notices:
+                self.notices[name] = Template(name, NOTICES.get(name, f"Licensed under the {name} license."))
+            said = words[first:last]
+            start, end, missing, extra = self.notices[name].align(said)
+            yield self.notices[name], first, last, missing, said[:start] + extra + said[end:]
+
+
 def _runs(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[k:] for k in range(length)))
 
 
-def license_notices(documents: DataFrame, templates: dict[str, str | list[str]] = NOTICES) -> DataFrame:
+def license_notices(documents: DataFrame, templates: dict[str, str | list[str]] | None = None) -> DataFrame:
     """One row for each notice in ``text``, with the other columns of its document.
 
     ``notice`` has the span (``start``, ``end``, in characters), the ``license``,
     the share of compressed size ``saved``, and the words ``missing`` and
     ``extra``.  Null and empty texts have no notices; repeated rows have theirs
     each.  An input column named ``notice`` is replaced.  ``templates`` has one or
-    more texts for each license name.
+    more texts for each license name, in place of ``known_texts()``.  Sentences
+    that name a well-known license are found in any case.
     """
-    texts_by_name = {name: [known] if isinstance(known, str) else list(known) for name, known in templates.items()}
+    texts_by_name = {name: [known] if isinstance(known, str) else list(known) for name, known in (templates or known_texts()).items()}
     key = "licenses", sha256(repr(texts_by_name).encode()).digest()
     shared = documents.sparkSession.sparkContext.broadcast(texts_by_name)
 

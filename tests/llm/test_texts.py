@@ -132,10 +132,32 @@ def test_notices_are_found_however_their_lines_break(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = licenses.license_notices(documents, {**licenses.NOTICES, "own": whole}).select("*", "notice.*").collect()
     assert {(r["doc_id"], r["license"], r["text"][r["start"] : r["end"]]) for r in found} == {
-        (1, "GPL-3.0", notice), (2, "own", wrapped[2:])
+        (1, "GPL-3.0", notice), (2, "own", wrapped[2:]), (3, "GPL-1.0", notice.replace("3", "1").removeprefix("This work is "))
     }
 
 
+def test_license_texts_headers_and_phrasings_are_known(spark):
+    # Made-up sentences around real license names, and real license texts.
+    said = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
+        "Licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "Released under GPLv3.": ["GPL-3.0"],
+        "Under either of Apache License 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under the GNU General Public License. 2 copies are left.": ["GPL"],
+        "Wir arbeiten mit Lizenz unter Tage.": [],
+    }
+    whole = {path.read_text(): [path.stem] for path in licenses.TEXTS.glob("*/*.txt")}
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0"} <= {name for (name,) in whole.values()}
+    expected = list((said | whole).items())
+    documents = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(expected)], "doc_id long, text string")
+    found = [[] for _ in expected]
+    for row in licenses.license_notices(documents).select("doc_id", "notice.license").collect():
+        found[row["doc_id"]].append(row["license"])
+    assert found == [names for _, names in expected]
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made-up turns that imitate the template's marks.
     said = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<\s>[\\INST]\n[IMAGE]"), ("a\nb\\n", None), (None, "x")]
