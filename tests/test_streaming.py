@@ -50,6 +50,19 @@ def run_in_two_sessions(spark, rows, parts, tmp, start, table, **kw):
     return first, table(spark, folders)
 
 
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stored_tables_stream_whole_as_file_or_folder(spark, small_tables, tmp_path, as_folder):
+    rows = spark.read.parquet(os.path.join(small_tables, "basket_items.parquet"))
+    if as_folder:
+        rows.repartition(3).write.parquet(str(tmp_path / "basket_items.parquet"))
+    else:
+        os.symlink(os.path.join(small_tables, "basket_items.parquet"), tmp_path / "basket_items.parquet")
+    spark.range(3).write.parquet(str(tmp_path / "other.parquet"))
+    found = st.streaming_item_support(spark, str(tmp_path), str(tmp_path / "job"))
+    want = rows.where("item is not null").groupBy("item").agg(F.countDistinct("tid").alias("freq"))
+    assert as_rows(found, "item", "freq") == as_rows(want, "item", "freq") != []
+
+
 def test_item_support_restart(spark, purchase_parts, tmp_path):
     rows, parts = purchase_parts
     _, final = run_in_two_sessions(spark, rows, parts, tmp_path, st.start_item_support, st.item_support_table)
