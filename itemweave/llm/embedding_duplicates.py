@@ -5,7 +5,8 @@ projection.  Vectors close to a split go to both sides, so neighbours are rarely
 parted, and several trees make up for the splits that do part them.  Vectors are
 compared within leaves only, exactly, and links are united into groups.
 
-The trees are fitted on a bounded sample; all vectors are sent through them.  A
+The trees are fitted on a bounded sample; all vectors are sent through them.
+Vectors of each size have trees of their own, as only they can be compared.  A
 leaf that is too large for one task is compared by pairs of blocks.
 """
 
@@ -76,7 +77,11 @@ def fit_forest(sample: np.ndarray, depth: int, seed: int = 5) -> list[dict[int,
 
 
 def leaves_of(vectors: np.ndarray, forest: list[dict[int, Split]], overlap: float) -> list[list[int]]:
-    """The numbers of all leaves, over all trees, that each vector falls into."""
+    """The numbers of all leaves, over all trees, that each vector falls into.
+
+    Vectors of another size never share a number.
+    """
+    size = vectors.shape[1]
     found: list[list[int]] = [[] for _ in vectors]
     for tree, splits in enumerate(forest):
         waiting = [(1, np.arange(len(vectors)))]
@@ -84,7 +89,7 @@ def leaves_of(vectors: np.ndarray, forest: list[dict[int, Split]], overlap: floa
             node, rows = waiting.pop()
             if node not in splits:
                 for row in rows:
-                    found[row].append(tree << 40 | node)
+                    found[row].append(size << 35 | tree << 32 | node)
                 continue
             direction, middle = splits[node]
             along = vectors[rows] @ direction - middle
@@ -131,29 +136,36 @@ def with_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFra
     Two vectors are linked when their cosine is at least ``min_cosine``.
     ``n_links`` counts the other rows linked directly, copies included;
     ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept``
-    marks it.  A vector that is null, empty, zero or holds null or non-finite
-    components links with nothing, nor does one whose size isn't the usual one.
+    marks it.  Vectors link within their size only; one that is null, empty, zero
+    or holds null or non-finite components links with nothing.
     Input columns with these names are replaced.
     """
     spark = vectors.sparkSession
     added = ["n_links", "component_id", "kept"]
     rows = cut(vectors.drop(*added).withColumn("_u", _unit("embedding")).withColumn("_row", F.monotonically_increasing_id()))
-    usual = rows.groupBy(F.size("_u.unit").alias("size")).count().filter("size > 0").orderBy(F.desc("count"), "size").first()
-    valid = rows.filter(F.size("_u.unit") == (usual["size"] if usual else 0))
+    valid = rows.filter("_u.unit IS NOT NULL")
     order = F.struct(F.col("vec_id").isNull().alias("none"), "vec_id", F.col("_row").alias("row"))
     copies = valid.groupBy("_u.key_a", "_u.key_b").agg(F.min(order).alias("first"), F.count("*").alias("copies"))
     sets = cut(copies.withColumn("node", F.col("first.row")))
     distinct = cut(valid.select(F.col("_row").alias("node"), "_u.unit").join(sets.select("node", "copies"), "node"))
 
-    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    depth = max(0, int(np.ceil(np.log2(max(1, distinct.count()) / LEAF))))
-    forest = fit_forest(np.stack(sample.to_numpy()), depth) if len(sample) else []
-    overlap = OVERLAP * np.sqrt((2 - 2 * min_cosine) / (usual["size"] if usual else 1))
-    shared = spark.sparkContext.broadcast(forest)
+    forests = {}
+    # Vectors of a size that fit one leaf need no splits.
+    sizes = distinct.groupBy(F.size("unit").alias("size")).count().filter(F.col("count") > LEAF).collect()
+    for size, count in sizes:
+        of_size = distinct.filter(F.size("unit") == size)
+        sample = of_size.orderBy(F.xxhash64("node")).limit(SAMPLE).select("unit").toPandas()["unit"]
+        forests[size] = fit_forest(np.stack(sample.to_numpy()), int(np.ceil(np.log2(count / LEAF))))
+    shared = spark.sparkContext.broadcast(forests)
 
     @F.pandas_udf("array<long>")
     def leaves(units: pd.Series) -> pd.Series:
-        return pd.Series(leaves_of(np.stack(units.to_numpy()), shared.value, overlap) if len(units) else [])
+        found = pd.Series([None] * len(units), index=units.index, dtype=object)
+        for size, same in units.groupby(units.map(len)):
+            overlap = OVERLAP * np.sqrt((2 - 2 * min_cosine) / size)
+            numbers = leaves_of(np.stack(same.to_numpy()), shared.value.get(size, [{}]), overlap)
+            found[same.index] = pd.Series(numbers, index=same.index)
+        return found
 
     placed = cut(distinct.withColumn("leaves", leaves("unit")))
     in_leaf = placed.withColumn("leaf", F.explode("leaves"))

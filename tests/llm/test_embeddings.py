@@ -24,3 +24,15 @@ def test_links_equal_comparing_all_pairs(spark, monkeypatch):
     assert all(found[k]["component_id"] == k // 25 * 25 for k in range(300))
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k, _ in odd)
     assert embeddings.with_similar_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_every_size_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF", 40)
+    rng = np.random.default_rng(3)
+    vectors = [v for size, n in [(32, 60), (16, 50), (8, 2)] for v in np.repeat(rng.standard_normal((n // 2, size)), 2, axis=0)]
+    for k in range(1, len(vectors), 2):
+        vectors[k] = vectors[k] + 0.01 * (k % 4 == 1)  # half are exact copies
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in embeddings.with_similar_vectors(frame).collect()}
+    assert all(found[k]["component_id"] == k // 2 * 2 for k in found) and len(found) == len(vectors)
+    assert all(r["n_links"] == 1 for r in found.values())
