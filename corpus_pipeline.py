@@ -16,9 +16,15 @@ from itemweave.llm.common import table
 from itemweave.session import saved
 
 
+#: Share of a text's trigrams that the learned languages must have.  Held-out documents in
+#: these languages had 0.69 or more, sentences in Polish, Russian and Chinese 0.26 or less.
+#: Close relatives of a learned language can have as much as the language itself.
+LEAST_KNOWN = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
-    found = languages.with_language(docs, languages.train(docs))
+    """Keep documents in the languages that ``docs`` are labelled with; texts without letters go."""
+    found = languages.with_language(docs, languages.train(docs), LEAST_KNOWN)
     return found.filter(found["lang_pred"] != languages.UNKNOWN).select(*docs.columns)
 
 

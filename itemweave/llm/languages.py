@@ -54,12 +54,19 @@ class LanguageModel:
     slope: np.ndarray = field(default_factory=lambda: np.ones(0))
     shift: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of a text and its probability."""
+    def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
+        """The language of a text and its probability.
+
+        A text is in none of the languages if less than ``least_known`` of its
+        trigrams were learned from.
+        """
         if not self.groups:
             return UNKNOWN, 0.0
         places = trigrams(text)
-        margins = self.weights[places].sum(axis=0) * (SCALE / max(1, len(places))) + self.bias
+        weights = self.weights[places]
+        if least_known and self.sides and len(places) and weights.any(axis=1).mean() < least_known:
+            return UNKNOWN, 0.0
+        margins = weights.sum(axis=0) * (SCALE / max(1, len(places))) + self.bias
         chance = 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
         by_side = dict(zip(self.sides, chance))
         family, share = self._best({f: by_side.get((f, None), 1.0) for f in self.groups})
@@ -135,10 +142,11 @@ def train(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> L
     return LanguageModel(**fit_in_task(texts.select(_trigram_shares("text").alias("x"), "lang").select("x.*", "lang"), fit_model))
 
 
-def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(documents: DataFrame, model: LanguageModel, least_known: float = 0.0) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text.
 
-    Texts that are null or hold no letter get ``und`` and 0.  Input columns of
+    Texts that are null or hold no letter get ``und`` and 0, and so do those with
+    less than ``least_known`` of their trigrams known to the model.  Input columns of
     those names are replaced; all others, and repeated rows, stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
@@ -146,7 +154,7 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         known = LanguageModel(**shared.value)
-        return pd.DataFrame([known.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([known.predict(t, least_known) for t in texts], columns=["lang_pred", "score"])
 
     found, known = F.col("_found"), has_letter(F.col("text"))
     return (

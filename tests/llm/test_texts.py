@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from itemweave.llm import bpe, chat, fingerprints, languages, licenses, near_duplicates, packing, quality, url_rules
 
 # Made-up texts with what texts can hold: marks, accents, odd white space, nothing at all.
@@ -123,6 +124,15 @@ def test_close_licenses_are_told_apart(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "CC-BY-SA-4.0"), (4, "GPL-2.0")}
 
 
+def test_documents_in_languages_not_learned_are_dropped(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up ids for sentences in languages that no document is labelled with.
+    others = [(-1, "Wszyscy ludzie rodzą się wolni i równi.", None), (-2, "Все люди рождаются свободными.", None)]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(others, docs.schema)), small_tables)
+    expected = docs.filter(languages.has_letter(F.col("text"))).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in expected)
+
+
 def test_notices_are_found_however_their_lines_break(spark):
     # A made-up license text and made-up documents around it.
     whole = "Permission is given to use this work.\n" + " ".join(words(7, 60)) + "\nIt comes without warranty."
