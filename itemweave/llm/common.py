@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from itemweave.session import BROADCAST_ROWS
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of a folder of Parquet tables."""
@@ -59,6 +61,29 @@ def bounded_sample(rows: DataFrame, label: str, key: str, most: int) -> DataFram
     return ranked.filter(F.col("_rank") <= most).drop("_rank", "_count")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], most: int = BROADCAST_ROWS) -> DataFrame:
+    """Add the columns of ``groups``, one row for each group, to its rows; null keys are a group as well.
+
+    ``groups`` also has ``n_rows``, the size of each group.  Up to ``most`` groups
+    are broadcast.  Of more, those that hold a larger share of the rows than one
+    in ``most`` are, as they can't be more than that; a shuffle joins the rest,
+    where no group is left that could fill a task.
+    """
+
+    def join(some: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        right = known.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+        return some.join(right, same, how).drop(*(f"_of_{k}" for k in keys))
+
+    found = groups.agg(F.count("*"), F.sum("n_rows")).first()
+    if found[0] <= most:
+        return join(rows, F.broadcast(groups.drop("n_rows")), "left")
+    large = F.col("n_rows") * most > found[1]
+    common, others = groups.filter(large).drop("n_rows"), groups.filter(~large).drop("n_rows")
+    left = join(rows, F.broadcast(common), "left_anti")
+    return join(rows, F.broadcast(common), "inner").unionByName(join(left, others, "left"))
+
+
 def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> dict[str, Any]:
     """Run ``fit`` on a bounded sample inside one task and return its model's fields.
 
