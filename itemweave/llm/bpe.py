@@ -27,14 +27,17 @@ from pyspark.sql import types as T
 from itemweave.llm.common import per_process, table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids a worker remembers; beyond that it starts afresh.
+#: Words whose ids a worker remembers; beyond that it forgets rare ones.
 REMEMBERED_WORDS = 600_000
 #: Rows that leave a task together, so long texts don't pile up in memory.
 ROWS_TOGETHER = 200
 #: Characters of the longest word that is merged side by side with others.
 SHORT_WORD = 24
+#: Words of about one length that are merged side by side; their arrays stay in a processor's cache.
+WORDS_TOGETHER = 4096
 _BITS = 20
 _LOW = (1 << _BITS) - 1
+_NONE = np.int64(1 << 62)
 # White space for str.split() but not for the vocabulary's split pattern.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 
@@ -50,22 +53,25 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-class _Remembered(dict):
-    """Ids by word, made on first use."""
+class _Numbers(dict):
+    """Numbers of words, given on first use and noted in ``new``."""
 
-    def __init__(self, make):
+    def __init__(self):
         super().__init__()
-        self.make = make
+        self.new: list[str] = []
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = self.make(word)
-        return ids
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
 
 
 class Encoder:
-    """Encodes and decodes texts; ids are little-endian unsigned 32-bit integers in bytes."""
+    """Encodes and decodes texts; ids are little-endian unsigned 32-bit integers.
+
+    Every word met has a number.  The ids of word ``k`` are the ``sizes[k]`` ones
+    of ``word_ids`` from ``starts[k]`` on, and a text's are those of its words.
+    """
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -86,47 +92,108 @@ class Encoder:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         self.sorted_pairs: tuple[np.ndarray, np.ndarray] | None = None
-        self.words = _Remembered(self._encode_word)
-
-    def encode(self, text: str | None) -> bytes:
+        # A special token can't be confused with a word, which has no space.
+        self.numbers = _Numbers()
+        self.numbers |= {f" {token}": number for number, token in enumerate(self.special)}
+        self.starts, self.sizes = np.arange(len(self.special)), np.ones(len(self.special), np.int64)
+        self.uses = np.full(len(self.special), 1 << 60)
+        self.word_ids = np.array([*self.special.values()], "<u4")
+        self.fresh_ids: list[np.ndarray] = []
+        self.held = len(self.word_ids)
+
+    def _forget_rare(self) -> None:
+        """Keep the words that are used most, at most half as many as may be remembered."""
+        most = REMEMBERED_WORDS // 2
+        least = max(1, np.partition(self.uses, -most)[-most])
+        kept = np.flatnonzero(self.uses > least)
+        words = list(self.numbers)
+        self.word_ids, self.sizes, self.uses = self._ids_of(kept), self.sizes[kept], self.uses[kept]
+        self.starts, self.held = np.cumsum(self.sizes) - self.sizes, len(self.word_ids)
+        self.numbers = _Numbers()
+        self.numbers |= {words[k]: number for number, k in enumerate(kept.tolist())}
+
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; a null text has none."""
-        text = text or ""
-        out, start = [], 0
-        for match in self.special_pattern.finditer(text):
-            out += (self._encode_plain(text[start : match.start()]), _packed([self.special[match[0]]]))
-            start = match.end()
-        out.append(self._encode_plain(text[start:] if start else text))
-        return b"".join(out)
+        return self.encode_all([text])[0]
 
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """As :meth:`encode` for each text, with the words that are new to them merged side by side."""
-        words = {w for t in texts if t for w in _plain(t).split()}
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = words - self.words.keys()
-        for word in [w for w in new if not w.isalpha()]:
-            new.update(self.pattern.findall(word))
-        new -= self.words.keys()
-        self._merge_side_by_side([w for w in new if len(w) <= SHORT_WORD and w.isalpha()])
-        return [self.encode(t) for t in texts]
-
-    def decode(self, ids: bytes) -> str:
+        if len(self.numbers) > REMEMBERED_WORDS:
+            self._forget_rare()
+        words = [self._words(t) if t else [] for t in texts]
+        number = self.numbers.__getitem__
+        found = [np.fromiter(map(number, w), np.int64, len(w)) for w in words]
+        self._learn()
+        self._join_fresh()
+        self.uses += np.bincount(np.concatenate([*found, np.zeros(0, np.int64)]), minlength=len(self.uses))
+        return [self._ids_of(numbers) for numbers in found]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The vocabulary's strings of the ids, with a space between two of them."""
-        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        return " ".join(map(self.strings.__getitem__, ids.tolist()))
 
-    def _encode_plain(self, text: str) -> bytes:
+    def _words(self, text: str) -> list[str]:
+        """What stands between white space, with a space before special tokens."""
+        words, start = [], 0
+        for match in self.special_pattern.finditer(text):
+            words += [*self._plain_words(text[start : match.start()]), f" {match[0]}"]
+            start = match.end()
+        return words + self._plain_words(text[start:]) if start else self._plain_words(text)
+
+    def _plain_words(self, text: str) -> list[str]:
         text = _plain(text)
-        words = self.pattern.findall(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _encode_word(self, word: str) -> bytes:
-        # What stands between white space may be several words of the vocabulary's pattern.
-        if not word.isalpha() and (parts := self.pattern.findall(word)) != [word]:
-            return b"".join(map(self.words.__getitem__, parts))
-        data = word.encode("utf-8", "replace")
+        return self.pattern.findall(text) if _SEPARATORS.search(text) else text.split()
+
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        return self.word_ids[places]
+
+    def _learn(self) -> None:
+        """Find the ids of all words that got a number since the last time."""
+        first, new = len(self.sizes), self.numbers.new
+        short, long, joined, parts, counts = [], [], [], [], []
+        for number, word in enumerate(new, first):  # parts of words are added on the way
+            if word.isalpha() or len(found := self.pattern.findall(word)) == 1:
+                (short if len(word) <= SHORT_WORD else long).append(number)
+            else:
+                # What stands between white space may be several words of the vocabulary's pattern.
+                joined.append(number)
+                parts += map(self.numbers.__getitem__, found)
+                counts.append(len(found))
+        more = np.zeros(len(new), np.int64)
+        self.starts, self.sizes, self.uses = (np.append(known, more) for known in (self.starts, self.sizes, self.uses))
+        data = [new[number - first].encode("utf-8", "replace") for number in short]
+        by_length = np.argsort([len(d) for d in data], kind="stable")
+        for k in range(0, len(data), WORDS_TOGETHER):
+            some = by_length[k : k + WORDS_TOGETHER]
+            self._store(np.array(short)[some], *self._merge_side_by_side([data[i] for i in some]))
+        for number in long:
+            ids = self._merge_one(new[number - first].encode("utf-8", "replace"))
+            self._store(np.array([number]), np.array(ids), np.array([len(ids)]))
+        self._join_fresh()
+        if joined:
+            ends = np.cumsum(counts)
+            upto = np.append(0, np.cumsum(self.sizes[parts]))
+            self._store(np.array(joined), self._ids_of(np.array(parts)), upto[ends] - upto[ends - counts])
+        self.numbers.new = []
+
+    def _join_fresh(self) -> None:
+        self.word_ids = np.concatenate([self.word_ids, *self.fresh_ids])
+        self.fresh_ids = []
+
+    def _store(self, numbers: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Note the ids of words, ``sizes`` of them for each; they join ``word_ids`` later."""
+        self.starts[numbers] = self.held + np.cumsum(sizes) - sizes
+        self.sizes[numbers] = sizes
+        self.held += len(ids)
+        self.fresh_ids.append(ids.astype("<u4"))
+
+    def _merge_one(self, data: bytes) -> list[int]:
         symbols = [self.inner[b] for b in data]
         symbols[-1] = self.last[data[-1]]
-        return _packed(self._merge(symbols))
+        return self._merge(symbols)
 
     def _merge(self, symbols: list[int]) -> list[int]:
         pairs, end = self.pairs, len(symbols)
@@ -154,54 +221,49 @@ class Encoder:
         return [s for s in symbols if s >= 0]
 
 
-    def _merge_side_by_side(self, words: list[str]) -> None:
-        """Put the ids of many words into ``words``, merging one pair of each word at a time.
+    def _merge_side_by_side(self, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words, one after the other, and how many each has; one pair of each is merged at a time.
 
         Row ``r`` of each array is a word's linked list of symbols, with an empty
-        place at its end; ``rank`` has the merge rank of each symbol and the next.
+        place at its end; ``found`` is what ``pairs`` has for each symbol and the next.
         """
-        data = [w.encode("utf-8", "replace") for w in words]
-        if not data:
-            return
         width = max(map(len, data)) + 1
-        sizes = np.array([len(d) for d in data])
+        lengths = np.array([len(d) for d in data])
         flat = np.frombuffer(b"".join(d.ljust(width, b"\0") for d in data), dtype=np.uint8).reshape(-1, width)
         places, rows = np.arange(width), np.arange(len(data))
         symbols = np.array(self.inner)[flat]
-        symbols[rows, sizes - 1] = np.array(self.last)[flat[rows, sizes - 1]]
-        symbols[places >= sizes[:, None]] = -1
+        symbols[rows, lengths - 1] = np.array(self.last)[flat[rows, lengths - 1]]
+        symbols[places >= lengths[:, None]] = -1
         after = np.minimum(places + 1, width - 1) + np.zeros_like(symbols)
         before = np.maximum(places - 1, 0) + np.zeros_like(symbols)
-        rank, joined = np.full(symbols.shape, _LOW), np.zeros_like(symbols)
-        rank[:, :-1], joined[:, :-1] = self._look_up(symbols[:, :-1], symbols[:, 1:])
+        found = np.full(symbols.shape, _NONE)
+        found[:, :-1] = self._look_up(symbols[:, :-1], symbols[:, 1:])
         while len(rows):
-            i = rank[rows, :].argmin(axis=1)
-            more = rank[rows, i] < _LOW
-            rows, i = rows[more], i[more]
+            i = found[rows].argmin(axis=1)
+            best = found[rows, i]
+            more = best < _NONE
+            rows, i, joined = rows[more], i[more], best[more] & _LOW
             j = after[rows, i]
             k = after[rows, j]
-            symbols[rows, i], symbols[rows, j] = joined[rows, i], -1
-            after[rows, i], before[rows, k], rank[rows, j] = k, i, _LOW
-            rank[rows, i], joined[rows, i] = self._look_up(symbols[rows, i], symbols[rows, k])
+            symbols[rows, i], symbols[rows, j] = joined, -1
+            after[rows, i], before[rows, k], found[rows, j] = k, i, _NONE
+            found[rows, i] = self._look_up(joined, symbols[rows, k])
             inner = i > 0
             r, i = rows[inner], i[inner]
             h = before[r, i]
-            rank[r, h], joined[r, h] = self._look_up(symbols[r, h], symbols[r, i])
+            found[r, h] = self._look_up(symbols[r, h], joined[inner])
         kept = symbols >= 0
-        ids = symbols[kept].astype("<u4").tobytes()
-        ends = np.cumsum(kept.sum(axis=1) * 4).tolist()
-        self.words.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        return symbols[kept], kept.sum(axis=1)
 
-    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and resulting id of pairs; pairs that don't join have the rank ``_LOW``."""
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What ``pairs`` has for each pair, or ``_NONE`` for those that don't join."""
         if self.sorted_pairs is None:
             keys = np.array(sorted(self.pairs))
             self.sorted_pairs = keys, np.array([self.pairs[k] for k in keys.tolist()])
         keys, found = self.sorted_pairs
         pair = left << _BITS | right
         at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
-        known = (keys[at] == pair) & (right >= 0)
-        return np.where(known, found[at] >> _BITS, _LOW), found[at] & _LOW
+        return np.where((keys[at] == pair) & (right >= 0), found[at], _NONE)
 
 
 def _plain(text: str) -> str:
@@ -209,10 +271,6 @@ def _plain(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
-
-
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     """A vocabulary file's text, from ``folder`` or the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -238,9 +296,9 @@ def with_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_TOGETHER):
                 part = batch.slice(start, ROWS_TOGETHER)
-                ids = [encoder.encode(t) for t in part.column("text").to_pylist()]
+                ids = encoder.encode_all(part.column("text").to_pylist())
                 decoded = [encoder.decode(i) for i in ids]
-                added = [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+                added = [pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(decoded, pa.string())]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *added], names=[*part.schema.names, "token_ids", "decoded"]
                 )

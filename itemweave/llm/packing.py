@@ -30,6 +30,8 @@ END_OF_DOCUMENT = 1
 TEXTS_TOGETHER = 1000
 #: Pieces that one task packs together.
 GROUP_PIECES = 50_000
+#: Sequences that may resist being emptied before the search ends.
+STUCK_SEQUENCES = 3
 
 
 def best_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
@@ -100,7 +102,7 @@ def _take(pieces: dict[int, list[int]], size: int) -> int:
 
 
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, room: int) -> list[list[int]]:
-    """Empty sequences one after another by exchanges, as long as that works."""
+    """Empty sequences by exchanges, from the emptiest on, until a few in turn can't be emptied."""
     fills = [int(lengths[b].sum()) for b in bins]
     done = [b for b, fill in zip(bins, fills) if fill == room]
     partly = sorted(((fill, b) for b, fill in zip(bins, fills) if fill < room), reverse=True)
@@ -110,23 +112,30 @@ def empty_bins(bins: list[list[int]], lengths: np.ndarray, room: int) -> list[li
         for piece in pieces:
             by_length.setdefault(int(lengths[piece]), []).append(piece)
         held.append([fill, by_length])
-    while len(held) > 1:
-        giver = held[-1]
-        if sum(room - fill for fill, _ in held[:-1]) < giver[0]:
+    stuck: list[list] = []
+    while len(held) > 1 and len(stuck) < STUCK_SEQUENCES:
+        giver = held.pop()
+        takers = held + stuck
+        if sum(room - fill for fill, _ in takers) < giver[0]:
+            held.append(giver)
             break  # the others have no room for it
-        for taker in held[:-1]:
-            while giver[0] and taker[0] < room:
-                before = sum(s * len(p) for s, p in taker[1].items())
-                if not _exchange(giver[1], taker[1], room - taker[0]):
-                    break
-                gain = sum(s * len(p) for s, p in taker[1].items()) - before
-                taker[0] += gain
-                giver[0] -= gain
+        # An exchange changes both sides, so others may fit afterwards.
+        while giver[0] and any([_fill_up(giver, taker, room) for taker in takers]):
+            pass
         if giver[0]:
-            break
-        held.pop()
+            stuck.append(giver)
         held.sort(key=lambda x: -x[0])
-    return done + [[p for same in pieces.values() for p in same] for _, pieces in held]
+    return done + [[p for same in pieces.values() for p in same] for _, pieces in held + stuck]
+
+
+def _fill_up(giver: list, taker: list, room: int) -> bool:
+    """Make exchanges between two sequences as long as they bring the taker tokens."""
+    total = giver[0] + taker[0]
+    before = taker[0]
+    while giver[0] and taker[0] < room and _exchange(giver[1], taker[1], room - taker[0]):
+        taker[0] = sum(size * len(pieces) for size, pieces in taker[1].items())
+        giver[0] = total - taker[0]
+    return taker[0] > before
 
 
 def pack_lengths(lengths: np.ndarray, room: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -148,13 +157,13 @@ def token_pieces(documents: DataFrame, vocabulary: str, room: int = SEQUENCE_TOK
 
     @F.pandas_udf("array<struct<length:bigint,ids_crc32:bigint>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encoder, width = worker_encoder(shared.value), 4 * room
+        encoder, end = worker_encoder(shared.value), np.array([END_OF_DOCUMENT], "<u4")
         rows = []
         for first in range(0, len(texts), TEXTS_TOGETHER):
             for ids in encoder.encode_all(texts.iloc[first : first + TEXTS_TOGETHER].tolist()):
-                ids += END_OF_DOCUMENT.to_bytes(4, "little")
-                parts = (ids[i : i + width] for i in range(0, len(ids), width))
-                rows.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for p in parts])
+                ids = np.append(ids, end)
+                parts = (ids[i : i + room] for i in range(0, len(ids), room))
+                rows.append([{"length": len(p), "ids_crc32": zlib.crc32(p)} for p in parts])
         return pd.Series(rows)
 
     return (
@@ -163,14 +172,17 @@ def token_pieces(documents: DataFrame, vocabulary: str, room: int = SEQUENCE_TOK
     )
 
 
+#: How far a sequence is filled; a group's emptiest ones are packed again with those of other groups.
+FULL, PARTLY, EMPTIEST = 0, 1, 2
+
+
 def _group_packer(room: int, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         number, offset = pack_lengths(frame["length"].to_numpy(), room)
         fill = np.bincount(number, weights=frame["length"])
+        rest = np.where(fill == room, FULL, np.where(fill == fill.min(), EMPTIEST, PARTLY))
         first = turn << 56 | int(frame["_group"].iloc[0]) << 24
-        return frame.drop(columns="_group").assign(
-            sequence_id=first + number, offset=offset, _full=fill[number] == room
-        )
+        return frame.drop(columns="_group").assign(sequence_id=first + number, offset=offset, _state=rest[number])
 
     return run
 
@@ -186,23 +198,24 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     placed, n_left, turn = None, left.count(), 0
     while True:
         groups = max(1, -(-n_left // group_pieces))
-
         # Dealt by chance, each group has pieces of all lengths.
         dealt = left.withColumn("_group", F.floor(F.rand(turn) * groups).cast("long"))
         packed = cut(
             dealt.groupBy("_group").applyInPandas(
-                _group_packer(room, turn), f"{fields}, sequence_id long, offset long, _full boolean"
+                _group_packer(room, turn), f"{fields}, sequence_id long, offset long, _state int"
             )
         )
-        open_ones = packed.filter(~F.col("_full"))
-        n_open = open_ones.count() if groups > 1 else 0
-        # The last group, or one more turn would join few of them: keep what there is.
-        final = n_open == 0 or n_open > 0.8 * n_left
-        kept = (packed if final else packed.filter("_full")).drop("_full")
+        # Pieces of sequences with room are packed again, in fewer groups.  Once that would
+        # join few of them, only each group's emptiest sequence is worth another turn.
+        state = F.col("_state")
+        n_open, n_emptiest = packed.agg(F.count_if(state > FULL), F.count_if(state == EMPTIEST)).first()
+        n_again, full_enough = (n_open, FULL) if n_open <= 0.8 * n_left else (n_emptiest, PARTLY)
+        final = groups == 1 or not 0 < n_again <= 0.8 * n_left
+        kept = (packed if final else packed.filter(state <= full_enough)).drop("_state")
         placed = kept if placed is None else placed.unionByName(kept)
         if final:
             return placed
-        left, n_left, turn = open_ones.drop("_full", "sequence_id", "offset"), n_open, turn + 1
+        left, n_left, turn = packed.filter(state > full_enough).drop("_state", "sequence_id", "offset"), n_again, turn + 1
 
 
 @saved

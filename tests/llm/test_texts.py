@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import textwrap
+import zlib
 
 import numpy as np
 import pytest
@@ -34,8 +35,36 @@ def test_ids_and_decoding_match_the_tokenizer_library(spark):
         ids = known.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids
         assert row["decoded"] == known.decode(ids, skip_special_tokens=False)
-    encoder = bpe.Encoder(bpe.read_vocabulary())
-    assert encoder.encode_all(ODD_TEXTS) == [encoder.encode(t) for t in ODD_TEXTS]
+
+
+def test_ids_stay_right_when_rare_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 60)
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    encoder, rng = bpe.Encoder(bpe.read_vocabulary()), np.random.default_rng(4)
+    for _ in range(30):
+        texts = [" ".join(f"word{x}'s ä{x}" for x in rng.integers(0, 40, 9)), "<|endoftext|> <|ENDOFTEXT|>", *ODD_TEXTS[:6]]
+        ids = [i.tolist() for i in encoder.encode_all(texts)]
+        assert ids == [known.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_pieces_hold_the_ids_of_their_document(spark):
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    expected = []
+    for doc_id, text in [(r["doc_id"], r["text"]) for r in odd_documents(spark).collect()]:
+        ids = known.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
+        for piece, start in enumerate(range(0, len(ids), 100)):
+            part = np.array(ids[start : start + 100], "<u4")
+            expected.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
+    found = packing.token_pieces(odd_documents(spark), bpe.read_vocabulary(), 100).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
+def test_as_few_sequences_as_the_tokens_allow(spark):
+    lengths = np.random.default_rng(8).integers(1, 200, 3000).tolist()
+    pieces = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "doc_id long, length long")
+    for group in (3000, 400):  # in groups, the emptiest sequences are packed once more
+        placed = packing.pack(pieces, 512, group_pieces=group)
+        assert placed.select("sequence_id").distinct().count() <= -(-sum(lengths) // 512) + 1
 
 
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(spark):
