@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itemweave.operators.class_words import combined_words
 from itemweave.operators.support import item_supports, join_members, prefix_of, to_occurrences
-from itemweave.session import broadcast_if_small
 
 
 def generate_candidates(level: DataFrame) -> DataFrame:
@@ -62,20 +62,15 @@ def count_support(baskets: DataFrame, candidates: DataFrame, supports: DataFrame
     return cand.join(counts, "items", "left").select("items", F.coalesce("freq", F.lit(0)).cast("long").alias("freq"))
 
 
-def supporting_words(words: DataFrame, candidates: DataFrame, n_candidates: int | None = None) -> DataFrame:
+def supporting_words(words: DataFrame, candidates: DataFrame) -> DataFrame:
     """``items, w, bits``: tid words of each candidate from its two prefix parents.
 
     ``words`` are tidset words of the k-itemsets; a candidate whose parent is
     missing gets no words.
     """
-    cand = candidates.select(
-        F.col("items").alias("cand"),
+    parents = candidates.select(
         F.slice("items", 1, F.size("items") - 1).alias("A"),
         F.concat(F.slice("items", 1, F.size("items") - 2), F.slice("items", -1, 1)).alias("B"),
+        F.lit("and").alias("op"),
     )
-    n_candidates = cand.count() if n_candidates is None else n_candidates
-    wa = words.select(F.col("items").alias("A"), "w", F.col("bits").alias("_a"))
-    wb = words.select(F.col("items").alias("B"), "w", F.col("bits").alias("_b"))
-    joined = wa.join(broadcast_if_small(cand, n_candidates), "A").join(wb, ["B", "w"])
-    bits = F.col("_a").bitwiseAND(F.col("_b"))
-    return joined.select(F.col("cand").alias("items"), "w", bits.alias("bits")).where(F.col("bits") != 0)
+    return combined_words(parents, words).withColumnRenamed("cand", "items")

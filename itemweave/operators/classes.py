@@ -2,163 +2,164 @@
 
 After a few global levels every class (itemsets sharing all but their last
 item) is independent: its longer itemsets only need the words of its own
-members.  Spark groups the words by class with one shuffle and each class is
-mined depth-first in a pandas function on packed numpy words.  A class whose
-words are too many for one task is not mined locally: it takes another
-global growth step first, which splits it into smaller classes.
+members.  Spark brings a class together with one shuffle, and it is mined
+depth-first on packed numpy words.
+
+A class whose words are too many for one task takes another global growth step
+first, which splits it into smaller classes.  One that fits but has a great many
+pairs is shared: several tasks hold it, and each grows some of its members, as a
+member needs only those after it.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from itemweave.operators.class_words import (
+    TIDSET,
+    class_sizes,
+    combine,
+    count_with_others,
+    every_part,
+    in_parts,
+    member_rows,
+    members_of,
+    read_class,
+    word_rows,
+)
 from itemweave.operators.support import prefix_of
-from itemweave.operators.vertical import DIFFSET, TIDSET, grow
-from itemweave.session import cut
+from itemweave.operators.vertical import grow, tids_from_words
+from itemweave.session import broadcast_if_small, cut
 
-# The per-class functions travel to the Python workers by value, so executors
-# need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on members x distinct words of one class mined inside a single task:
-# each member is held as a dense array over the class's words (8 bytes a word).
-LOCAL_CLASS_CELLS = 16_000_000
-# Itemsets that leave a task together.
-ROWS_TOGETHER = 10_000
-
-_OUT_SCHEMA = T.StructType(
-    [T.StructField("items", T.ArrayType(T.IntegerType())), T.StructField("freq", T.LongType())]
-)
-_OUT_WITH_TIDS = T.StructType(_OUT_SCHEMA.fields + [T.StructField("tids", T.ArrayType(T.LongType()))])
+# Members x distinct words of one class mined inside a single task: each member
+# is held as a dense array over the class's words (8 bytes a word).
+LOCAL_CLASS_CELLS = 8_000_000
+# Members^2 x words that one task goes through; a class with more is shared by several.
+TASK_WORK = 20_000_000_000
+# Bytes of itemsets and tid lists that leave a task together.
+BYTES_TOGETHER = 16_000_000
 
 
-def _popcount(a: np.ndarray) -> int:
-    return int(np.bitwise_count(a).sum())
-
-
-def _tid_list(words: np.ndarray, bits: np.ndarray) -> list:
+def _tid_list(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Sorted tids held by packed words (``words[i]`` is the word index of ``bits[i]``)."""
-    nz = np.nonzero(bits)[0]
-    if len(nz) == 0:
-        return []
-    flags = np.unpackbits(bits[nz].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    rows, pos = np.nonzero(flags)
-    return (words[nz][rows] * 64 + pos).astype(np.int64).tolist()
-
-
-def _mine_class(members: list, min_count: int, tidsets_only: bool = False) -> Iterator[tuple]:
-    """Depth-first growth of one class; members are (items, freq, kind, words)."""
-    for i, (ix, fx, kx, bx) in enumerate(members):
-        children = []
-        for iy, _fy, ky, by in members[i + 1 :]:
-            if kx == TIDSET and ky == TIDSET:
-                t = bx & by
-                f = _popcount(t)
-                store = (TIDSET, t) if tidsets_only or 2 * f < fx else (DIFFSET, bx & ~by)
-            elif kx == TIDSET:
-                t = bx & ~by
-                f = _popcount(t)
-                store = (TIDSET, t) if 2 * f < fx else (DIFFSET, bx & by)
-            elif ky == TIDSET:
-                t = by & ~bx
-                f = _popcount(t)
-                store = (TIDSET, t)
-            else:
-                d = by & ~bx
-                f = fx - _popcount(d)
-                store = (DIFFSET, d)
-            if f >= min_count:
-                items = ix + [iy[-1]]
-                yield items, f, store[1] if tidsets_only else None
-                children.append((items, f, store[0], store[1]))
-        if len(children) > 1:
-            yield from _mine_class(children, min_count, tidsets_only)
-
-
-def _class_members(pdf: pd.DataFrame) -> tuple[np.ndarray, list]:
-    """The distinct words of a class and its members, each dense over them."""
-    # A member with an empty stored set (an empty diffset) comes with a null word.
-    held = pdf[pdf["w"].notna()]
-    words, place = np.unique(held["w"].to_numpy().astype(np.int64), return_inverse=True)
-    last, first_row = np.unique(pdf["last"].to_numpy(), return_index=True)
-    dense = np.zeros((len(last), len(words)), dtype=np.uint64)
-    dense[np.searchsorted(last, held["last"].to_numpy()), place] = held["bits"].to_numpy().astype(np.int64).view(np.uint64)
-    prefix = [int(x) for x in pdf["_prefix"].iloc[0]]
-    freq, kind = pdf["freq"].to_numpy()[first_row], pdf["kind"].to_numpy()[first_row]
-    return words, [(prefix + [int(x)], int(freq[k]), kind[k], dense[k]) for k, x in enumerate(last)]
-
-
-def _local_miner(with_tids: bool = False):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(frames)
-        words, members = _class_members(pdf)
-        found = _mine_class(members, int(pdf["mc"].iloc[0]), tidsets_only=with_tids)
-        while part := list(islice(found, ROWS_TOGETHER)):
-            cols = {
-                "items": pd.Series([o[0] for o in part], dtype=object),
-                "freq": pd.Series([o[1] for o in part], dtype="int64"),
-            }
-            if with_tids:
-                cols["tids"] = pd.Series([_tid_list(words, o[2]) for o in part], dtype=object)
-            yield pd.DataFrame(cols)
-
-    return run
+    held = np.flatnonzero(bits)
+    flags = np.unpackbits(bits[held].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    rows, places = np.nonzero(flags)
+    return words[held][rows] * 64 + places
+
+
+class _Miner:
+    """Grows the members of a class depth-first and hands over what it finds in batches."""
+
+    def __init__(self, min_count: int, mode: str, with_tids: bool):
+        self.min_count, self.mode, self.with_tids = min_count, mode, with_tids
+        self._start()
+
+    def _start(self) -> None:
+        self.found: dict[str, list[np.ndarray]] = {"items": [], "length": [], "freq": [], "tids": [], "n_tids": []}
+        self.size = 0
+
+    def batch(self) -> pa.RecordBatch:
+        """What was found since the last batch."""
+        flat = {name: np.concatenate([*parts, np.zeros(0, np.int64)]) for name, parts in self.found.items()}
+        lists = lambda sizes, values: pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
+        columns = {"items": lists(flat["length"], flat["items"].astype(np.int32)), "freq": pa.array(flat["freq"].astype(np.int64))}
+        if self.with_tids:
+            columns["tids"] = lists(flat["n_tids"], flat["tids"].astype(np.int64))
+        self._start()
+        return pa.RecordBatch.from_pydict(columns)
+
+    def _report(self, prefix: list[int], lasts: np.ndarray, freq: np.ndarray, words: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Tid lists are made one at a time, so that only a batch of them is ever held.
+        for k in [slice(j, j + 1) for j in range(len(lasts))] if self.with_tids else [slice(None)]:
+            items = np.empty((len(lasts[k]), len(prefix) + 1), dtype=np.int32)
+            items[:, :-1], items[:, -1] = prefix, lasts[k]
+            rows = {"items": items.ravel(), "length": np.full(len(items), items.shape[1]), "freq": freq[k]}
+            if self.with_tids:
+                tids = _tid_list(words, bits[k][0])
+                rows |= {"tids": tids, "n_tids": np.array([len(tids)])}
+            for name, values in rows.items():
+                self.found[name].append(values)
+                self.size += values.nbytes
+            if self.size >= BYTES_TOGETHER:
+                yield self.batch()
+
+    def grow(self, prefix, lasts, freq, diff, words, bits, firsts) -> Iterator[pa.RecordBatch]:
+        """Find what grows from the members at the places ``firsts``, each with those after it."""
+        for i in firsts:
+            x, later = bits[i], slice(i + 1, None)
+            counts = count_with_others(x, diff[i], bits[later], diff[later])
+            supports = np.where(diff[i] & diff[later], freq[i] - counts, counts)
+            kept = np.flatnonzero(supports >= self.min_count) + i + 1
+            if not len(kept):
+                continue
+            f, items = supports[kept - i - 1], [*prefix, int(lasts[i])]
+            child, child_diff = combine(x, diff[i], bits[kept], diff[kept]), diff[i] & diff[kept]
+            if not diff[i] and self.mode != TIDSET:
+                # Both forms are possible: the smaller one, of each itemset or of the whole class.
+                child_diff = 2 * f >= freq[i] if self.mode == "mixed" else np.full(len(f), 2 * f.sum() >= freq[i] * len(f))
+                child[child_diff] = x & ~child[child_diff]
+            yield from self._report(items, lasts[kept], f, words, child)
+            if len(kept) > 1:
+                held = child.any(axis=0)
+                yield from self.grow(items, lasts[kept], f, child_diff, words[held], child[:, held], range(len(kept) - 1))
 
 
 def mine_classes(level: DataFrame, words: DataFrame, mode: str = "mixed", with_tids: bool = False) -> DataFrame:
     """``items, freq`` of every frequent itemset longer than the seeds.
 
     ``level`` (``items, freq, kind, grp, mc``) holds the seeds, all of one
-    length, and ``words`` their stored words.  Each class's members and words
-    are counted first; a class within :data:`LOCAL_CLASS_CELLS` is mined in
-    one task, a larger one grows one level globally and is split again.
+    length, and ``words`` their stored words.  Classes within
+    :data:`LOCAL_CLASS_CELLS` are mined in place, larger ones grow one level
+    globally and are split again.  ``mode`` is that of :func:`grow`.
     ``with_tids`` (tidset seeds only) also returns each itemset's sorted tids.
     """
-    from itemweave.operators.vertical import tids_from_words
-
-    spark = level.sparkSession
-    if with_tids:
-        mode = TIDSET
-    schema = _OUT_WITH_TIDS if with_tids else _OUT_SCHEMA
+    mode = TIDSET if with_tids else mode
+
+    def mine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prefix, part = key[0].as_py(), key[1].as_py()
+        lasts, held, bits, members = read_class(batches)
+        freq, diff, _, mc = members_of(lasts, members)
+        miner = _Miner(int(mc[0]), mode, with_tids)
+        own = range(part, len(lasts) - 1, members.column("parts")[0].as_py())
+        yield from miner.grow(prefix, lasts, freq, diff, held, bits, own)
+        yield miner.batch()
+
+    schema = "items array<int>, freq long" + (", tids array<long>" if with_tids else "")
     results = []
     while True:
-        keyed = level.withColumn("_prefix", prefix_of())
-        per_class = keyed.select("items", "_prefix").join(words.select("items", "w"), "items", "left")
-        sizes = per_class.groupBy("_prefix").agg(
-            F.count_distinct("items").alias("_m"), F.approx_count_distinct("w").alias("_w")
-        )
-        # A big class holds more than LOCAL_CLASS_CELLS cells, so there are few of them.
-        big_rows = sizes.where(F.col("_m") * F.col("_w") > LOCAL_CLASS_CELLS).select("_prefix").collect()
-        big = spark.createDataFrame(big_rows, sizes.select("_prefix").schema)
-        small_level = keyed.join(F.broadcast(big), "_prefix", "left_anti")
-        tagged = small_level.select("items", "_prefix", "freq", "kind", "mc").join(words, "items", "left").select(
-            "_prefix", F.element_at("items", -1).alias("last"), "freq", "kind", "mc", "w", "bits"
-        )
-        results.append(tagged.groupBy("_prefix").applyInPandas(_local_miner(with_tids), schema))
-        if not big_rows:
+        sizes = cut(class_sizes(words).withColumn("cells", F.col("m") * F.col("w")).filter(
+            (F.col("cells") > LOCAL_CLASS_CELLS) | (F.col("cells") * F.col("m") > TASK_WORK)
+        ))
+        # There are few classes beyond these limits.
+        too_large = sizes.filter(F.col("cells") > LOCAL_CLASS_CELLS).select("_prefix")
+        n_large, n_too_large = sizes.count(), too_large.count()
+        shared = sizes.select("_prefix", F.ceil(F.col("cells") * F.col("m") / TASK_WORK).alias("parts"))
+        rows = member_rows(level).unionByName(word_rows(words), allowMissingColumns=True)
+        if n_too_large:
+            rows = rows.join(broadcast_if_small(too_large, n_too_large), "_prefix", "left_anti")
+        dealt = in_parts(rows, shared, n_large, every_part())
+        results.append(dealt.groupBy("_prefix", "part").applyInArrow(mine, schema))
+        if not n_too_large:
             break
-        big_level = keyed.join(F.broadcast(big), "_prefix", "left_semi").drop("_prefix")
-        big_words = words.join(big_level.select("items"), "items", "left_semi")
-        # Subsets of a candidate may lie in classes that were small, so none is pruned by them here.
-        level, words, n_next = grow(big_level, big_words, mode=mode, prune=False)
+        split = broadcast_if_small(too_large, n_too_large)
+        level, words = (t.withColumn("_prefix", prefix_of()).join(split, "_prefix", "left_semi").drop("_prefix") for t in (level, words))
+        level, words, n_next = grow(level, words, mode=mode)
         if n_next == 0:
             break
-        if with_tids:
-            grown = level.select("items", "freq").join(tids_from_words(words).select("items", "tids"), "items")
-            results.append(grown.select("items", "freq", "tids"))
-        else:
-            results.append(level.select("items", "freq"))
+        found = level.select("items", "freq")
+        results.append(found.join(tids_from_words(words).select("items", "tids"), "items") if with_tids else found)
     out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    for more in results[1:]:
+        out = out.unionByName(more)
     # Saved, because decoding reads it more than once and would mine every class again.
     return cut(out)

@@ -7,11 +7,23 @@ These operators return the ``vertical`` shape (``items, tids, freq``) or
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itemweave.operators.support import frequent_items, resolve_min_count, to_occurrences
-from itemweave.operators.vertical import DIFFSET, TIDSET, all_tid_words, tids_from_words, words_from_tids
+from itemweave.operators.vertical import (
+    DIFFSET,
+    TIDSET,
+    all_tid_words,
+    decode_items,
+    encode_itemsets,
+    grow,
+    item_codes,
+    tids_from_words,
+    words_from_tids,
+)
 from itemweave.session import broadcast_if_small, cut
 
 # Parts that the words of all transactions are dealt into when items are set against them.
@@ -30,22 +42,32 @@ def to_vertical(baskets: DataFrame, thr=None, min_count: int | None = None) -> D
     return tids_from_words(words).select("items", "tids", "freq")
 
 
+def index_words(rows: DataFrame) -> DataFrame:
+    """``items, w, bits`` over ``tid, item`` rows, null items skipped, no threshold."""
+    return words_from_tids(rows.where(F.col("item").isNotNull()).select(F.array("item").alias("items"), "tid"))
+
+
 def index_rows(rows: DataFrame) -> DataFrame:
     """``items, tids, freq`` over ``tid, item`` rows, null items skipped, no threshold."""
-    occ = rows.where(F.col("item").isNotNull()).select(F.array("item").alias("items"), "tid")
-    return tids_from_words(words_from_tids(occ)).select("items", "tids", "freq")
+    return tids_from_words(index_words(rows)).select("items", "tids", "freq")
+
+
+def merge_words(*indexes: DataFrame) -> DataFrame:
+    """Union of indexes stored as ``items, w, bits``.
+
+    A row stands for 64 transactions, so a popular item is merged by many tasks.
+    """
+    return reduce(DataFrame.unionByName, indexes).groupBy("items", "w").agg(F.bit_or("bits").alias("bits"))
 
 
 def merge_tidsets(*verticals: DataFrame) -> DataFrame:
     """Union of partial indexes: tids merged per itemset, support recounted.
 
-    Inputs must not be thresholded.  Tids found in two inputs count once.
+    Inputs must not be thresholded.  Tids found in two inputs count once.  Indexes
+    that are stored as words are merged by :func:`merge_words`, without their lists.
     """
-    parts = [v.select("items", F.explode("tids").alias("tid")) for v in verticals]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return tids_from_words(words_from_tids(rows)).select("items", "tids", "freq")
+    merged = merge_words(*(_words_of(v) for v in verticals))
+    return tids_from_words(merged).select("items", "tids", "freq")
 
 
 def complement_tidsets(baskets: DataFrame, thr, min_count: int | None = None, frequent: DataFrame | None = None) -> DataFrame:
@@ -114,25 +136,11 @@ def extend_diffsets_pairs(baskets: DataFrame, thr) -> DataFrame:
     decoded = tids_from_words(words).select("items", "tids")
     out = level.join(decoded, "items", "left")
     empty = F.array().cast("array<bigint>")
-    from itemweave.operators.vertical import decode_items
-
     return decode_items(
         out.select("items", F.coalesce("tids", empty).alias("tids"), "freq", "kind"), run.encoded
     ).select("items", "tids", "freq", "kind")
 
 
-__all__ = [
-    "to_vertical",
-    "index_rows",
-    "merge_tidsets",
-    "complement_tidsets",
-    "to_mixsets",
-    "extend_diffsets_pairs",
-    "all_tid_words",
-    "broadcast_if_small",
-]
-
-
 def _words_of(vertical: DataFrame) -> DataFrame:
     return words_from_tids(vertical.select("items", F.explode("tids").alias("tid")))
 
@@ -145,11 +153,10 @@ def _level_of(vertical: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _as_arrays(level: DataFrame, words: DataFrame, with_kind: bool) -> DataFrame:
+def _as_arrays(level: DataFrame, words: DataFrame) -> DataFrame:
     tids = tids_from_words(words).select("items", "tids")
     empty = F.array().cast("array<bigint>")
-    out = level.join(tids, "items", "left").select("items", F.coalesce("tids", empty).alias("tids"), "freq", "kind")
-    return out if with_kind else out.drop("kind")
+    return level.join(tids, "items", "left").select("items", F.coalesce("tids", empty).alias("tids"), "freq", "kind")
 
 
 def supporting_transactions(vertical: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -165,18 +172,24 @@ def supporting_transactions(vertical: DataFrame, candidates: DataFrame) -> DataF
     px = F.slice("items", 1, F.size("items") - 1)
     py = F.concat(F.slice("items", 1, F.size("items") - 2), F.slice("items", -1, 1))
     kept = k1.join(parents, px == F.col("_p"), "left_semi").join(parents, py == F.col("_p"), "left_semi")
-    found = tids_from_words(supporting_words(_words_of(vertical), kept)).select("items", "tids")
+    codes = item_codes(vertical)
+    kept = cut(encode_itemsets(kept, codes))
+    found = tids_from_words(supporting_words(_words_of(encode_itemsets(vertical, codes)), kept)).select("items", "tids")
     empty = F.array().cast("array<bigint>")
     out = kept.join(found, "items", "left").select("items", F.coalesce("tids", empty).alias("tids"))
-    return out.select("items", "tids", F.size("tids").cast("long").alias("freq"))
+    return decode_items(out.select("items", "tids", F.size("tids").cast("long").alias("freq")), codes)
+
+
+def _extended(vertical: DataFrame, min_count: int, mode: str) -> DataFrame:
+    codes = item_codes(vertical)
+    coded = cut(encode_itemsets(vertical, codes))
+    level, words, _ = grow(_level_of(coded, min_count), _words_of(coded), mode=mode)
+    return decode_items(_as_arrays(level, words), codes)
 
 
 def extend_tidsets(vertical: DataFrame, min_count: int) -> DataFrame:
     """One Eclat step: members of each class paired, tids intersected, frequent ones kept."""
-    from itemweave.operators.vertical import grow
-
-    level, words, _ = grow(_level_of(vertical, min_count), _words_of(vertical), mode=TIDSET, prune=False)
-    return _as_arrays(level, words, with_kind=False)
+    return _extended(vertical, min_count, TIDSET).drop("kind")
 
 
 def extend_diffsets(mixed: DataFrame, min_count: int) -> DataFrame:
@@ -185,7 +198,4 @@ def extend_diffsets(mixed: DataFrame, min_count: int) -> DataFrame:
     Diffsets are relative to the itemset's prefix (``freq(P) - |d| = freq``);
     the four combination rules are those of :mod:`itemweave.operators.vertical`.
     """
-    from itemweave.operators.vertical import grow
-
-    level, words, _ = grow(_level_of(mixed, min_count), _words_of(mixed), mode="mixed", prune=False)
-    return _as_arrays(level, words, with_kind=True)
+    return _extended(mixed, min_count, "mixed")

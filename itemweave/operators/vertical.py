@@ -4,8 +4,8 @@ A tid set is stored as rows ``(items, w, bits)``: word ``w = tid >> 6`` and a
 64-bit mask of the tids ``w*64 .. w*64+63`` it holds; all-zero words are not
 stored.  Every row has a fixed, small size whatever the support of the item,
 so a hot item spreads over many rows instead of forming one huge array, and
-intersection, difference and counting are the JVM expressions ``&``,
-``& ~`` and ``bit_count`` inside whole-stage code generation.
+intersection, difference and counting work on 64 tids at a time, where the words
+of a class lie (see :mod:`itemweave.operators.class_words`).
 
 Diffsets follow Zaki and Gouda: for ``PX`` with prefix ``P``,
 ``d(PX) = t(P) - t(PX)`` and ``freq(PX) = freq(P) - |d(PX)|``.  A growth
@@ -28,17 +28,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from itemweave.operators.support import join_members, prefix_of, rank_items, to_occurrences
+from itemweave.operators.class_words import DIFFSET, TIDSET, combined_words, pair_counts
+from itemweave.operators.support import rank_items, to_occurrences
 from itemweave.session import broadcast_if_small, cut
 
 WORD_SHIFT = 6  # 64 tids per word
 
-TIDSET = "tidset"
-DIFFSET = "diffset"
-
 
 def word_of(tid: str = "tid"):
     return F.shiftright(F.col(tid), WORD_SHIFT)
@@ -73,7 +71,7 @@ class Encoded:
     """Frequent items under integer codes whose order is the mining order."""
 
     dictionary: DataFrame  # item, freq, code (int), grp (long), mc (long)
-    occurrences: DataFrame  # tid, code
+    occurrences: DataFrame | None  # tid, code
     n_items: int
 
 
@@ -89,8 +87,6 @@ def encode_items(
     """
     n_items = frequent.count() if n_items is None else n_items
     if "grp" in frequent.columns:
-        from pyspark.sql import Window
-
         keys = ["grp", "item"] if order == "item" else ["grp", F.col("freq").asc() if order == "asc" else F.col("freq").desc(), "item"]
         # Frequent items per group are few (counted above); one sorted window numbers them.
         ranked = frequent.select("grp", "item", "freq", "mc", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int").alias("code"))
@@ -106,14 +102,29 @@ def encode_items(
     return Encoded(ranked.select("item", "freq", "code", "grp", "mc"), occ.select("tid", "code"), n_items)
 
 
-def decode_items(df: DataFrame, enc: Encoded, col: str = "items") -> DataFrame:
-    """Replace the code array ``col`` by its items, ascending in item order."""
-    other = [c for c in df.columns if c != col]
-    keyed = df.withColumn("_key", F.col(col))
-    exploded = keyed.select("_key", F.explode(col).alias("code"))
-    looked_up = exploded.join(broadcast_if_small(enc.dictionary.select("code", "item"), enc.n_items), "code")
-    decoded = looked_up.groupBy("_key").agg(F.array_sort(F.collect_list("item")).alias(col))
-    return keyed.drop(col).join(decoded, "_key").select(col, *other)
+def _translated(df: DataFrame, enc: Encoded, source: str, target: str) -> DataFrame:
+    keyed = df.withColumn("_key", F.col("items"))
+    exploded = keyed.select("_key", F.explode("items").alias(source))
+    looked_up = exploded.join(broadcast_if_small(enc.dictionary.select("code", "item"), enc.n_items), source)
+    translated = looked_up.groupBy("_key").agg(F.array_sort(F.collect_list(target)).alias("items"))
+    return keyed.drop("items").join(translated, "_key").select("items", *(c for c in df.columns if c != "items"))
+
+
+def decode_items(df: DataFrame, enc: Encoded) -> DataFrame:
+    """Replace the codes in ``items`` by their items, ascending in item order."""
+    return _translated(df, enc, "code", "item")
+
+
+def encode_itemsets(df: DataFrame, enc: Encoded) -> DataFrame:
+    """Replace the items in ``items`` by their codes, ascending; every item has a code."""
+    return _translated(df, enc, "item", "code")
+
+
+def item_codes(itemsets: DataFrame) -> Encoded:
+    """Codes in item order for all items that occur in ``itemsets``."""
+    items = cut(itemsets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("freq")))
+    n_items = items.count()
+    return Encoded(cut(rank_items(items, "item", n_items).withColumnRenamed("rank", "code")), None, n_items)
 
 
 LEVEL_COLUMNS = ["items", "freq", "kind", "grp", "mc"]
@@ -126,29 +137,6 @@ def singleton_level(enc: Encoded) -> tuple[DataFrame, DataFrame]:
     return level, words
 
 
-def class_pairs(level: DataFrame) -> DataFrame:
-    """``px, py, fx, kx, ky, cand``: members of one class, X before Y, joined."""
-    a = level.select(
-        F.col("items").alias("px"),
-        F.col("freq").alias("fx"),
-        F.col("kind").alias("kx"),
-        "grp",
-        "mc",
-        prefix_of("items").alias("_p"),
-        F.element_at("items", -1).alias("_lx"),
-    )
-    b = level.select(
-        F.col("items").alias("py"),
-        F.col("kind").alias("ky"),
-        "grp",
-        prefix_of("items").alias("_p"),
-        F.element_at("items", -1).alias("_ly"),
-    )
-    # Classes never span groups: the group is part of the class key.
-    joined = join_members(a, b, ["_p", "grp"]).where(F.col("_lx") < F.col("_ly"))
-    return joined.select("px", "py", "fx", "kx", "ky", "grp", "mc", F.concat("px", F.array("_ly")).alias("cand"))
-
-
 def pairs_for(known: DataFrame, level: DataFrame) -> DataFrame:
     """Parent pairs of known (k+1)-itemsets: ``px`` drops the last item, ``py`` the one before."""
     base = known.select(
@@ -161,48 +149,6 @@ def pairs_for(known: DataFrame, level: DataFrame) -> DataFrame:
     return base.join(lx, "px").join(ly, "py").select("px", "py", "fx", "kx", "ky", "grp", "mc", "cand")
 
 
-def _count_plan(pairs: DataFrame) -> DataFrame:
-    """Which words to combine to count each candidate (the rules table above)."""
-    tt = (F.col("kx") == TIDSET) & (F.col("ky") == TIDSET)
-    td = (F.col("kx") == TIDSET) & (F.col("ky") == DIFFSET)
-    dt = (F.col("kx") == DIFFSET) & (F.col("ky") == TIDSET)
-    first = F.when(tt | td, F.col("px")).otherwise(F.col("py"))
-    second = F.when(tt | td, F.col("py")).otherwise(F.col("px"))
-    op = F.when(tt, F.lit("and")).otherwise(F.lit("andnot"))
-    res = F.when(tt | td | dt, F.lit(TIDSET)).otherwise(F.lit(DIFFSET))
-    return pairs.select(
-        "cand", "fx", "kx", "ky", "grp", "mc", first.alias("A"), second.alias("B"), op.alias("op"), res.alias("res")
-    )
-
-
-def _combine(plan: DataFrame, words: DataFrame, n_plan: int) -> DataFrame:
-    """``cand, w, bits``: the combined non-zero words of every planned candidate.
-
-    The plan (one row per candidate) is broadcast when small; the second join
-    is on ``(itemset, word)``, a key with no hot values.
-    """
-    wa = words.select(F.col("items").alias("A"), "w", F.col("bits").alias("_a"))
-    wb = words.select(F.col("items").alias("B"), "w", F.col("bits").alias("_b"))
-    slim = plan.select("cand", "A", "B", "op")
-    j1 = wa.join(broadcast_if_small(slim, n_plan), "A")
-    j2 = j1.join(wb, ["B", "w"], "left")
-    other = F.coalesce(F.col("_b"), F.lit(0).cast("long"))
-    bits = F.when(F.col("op") == "and", F.col("_a").bitwiseAND(other)).otherwise(
-        F.col("_a").bitwiseAND(F.bitwise_not(other))
-    )
-    return j2.select("cand", "w", bits.alias("bits")).where(F.col("bits") != 0)
-
-
-def count_candidates(pairs: DataFrame, words: DataFrame, n_pairs: int) -> DataFrame:
-    """``cand, fx, kx, ky, grp, mc, freq`` for every candidate pair, zero supports included."""
-    plan = _count_plan(pairs)
-    combined = _combine(plan, words, n_pairs)
-    sizes = combined.groupBy("cand").agg(F.sum(F.bit_count("bits")).cast("long").alias("_c"))
-    c = F.coalesce(F.col("_c"), F.lit(0).cast("long"))
-    freq = F.when(F.col("res") == TIDSET, c).otherwise(F.col("fx") - c)
-    return plan.join(sizes, "cand", "left").select("cand", "fx", "kx", "ky", "grp", "mc", freq.alias("freq"))
-
-
 def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
     """The stored form of each frequent candidate, and how to build its words."""
     px = F.slice("cand", 1, F.size("cand") - 1)
@@ -210,7 +156,12 @@ def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
     tt = (F.col("kx") == TIDSET) & (F.col("ky") == TIDSET)
     td = (F.col("kx") == TIDSET) & (F.col("ky") == DIFFSET)
     dt = (F.col("kx") == DIFFSET) & (F.col("ky") == TIDSET)
-    smaller_tidset = F.lit(2) * F.col("freq") < F.col("fx")
+    freq, prefix_freq = F.col("freq"), F.col("fx")
+    if mode == "class":
+        # All results with one parent x take the same form.
+        same_class = Window.partitionBy(px)
+        freq, prefix_freq = F.sum("freq").over(same_class), F.sum("fx").over(same_class)
+    smaller_tidset = F.lit(2) * freq < prefix_freq
     if mode == TIDSET:
         kind = F.lit(TIDSET)
     elif mode == DIFFSET:
@@ -227,45 +178,27 @@ def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
 
 
 def grow(
-    level: DataFrame,
-    words: DataFrame,
-    mode: str = TIDSET,
-    known: DataFrame | None = None,
-    prune: bool = True,
+    level: DataFrame, words: DataFrame, mode: str = TIDSET, known: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, int]:
     """One vertical step: frequent (k+1)-itemsets with their stored words.
 
     ``level`` is ``items, freq, kind, grp, mc`` for the frequent k-itemsets
     (``mc`` is the threshold of the itemset's group) and ``words`` their
-    stored words.  ``known`` (``items, freq``), when given,
-    already holds the frequent (k+1)-itemsets, as from in-basket pair
-    counting, so only their words are built.  Returns the new level, its
-    words and its size; both tables are checkpointed.
+    stored words.  ``mode`` says how results are stored: as ``tidset`` or
+    ``diffset`` where possible, or as the smaller of both, chosen for each itemset
+    (``mixed``) or for all that grow from one parent (``class``).  ``known``
+    (``items, freq``), when given, already holds the frequent (k+1)-itemsets, as
+    from in-basket pair counting, so only their words are built.  Returns the new
+    level, its words and its size; both tables are checkpointed.
     """
-    spark = level.sparkSession
     if known is not None:
         pairs = pairs_for(known.select("items"), level)
         counted = pairs.join(known.select(F.col("items").alias("cand"), "freq"), "cand")
     else:
-        pairs = class_pairs(level)
-        if prune:
-            from itemweave.operators.candidates import prune_candidates
-
-            kept = prune_candidates(pairs.select(F.col("cand").alias("items")), level)
-            pairs = pairs.join(kept.select(F.col("items").alias("cand")), "cand", "left_semi")
-        pairs = cut(pairs)
-        n_pairs = pairs.count()
-        if n_pairs == 0:
-            empty = spark.createDataFrame([], level.schema)
-            return empty, spark.createDataFrame([], words.schema), 0
-        counted = count_candidates(pairs, words, n_pairs).where(F.col("freq") >= F.col("mc"))
-    stored = _store_plan(counted, mode)
-    if known is None:
-        stored = cut(stored)
+        counted = pair_counts(level, words).where(F.col("freq") >= F.col("mc"))
+    stored = cut(_store_plan(counted, mode))
     n_next = stored.count()
     new_level = stored.select(F.col("cand").alias("items"), "freq", "kind", "grp", "mc")
     if n_next == 0:
-        return new_level, spark.createDataFrame([], words.schema), 0
-    combined = _combine(stored, words, n_next)
-    new_words = cut(combined.select(F.col("cand").alias("items"), "w", "bits"))
-    return new_level, new_words, n_next
+        return new_level, level.sparkSession.createDataFrame([], words.schema), 0
+    return new_level, cut(combined_words(stored, words).withColumnRenamed("cand", "items")), n_next

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemweave.operators.candidates import count_support, generate_candidates, prune_candidates
-from itemweave.operators.indexes import index_rows
+from itemweave.operators.indexes import index_words, merge_words
 from itemweave.operators.support import frequent_items, in_basket_pairs, resolve_min_count, restrict_baskets
+from itemweave.operators.vertical import tids_from_words
 from itemweave.plans import inputs, miners
 from itemweave.session import work_path
 
@@ -23,23 +24,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a folder came to its end; a stopped one leaves a folder as well."""
+    fs, p = _fs(spark, f"{path}/_SUCCESS")
     return fs.exists(p)
 
 
 def _write_marker(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("error").text(path)
+    """Write a marker, beside one of this name that an earlier run could not finish."""
+    fs, p = _fs(spark, path)
+    free = f"{path}-{uuid.uuid4().hex[:8]}" if fs.exists(p) else path
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("error").text(free)
 
 
-def _read_marker(spark: SparkSession, path: str) -> str:
-    return spark.read.text(path).first()["value"]
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a finished marker, or nothing."""
+    folder, name = path.rsplit("/", 1)
+    for found in _names(spark, folder):
+        if (found == name or found.startswith(f"{name}-")) and _is_complete(spark, f"{folder}/{found}"):
+            return spark.read.text(f"{folder}/{found}").first()["value"]
+    return None
 
 
 class IndexTable:
     """An item-to-transactions index kept as versioned Parquet under one folder.
 
-    ``upsert`` merges the tids of new rows into existing items and inserts new
+    It is stored as words of 64 transactions (``items, w, bits``), so the many
+    transactions of a popular item are spread over rows, and :meth:`read` makes
+    the lists.  ``upsert`` adds the words of new rows to those of known and new
     items.  Each version is a new folder and a pointer file names the current
     one, so a failed upsert leaves the previous version in place; tid lists
     are sets, so applying the same rows twice changes nothing.
@@ -52,40 +69,31 @@ class IndexTable:
         return f"{self.path}/_current-{version:06d}"
 
     def current_version(self) -> int:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return 0
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        done = [int(n.split("-")[1]) for n in names if n.startswith("_current-")]
-        return max(done, default=0)
+        pointers = [n for n in _names(self.spark, self.path) if n.startswith("_current-")]
+        return max((int(n.split("-")[1]) for n in pointers if _is_complete(self.spark, f"{self.path}/{n}")), default=0)
 
-    def read(self) -> DataFrame:
+    def read_words(self) -> DataFrame:
         version = self.current_version()
         if version == 0:
             raise FileNotFoundError(f"no index at {self.path}")
-        data = _read_marker(self.spark, self._pointer(version))
-        return self.spark.read.parquet(data)
+        return self.spark.read.parquet(_read_marker(self.spark, self._pointer(version)))
+
+    def read(self) -> DataFrame:
+        """``items, tids, freq`` of every item."""
+        return tids_from_words(self.read_words()).select("items", "tids", "freq")
 
-    def _commit(self, frame: DataFrame) -> DataFrame:
+    def _commit(self, words: DataFrame) -> DataFrame:
         version = self.current_version() + 1
         data = f"{self.path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        frame.write.mode("error").parquet(data)
+        words.write.mode("error").parquet(data)
         _write_marker(self.spark, self._pointer(version), data)
-        return self.spark.read.parquet(data)
+        return self.read()
 
     def write_initial(self, rows: DataFrame) -> DataFrame:
-        return self._commit(index_rows(rows))
+        return self._commit(index_words(rows))
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        current = self.read()
-        update = index_rows(rows)
-        merged = current.alias("c").join(update.alias("u"), "items", "full_outer").select(
-            "items",
-            F.array_sort(
-                F.array_union(F.coalesce("c.tids", F.array().cast("array<bigint>")), F.coalesce("u.tids", F.array().cast("array<bigint>")))
-            ).alias("tids"),
-        )
-        return self._commit(merged.select("items", "tids", F.size("tids").cast("long").alias("freq")))
+        return self._commit(merge_words(self.read_words(), index_words(rows)))
 
 
 def incremental_index_update(
@@ -104,8 +112,8 @@ def incremental_index_update(
 class ResumableApriori:
     """Apriori that persists each finished level and resumes after a stop.
 
-    Level ``k`` is written to ``<folder>/level-k`` and then marked done by a
-    ``level-k.done`` file; a restarted run reads the finished levels and
+    Level ``k`` is written to a folder ``level-k-...`` and then marked done by
+    ``level-k.done``, which names it; a restarted run reads the finished levels and
     continues from the last one without recomputing it.
     """
 
@@ -117,15 +125,13 @@ class ResumableApriori:
 
     def finished_levels(self) -> int:
         k = 0
-        while _exists(self.spark, self._level_path(k + 1) + ".done"):
+        while _read_marker(self.spark, self._level_path(k + 1) + ".done"):
             k += 1
         return k
 
     def _finish(self, k: int, level: DataFrame) -> DataFrame:
-        path = self._level_path(k)
-        if _exists(self.spark, path):
-            # Left by a run stopped before its marker: this run made the level again.
-            path = f"{path}-{uuid.uuid4().hex[:8]}"
+        # A run stopped before its marker may have left this level; it is made again beside that.
+        path = f"{self._level_path(k)}-{uuid.uuid4().hex[:8]}"
         level.write.mode("error").parquet(path)
         _write_marker(self.spark, self._level_path(k) + ".done", path)
         return self.spark.read.parquet(path)
@@ -138,9 +144,10 @@ class ResumableApriori:
         content = baskets.agg(F.bit_xor(F.xxhash64("tid", "items"))).first()[0]
         settings = f"transactions {n}, threshold {min_count}, content {content}"
         marker = f"{self.folder}/settings"
-        if not _exists(self.spark, marker):
+        before = _read_marker(self.spark, marker)
+        if before is None:
             _write_marker(self.spark, marker, settings)
-        elif (before := _read_marker(self.spark, marker)) != settings:
+        elif before != settings:
             raise ValueError(f"{self.folder} holds levels of another run ({before}), not of this one ({settings})")
 
     def run(self, baskets: DataFrame, stop_after: int | None = None) -> DataFrame:

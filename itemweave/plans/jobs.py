@@ -154,15 +154,34 @@ def run_matrix_apriori_job(spark: SparkSession, tables_dir: str, min_support: fl
 
 @_cleans_up
 def mine_text_files(
-    spark: SparkSession, path: str, layout: str, min_support: float, method: str = "vertical", output: str | None = None
+    spark: SparkSession, path: str, layout: str, min_support: float, method: str = "vertical",
+    max_len: int | None = None, output: str | None = None,
 ) -> JobResult:
-    """Frequent itemsets of text files (see :func:`read_basket_files`), also written as ``[a,b], freq`` lines."""
+    """Frequent itemsets of text files (see :func:`read_basket_files`), also written as text lines.
+
+    With ``method='eclat'`` they come with the transactions that hold them.  A low
+    support on long lines gives very many itemsets; ``max_len`` (for ``vertical``,
+    ``apriori`` and ``eclat``) limits their length.  Lines without a transaction
+    id, which the ``tid`` layout skips, are written to a quarantine folder.
+    """
     folder = output or work_path(spark, "text-files")
-    rows = _save(spark, miners.MINERS[method](read_basket_files(spark, path, layout), min_support), folder)
-    write_lines(itemset_lines(rows), f"{folder}/lines")
-    report = {"path": path, "min_support": min_support, "n_itemsets": rows.count()}
+    outputs = {"lines": f"{folder}/lines", "rows": f"{folder}/rows"}
+    report = {"path": path, "min_support": min_support}
+    if layout == "tid":
+        outputs["quarantine"] = f"{folder}/quarantine"
+        bad = bad_tid_lines(spark.read.text(path).withColumn("line_id", F.lit(0)))
+        write_lines(bad.select("value"), outputs["quarantine"])
+        report["n_skipped_lines"] = spark.read.text(outputs["quarantine"]).count()
+    limit = {} if max_len is None else {"max_len": max_len}
+    found = miners.MINERS[method](read_basket_files(spark, path, layout), min_support, **limit)
+    rows = _save(spark, found.select("items", "freq", *(c for c in found.columns if c == "tids")), folder)
+    lines = itemset_lines(rows)
+    if "tids" in rows.columns:
+        lines = rows.select(tidset_line(F.col("items"), F.col("tids"), "set", " ").alias("value"))
+    write_lines(lines, outputs["lines"])
+    report["n_itemsets"] = rows.count()
     _write_report(spark, folder, report)
-    return JobResult(rows, report, {"lines": f"{folder}/lines", "rows": f"{folder}/rows"})
+    return JobResult(rows, report, outputs)
 
 
 @_cleans_up

@@ -99,13 +99,19 @@ def fpgrowth(baskets: DataFrame, thr=0.3, num_partitions: int | None = None) ->
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"))
 
 
+def trimmed_baskets(baskets: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """Baskets without the items that no candidate has, if they still can hold one of this length."""
+    used = candidates.select(F.explode("items").alias("item")).distinct()
+    return cut(restrict_baskets(baskets, used).filter(F.size("items") >= length))
+
+
 def apriori(baskets: DataFrame, thr, max_len: int | None = None, counting: str = "auto") -> DataFrame:
     """All frequent itemsets, level by level: generate, prune, count, filter.
 
     Level 2 is counted from pairs formed inside baskets; from level 3 on the
     candidates are the prefix join of the previous level, pruned by their
-    subsets, and counted either against the baskets cut down to frequent
-    items (``counting='baskets'``, for sparse data) or by intersecting the
+    subsets, and counted either against the baskets, which are cut down to the
+    candidates' items at each level (``counting='baskets'``, for sparse data), or by intersecting the
     tid bitmaps of each candidate's two parents (``'tidsets'``, for dense
     data, where every candidate would meet most baskets).  ``'auto'`` picks
     by the density of frequent items.
@@ -131,7 +137,8 @@ def apriori(baskets: DataFrame, thr, max_len: int | None = None, counting: str =
             pairs = in_basket_pairs(kept)
             counted = pairs.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
         else:
-            cands = prune_candidates(generate_candidates(levels[-1]), levels[-1])
+            cands = cut(prune_candidates(generate_candidates(levels[-1]), levels[-1]))
+            kept = trimmed_baskets(kept, cands, k + 1)
             counted = count_support(kept, cands, supports)
         nxt = cut(counted.where(F.col("freq") >= F.lit(min_count)))
         n_level = nxt.count()
@@ -227,7 +234,7 @@ def _grow_levels(
             )
             if inside:
                 known = cut(_encoded_pairs(enc))
-        level, words, size = grow(level, words, mode=mode, known=known, prune=k > 1)
+        level, words, size = grow(level, words, mode=mode, known=known)
         k += 1
         log.info("vertical level %d: %d itemsets", k, size)
         if size:
@@ -263,15 +270,15 @@ def eclat(baskets: DataFrame, thr, max_len: int | None = None) -> DataFrame:
     return decode_items(union_all(found), run.encoded).select("items", "tids", "freq")
 
 
-def vertical_itemsets(baskets: DataFrame, thr, mode: str = "mixed") -> DataFrame:
-    """``items, freq`` of every frequent itemset (no tids kept).
+def vertical_itemsets(baskets: DataFrame, thr, mode: str = "mixed", max_len: int | None = None) -> DataFrame:
+    """``items, freq`` of every frequent itemset, or of those with up to ``max_len`` items (no tids kept).
 
     Levels 1 and 2 are global; every class of frequent pairs (pairs sharing
     their first item) is then mined on its own, oversized classes first
     taking further global steps.
     """
-    run = vertical_levels(baskets, thr, mode=mode, max_len=2)
-    if len(run.levels) == 2:
+    run = vertical_levels(baskets, thr, mode=mode, max_len=max_len or 2)
+    if max_len is None and len(run.levels) == 2:
         level, words, _ = run.levels[-1]
         run.extra = mine_classes(level, words, mode=mode)
     return _decoded_itemsets(run, baskets)
@@ -286,26 +293,34 @@ def frequent_k_itemsets(baskets: DataFrame, k: int, thr) -> DataFrame:
     return decode_items(tids_from_words(words), run.encoded).select("items", "tids", "freq")
 
 
-def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
-    """``items, freq, rank`` of the ``k`` best supported itemsets of two or more items.
+def top_threshold(baskets: DataFrame, k: int) -> int:
+    """The support of the ``k``-th best pair, below which none of the ``k`` best itemsets can fall.
 
-    Itemsets tied with the last one are returned too.  No threshold is needed:
-    the ``k``-th best pair of the most popular items has a support that the
-    answer can't fall below, and everything from there on is mined.
+    Pairs of the most popular items give a first bound.  A pair that reaches it has
+    no rarer items, so the search widens to all items that do.  With fewer than
+    ``k`` pairs it is 1, as every itemset competes.
     """
-    baskets = cut(baskets)
     supports = cut(item_supports(baskets))
-    n_items, popular = supports.count(), k
+    n_items, popular, lowest = supports.count(), k, 1
     while True:
-        best = supports.orderBy(F.desc("freq"), "item").limit(popular)
+        best = supports.filter(F.col("freq") >= lowest).orderBy(F.desc("freq"), "item").limit(popular)
         pairs = in_basket_pairs(restrict_baskets(baskets, best, popular)).groupBy("items").agg(F.count("*").alias("freq"))
-        found, lowest = pairs.orderBy(F.desc("freq")).limit(k).agg(F.count("*"), F.min("freq")).first()
-        if found == k or popular >= n_items:
-            break
+        found, least = pairs.orderBy(F.desc("freq")).limit(k).agg(F.count("*"), F.min("freq")).first()
+        lowest = max(lowest, least) if found == k else lowest
+        if popular >= n_items or supports.filter(F.col("freq") >= lowest).count() <= popular:
+            return lowest
         popular *= 4
-    # With fewer than k pairs baskets are small, and every itemset competes.
-    mined = vertical_itemsets(baskets, Threshold(min_count=lowest if found == k else 1)).filter(F.size("items") >= 2)
-    mined = cut(mined)
+
+
+def top_itemsets(baskets: DataFrame, k: int) -> DataFrame:
+    """``items, freq, rank`` of the ``k`` best supported itemsets of two or more items.
+
+    Itemsets tied with the last one are returned too.  No threshold is needed:
+    see :func:`top_threshold`.
+    """
+    baskets = cut(baskets)
+    lowest = top_threshold(baskets, k)
+    mined = cut(vertical_itemsets(baskets, Threshold(min_count=lowest)).filter(F.size("items") >= 2))
     greater = Window.orderBy(F.desc("freq")).rowsBetween(Window.unboundedPreceding, -1)
     # One row for each support value, not for each itemset.
     ranks = mined.groupBy("freq").agg(F.count("*").alias("_n")).withColumn("rank", F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1)
@@ -350,16 +365,16 @@ def svt(
 
     Items are coded by rising support, so the early tidsets of each class are
     the small ones.  Pairs are counted inside baskets, triples by one global
-    step, and each class of 3-itemsets is then mined on its own; every
-    itemset switches to a diffset once that is the smaller form.
+    step, and each class of 3-itemsets is then mined on its own.  A whole class
+    switches to diffsets once these are smaller than its tidsets.
     """
-    run = vertical_levels(baskets, thr, mode="mixed", order="asc", max_len=3, pairs="inside", on_items=on_items)
+    run = vertical_levels(baskets, thr, mode="class", order="asc", max_len=3, pairs="inside", on_items=on_items)
     if report is not None:
         report.n_transactions, report.min_count = run.n_transactions, run.min_count
         report.n_frequent_items = run.encoded.n_items if run.encoded else 0
     if len(run.levels) == 3:
         level, words, _ = run.levels[-1]
-        run.extra = mine_classes(level, words, mode="mixed")
+        run.extra = mine_classes(level, words, mode="class")
     return _decoded_itemsets(run, baskets)
 
 
@@ -406,6 +421,7 @@ def grouped_itemsets(baskets: DataFrame, min_support, mode: str = "mixed") -> Da
 MINERS = {
     "fpgrowth": fpgrowth,
     "apriori": apriori,
+    "eclat": eclat,
     "vertical": vertical_itemsets,
     "peclat": peclat,
     "svt": svt,

@@ -251,7 +251,8 @@ def merge_tidsets(spark: SparkSession, tables_dir: str, split_at: str = "2026-02
     cut_time = F.to_timestamp(F.lit(split_at))
     before = rows.where(F.col("event_time") < cut_time)
     rest = rows.where(~(F.col("event_time") < cut_time) | F.col("event_time").isNull())
-    return indexes.merge_tidsets(indexes.index_rows(before), indexes.index_rows(rest))
+    merged = indexes.merge_words(indexes.index_words(before), indexes.index_words(rest))
+    return tids_from_words(merged).select("items", "tids", "freq")
 
 
 def _pair_level(baskets: DataFrame, min_support):
@@ -284,7 +285,7 @@ def extend_tidsets(spark: SparkSession, tables_dir: str, min_support: float = 0.
     if len(run.levels) < 2:
         return miners.empty_vertical(baskets)
     level, words, _ = run.levels[1]
-    nxt, nxt_words, size = grow(level, words, mode="tidset", prune=False)
+    nxt, nxt_words, size = grow(level, words, mode="tidset")
     if size == 0:
         return miners.empty_vertical(baskets)
     return decode_items(tids_from_words(nxt_words), run.encoded).select("items", "tids", "freq")

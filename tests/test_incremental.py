@@ -37,3 +37,21 @@ def test_resume_refuses_levels_of_another_threshold(spark, tmp_path):
     incremental.ResumableApriori(spark, str(tmp_path / "run"), 0.9).run(baskets)
     with pytest.raises(ValueError, match="another run"):
         incremental.ResumableApriori(spark, str(tmp_path / "run"), 0.1).run(baskets)
+
+
+def test_markers_that_a_stopped_run_left_unfinished_are_written_again(spark, tmp_path):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b"]), (3, ["b"])], "tid long, items array<string>")
+    folder = tmp_path / "run"
+    whole = as_rows(incremental.ResumableApriori(spark, str(folder), 0.5).run(baskets), "items", "freq")
+    # As if the runs had stopped while they wrote the marker.
+    for name in ("settings", "level-2.done"):
+        (folder / name / "_SUCCESS").unlink()
+    job = incremental.ResumableApriori(spark, str(folder), 0.5)
+    assert job.finished_levels() == 1
+    assert as_rows(job.run(baskets), "items", "freq") == whole and job.finished_levels() >= 2
+    table = incremental.IndexTable(spark, str(tmp_path / "index"))
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "tid long, item string")
+    table.write_initial(rows)
+    table.upsert(rows)
+    (tmp_path / "index" / "_current-000002" / "_SUCCESS").unlink()
+    assert table.current_version() == 1 and as_rows(table.upsert(rows), "tids") == [((1,),)]

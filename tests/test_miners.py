@@ -127,6 +127,24 @@ def test_oversized_classes_lose_no_itemsets(spark, monkeypatch, cells):
     monkeypatch.setattr(classes, "LOCAL_CLASS_CELLS", cells)
     for method in ("vertical", "peclat", "svt"):
         assert mined(miners.MINERS[method](baskets(spark, list(enumerate(rows))), 12)) == expected
+    tids = {tuple(r["items"]): r["tids"] for r in miners.eclat(baskets(spark, list(enumerate(rows))), 12).collect()}
+    assert tids == brute_force_tids({k: set(r) for k, r in enumerate(rows)}, 12)
+
+
+def test_shared_classes_and_small_batches_change_nothing(spark, monkeypatch):
+    """Classes are mined by many tasks, dealt into parts by word, and leave in batches of few bytes."""
+    from itemweave.operators import class_words, classes
+
+    rows = random_baskets(6, 400, 9, 8, hot="a")
+    monkeypatch.setattr(classes, "TASK_WORK", 60)
+    monkeypatch.setattr(classes, "BYTES_TOGETHER", 200)
+    monkeypatch.setattr(class_words, "PART_CELLS", 8)
+    monkeypatch.setattr(class_words, "CELLS_TOGETHER", 10)
+    df = baskets(spark, list(enumerate(rows)))
+    for mode in ("tidset", "mixed", "class"):
+        assert mined(miners.vertical_itemsets(df, 30, mode)) == brute_force_itemsets([set(r) for r in rows], 30)
+    tids = {tuple(r["items"]): r["tids"] for r in miners.eclat(df, 30).collect()}
+    assert tids == brute_force_tids({k: set(r) for k, r in enumerate(rows)}, 30)
 
 
 def test_frequent_items_are_reported_before_deeper_levels(spark, five, monkeypatch):

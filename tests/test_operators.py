@@ -218,6 +218,27 @@ def test_text_files_are_mined_in_their_layout(spark, tmp_path):
     assert [tuple(r) for r in mined.frame.collect()] == [(["a"], 2)]
     assert [r["value"] for r in spark.read.text(mined.outputs["lines"]).collect()] == ["[a], 2"]
     assert [tuple(r) for r in mine_text_files(spark, str(tmp_path / "cells.txt"), "matrix", 0.5).frame.collect()] == [(["3"], 2)]
+    assert sorted(r["value"] for r in spark.read.text(mined.outputs["quarantine"]).collect()) == ["", "x a"]
+    held = mine_text_files(spark, str(tmp_path / "tids.txt"), "tid", 0.1, method="eclat", max_len=1)
+    assert sorted(map(tuple, held.frame.collect())) == [(["a"], 2, [1, 2]), (["b"], 1, [1]), (["c"], 1, [1])]
+    assert "a:{1, 2}" in [r["value"] for r in spark.read.text(held.outputs["lines"]).collect()]
+
+
+def test_top_itemsets_are_mined_from_the_support_of_the_last_pair(spark):
+    from itemweave.plans.miners import top_threshold
+
+    # The two most popular items are never bought together.
+    rows = [["a"]] * 90 + [["b"]] * 80 + [["c", "d"]] * 50 + [["c", "e"]] * 20
+    baskets = spark.createDataFrame(list(enumerate(rows)), "tid long, items array<string>")
+    assert [top_threshold(baskets, k) for k in (1, 2, 3)] == [50, 20, 1]
+
+
+def test_apriori_trims_baskets_to_what_candidates_need(spark):
+    from itemweave.plans.miners import trimmed_baskets
+
+    baskets = spark.createDataFrame([(1, ["a", "b", "c", "x"]), (2, ["a", "b", "x"]), (3, ["x"])], "tid long, items array<string>")
+    candidates = spark.createDataFrame([(["a", "b", "c"],)], "items array<string>")
+    assert [tuple(r) for r in trimmed_baskets(baskets, candidates, 3).collect()] == [(1, ["a", "b", "c"])]
 
 
 def test_large_classes_are_paired_in_blocks(spark, monkeypatch):
