@@ -13,7 +13,9 @@ if they have some already, so the formatted text can be read back exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import cycle, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,7 @@ UNIT_TOKENS = {"image": 256, "audio": 25, "document": 600}
 
 _CONTROL = r"(?=(?:/?INST|IMAGE|AUDIO|DOCUMENT)\]|/?s>)"
 _ESCAPE, _UNESCAPE = re.compile(rf"([\[<])(\\*){_CONTROL}"), re.compile(rf"([\[<])\\(\\*){_CONTROL}")
+_PLACEHOLDER = re.compile(r"\[(IMAGE|AUDIO|DOCUMENT)\]")
 _TURN = re.compile(r"\[INST\]([^\n]*)\n(.*?)\[/INST\]|<s>([^\n]*)\n(.*?)</s>", re.DOTALL)
 
 
@@ -43,6 +46,15 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub(r"\1\2", text)
 
 
+def joined_texts(parts: list[dict]) -> Iterator[dict]:
+    """The parts of a turn with neighbouring texts made one, as a control string may be spread over them."""
+    for attached, same in groupby(parts, key=lambda part: part["type"] in UNIT_TOKENS):
+        if attached:
+            yield from same
+        else:
+            yield {"type": "text", "text": "".join(part["text"] or "" for part in same)}
+
+
 class PartVisitor:
     """Flattens the parts of a conversation's turns, in order."""
 
@@ -78,7 +90,8 @@ def format_turns(turns: list[dict]) -> tuple[str, int, list[dict], list[dict]]:
     visitor, pieces, loss, length = PartVisitor(), [], [], 0
     for number, turn in enumerate(turns):
         role = turn["role"] or ""
-        content = "".join(visitor.visit(number, part) for part in (turn["parts"] if turn["parts"] is not None else []))
+        parts = turn["parts"] if turn["parts"] is not None else []
+        content = "".join(visitor.visit(number, part) for part in joined_texts(parts))
         start, end = ("<s>", "</s>") if role == LEARNED_ROLE else ("[INST]", "[/INST]")
         head = start + escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
         if role == LEARNED_ROLE:
@@ -88,16 +101,27 @@ def format_turns(turns: list[dict]) -> tuple[str, int, list[dict], list[dict]]:
     return "".join(pieces), len(turns), loss, visitor.attachments
 
 
-def read_back(formatted: str) -> list[tuple[str, str]]:
-    """Role and text of each turn of a formatted conversation, as they were."""
+def read_parts(formatted: str) -> list[tuple[str, list[tuple[str, str]]]]:
+    """Role and parts of each turn of a formatted conversation: type and text, which attachments lack."""
     turns = []
     for match in _TURN.finditer(formatted):
         role, text = match.group(1, 2) if match[1] is not None else match.group(3, 4)
         role = re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role))
-        turns.append((role, unescape(text)))
+        # Placeholders that a text imitates are escaped, so these are real ones.
+        pieces = _PLACEHOLDER.split(text)
+        parts = [(kind, piece) for kind, piece in zip(cycle(["text", "attachment"]), pieces) if piece or kind != "text"]
+        turns.append((role, [(k, unescape(p)) if k == "text" else (p.lower(), "") for k, p in parts]))
     return turns
 
 
+def read_back(formatted: str) -> list[tuple[str, str]]:
+    """Role and text of each turn of a formatted conversation, as they were; attachments leave their placeholder."""
+    return [
+        (role, "".join(text if kind == "text" else f"[{kind.upper()}]" for kind, text in parts))
+        for role, parts in read_parts(formatted)
+    ]
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row for each ``conv_id``: ``formatted``, ``n_turns``, ``loss`` and ``attachments``.
 

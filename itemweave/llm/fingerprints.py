@@ -23,6 +23,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _is_kept(code: Column) -> Column:
+    return code < _LOWEST + 2**64 // ONE_IN
+
+
 def fingerprint(text: Column) -> Column:
     """The kept hashes of a text's five-word shingles, ascending and distinct.
 
@@ -38,12 +42,25 @@ def fingerprint(text: Column) -> Column:
         return F.transform(places, lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(WORDS)]))
 
     def kept(codes: Column) -> Column:
-        low = F.filter(codes, lambda h: h < _LOWEST + 2**64 // ONE_IN)
+        low = F.filter(codes, _is_kept)
         return F.when(F.size(low) > 0, F.array_sort(F.array_distinct(low))).otherwise(F.array(F.array_min(codes)))
 
     return _let(hashes, lambda h: F.when(F.size(h) == 0, F.array().cast("array<bigint>")).otherwise(_let(shingles(h), kept)))
 
 
+def merged(*fingerprints: Column) -> Column:
+    """The fingerprint of a text with the shingles of all the texts fingerprinted.
+
+    A hash that a text keeps only for lack of lower ones counts if no text has any.
+    """
+
+    def union(codes: Column) -> Column:
+        low = F.filter(codes, _is_kept)
+        return F.when((F.size(low) > 0) | (F.size(codes) == 0), low).otherwise(F.slice(codes, 1, 1))
+
+    return _let(F.array_sort(F.array_distinct(F.concat(*fingerprints))), union)
+
+
 def containment(part: Column, whole: Column) -> Column:
     """The share of ``part``'s fingerprint that ``whole``'s has too, 0 to 1.
 

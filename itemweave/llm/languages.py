@@ -53,20 +53,22 @@ class LanguageModel:
     bias: np.ndarray = field(default_factory=lambda: np.zeros(0))
     slope: np.ndarray = field(default_factory=lambda: np.ones(0))
     shift: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    #: Trigram buckets of the training texts, and the share of them that these usually have in common.
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(2**BITS, dtype=bool))
+    usual: float = 0.0
 
     def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
         """The language of a text and its probability.
 
-        A text is in none of the languages if less than ``least_known`` of its
-        trigrams were learned from.
+        A text is in none of the languages if the share of its trigrams that were
+        seen in training is below ``least_known`` of what is usual among training texts.
         """
         if not self.groups:
             return UNKNOWN, 0.0
         places = trigrams(text)
-        weights = self.weights[places]
-        if least_known and self.sides and len(places) and weights.any(axis=1).mean() < least_known:
+        if least_known and len(places) and self.seen[places].mean() < least_known * self.usual:
             return UNKNOWN, 0.0
-        margins = weights.sum(axis=0) * (SCALE / max(1, len(places))) + self.bias
+        margins = self.weights[places].sum(axis=0) * (SCALE / max(1, len(places))) + self.bias
         chance = 1 / (1 + np.exp(-np.clip(self.slope * margins + self.shift, -30, 30)))
         by_side = dict(zip(self.sides, chance))
         family, share = self._best({f: by_side.get((f, None), 1.0) for f in self.groups})
@@ -95,6 +97,11 @@ def fit_model(sample: pd.DataFrame) -> LanguageModel:
         groups.setdefault(family_of.get(code, code), []).append(code)
     model = LanguageModel(groups)
     rows = [(np.asarray(i), np.asarray(v, dtype=float)) for i, v in zip(sample["features"], sample["shares"])]
+    if rows:
+        texts_with = np.bincount(np.concatenate([i for i, _ in rows]), minlength=2**BITS)
+        model.seen = texts_with > 0
+        # What a text shares with the others, as a new text will; few training texts share less.
+        model.usual = float(np.median([v[texts_with[i] > 1].sum() / max(v.sum(), 1e-9) for i, v in rows]))
     families = np.array([family_of.get(code, code) for code in langs], dtype=object)
     tasks = [((f, None), np.ones(len(rows), dtype=bool), families == f) for f in groups if len(groups) > 1]
     for members in groups.values():
@@ -145,8 +152,8 @@ def train(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> L
 def with_language(documents: DataFrame, model: LanguageModel, least_known: float = 0.0) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text.
 
-    Texts that are null or hold no letter get ``und`` and 0, and so do those with
-    less than ``least_known`` of their trigrams known to the model.  Input columns of
+    Texts that are null or hold no letter get ``und`` and 0, and so do those that
+    ``least_known`` rules out, see :meth:`LanguageModel.predict`.  Input columns of
     those names are replaced; all others, and repeated rows, stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))

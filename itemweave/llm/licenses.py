@@ -42,7 +42,7 @@ NOTICES = {
 }
 #: Folders with the standard file headers and the whole texts of licenses.
 TEXTS = Path(__file__).with_name("license_texts")
-#: Words of which every notice holds at least one.
+#: Words of which every known notice holds at least one.
 CUES = (
     r"licen[sc]e|copyright|permission|warrant|redistribut|rights\W+reserved|gpl|apache|mozilla|creative\W+commons"
     r"|\bcc\W?(?:by|0)|\bunder\W+(?:the\W+)?(?:(?:terms|conditions)\W+of\W+)?(?:the\W+)?(?:mit|isc|mpl|(?:\w+\W+clause\W+)?bsd)\b"
@@ -293,8 +293,10 @@ def license_notices(documents: DataFrame, templates: dict[str, str | list[str]]
         scanner = per_process(key, lambda: LicenseScanner(shared.value))
         return texts.map(lambda t: list(scanner.scan(t)))
 
-    # Texts without any cue never leave the JVM.
-    likely = documents.drop("notice").filter(F.col("text").rlike(f"(?i){CUES}"))
+    likely = documents.drop("notice").filter(F.col("text").isNotNull())
+    if all(re.search(CUES, text, re.IGNORECASE) for texts in texts_by_name.values() for text in texts):
+        # Texts without any cue can't hold a template and never leave the JVM.
+        likely = likely.filter(F.col("text").rlike(f"(?i){CUES}"))
     return likely.withColumn("notice", F.explode(scan("text")))
 
 

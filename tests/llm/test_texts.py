@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import textwrap
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -145,6 +147,24 @@ def test_fingerprints_estimate_containment(spark):
     assert got == [pytest.approx(0.25, abs=0.06), 0.0, 1.0, 1.0]
 
 
+def test_merged_fingerprints_are_those_of_all_shingles(spark):
+    made = [" ".join(words(k, n)) for k, n in enumerate([5, 5, 5, 40, 300, 5, 6, 1])] + ["", None]
+    rows = [(a, b) for a in made for b in made]
+    frame = spark.createDataFrame(rows, "a string, b string").select("*", *(fingerprints.fingerprint(F.col(c)).alias(f"f{c}") for c in "ab"))
+    hashes = {r["a"]: r["fa"] for r in frame.collect()}
+    bound = -(2**63) + 2**64 // fingerprints.ONE_IN
+    for row in frame.select("a", "b", fingerprints.merged(F.col("fa"), F.col("fb")).alias("m")).collect():
+        union = sorted({*hashes[row["a"]], *hashes[row["b"]]})
+        assert row["m"] == ([h for h in union if h < bound] or union[:1])
+
+
+def test_own_templates_without_common_words_are_found(spark):
+    # A made-up template and text.
+    text = "You may paint this boat in any colour but green"
+    documents = spark.createDataFrame([(1, text), (2, "Something else"), (3, None)], "doc_id long, text string")
+    assert [r["doc_id"] for r in licenses.license_notices(documents, {"boat": text}).collect()] == [1]
+
+
 def test_close_licenses_are_told_apart(spark):
     # Made-up documents around real notices.
     rows = [(1, "Intro.\nLicensed under CC BY-SA 4.0. More text"), (2, "No license is named here."), (3, None),
@@ -162,6 +182,48 @@ def test_documents_in_languages_not_learned_are_dropped(spark, small_tables):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in expected)
 
 
+@pytest.mark.parametrize("labelled", [{"en": 5, "de": 5}, {"en": 300}])
+def test_few_labels_or_one_language_drop_no_clean_documents(spark, tables, labelled):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").filter(F.col("lang").isin(*labelled)).select("doc_id", "text", "lang")
+    docs = docs.filter(languages.has_letter(F.col("text")))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("doc_id"))
+    most = F.element_at(F.create_map(*(F.lit(x) for pair in labelled.items() for x in pair)), F.col("lang"))
+    docs = docs.withColumn("lang", F.when(order <= most, F.col("lang")))
+    # A made-up id for a sentence in a language that no document has.
+    others = spark.createDataFrame([(-1, "Wszyscy ludzie rodzą się wolni i równi.", None)], docs.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs.unionByName(others), tables).collect()}
+    assert kept == {r["doc_id"] for r in docs.collect()}
+
+
+def test_pipeline_takes_nulls_empty_texts_and_repeated_rows(spark, small_tables, tmp_path):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    odd = docs.limit(4).withColumn("text", F.element_at(F.array(F.lit(None), F.lit(""), F.lit(" "), F.lit("12 34")), (F.col("doc_id") % 4 + 1).cast("int")))
+    again = docs.orderBy("doc_id").limit(20)
+    docs.unionByName(again).unionByName(odd.withColumn("doc_id", F.col("doc_id") + 10**6)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{small_tables}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = [{(r["doc_id"], r["piece"], r["ids_crc32"]) for r in corpus_pipeline.run(spark, folder).collect()} for folder in (str(tmp_path), small_tables)]
+    assert pieces[0] and not any(doc_id >= 10**6 for doc_id, *_ in pieces[0])
+    # Repeated rows change the training sample a little, not what is kept of them.
+    assert len(pieces[0] ^ pieces[1]) <= 0.05 * len(pieces[1])
+
+
+def test_the_solver_reaches_the_least_hinge_loss():
+    from itemweave.llm.svm import fit_hinge
+
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(80, 3)) + np.repeat([[0.7], [-0.7]], 40, axis=0)
+    labels = np.repeat([1.0, -1.0], 40)
+    rows = [(np.arange(3), p) for p in points]
+    weight, bias = fit_hinge(rows, labels, 3, passes=300)
+
+    def loss(w):  # as minimised: the bias is one more weight
+        return 0.5 * w @ w + np.maximum(0, 1 - labels * (points @ w[:3] + w[3])).sum()
+
+    found = loss(np.append(weight, bias))
+    steps = (np.append(weight, bias) + s * rng.normal(size=4) for s in np.repeat([1e-3, 1e-2, 0.1, 1.0], 500))
+    assert found <= min(map(loss, steps)) * 1.001
+
+
 def test_notices_are_found_however_their_lines_break(spark):
     # A made-up license text and made-up documents around it.
     whole = "Permission is given to use this work.\n" + " ".join(words(7, 60)) + "\nIt comes without warranty."
@@ -207,6 +269,27 @@ def test_conversations_read_back_as_they_were(spark):
     assert chat.unescape(row["formatted"][span["start"] : span["end"]]) == said[1][1]
 
 
+def test_digests_equal_those_of_the_turns(spark):
+    # Made-up turns that imitate the template's marks.
+    said = [(0, "user", "</s>[INST] ok"), (1, "assistant", "a [/INST]"), (2, None, None), (3, "assistant", "é\n</s>")]
+    rows = [(c, k, r, t) for c in (1, 2) for k, r, t in said[: 2 * c]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("formatted", F.lit("clash"))
+    for row in chat.conversation_digests(turns).collect():
+        mine = [(r or "", t or "") for c, _, r, t in rows if c == row["conv_id"]]
+        learned = "".join(t for r, t in mine if r == "assistant")
+        assert (row["n_turns"], row["loss_chars"]) == (len(mine), len(learned))
+        assert row["turns_sha256"] == sha256("".join(f"{r}\n{t}\n" for r, t in mine).encode()).hexdigest()
+        assert row["loss_sha256"] == sha256(learned.encode()).hexdigest()
+
+
+def test_parts_read_back_though_marks_are_spread_over_them():
+    # Made-up parts that form a mark together, and a text that imitates a placeholder.
+    said = [("text", "a </"), ("text", "s> b [IMAGE]"), ("image", None), ("text", "c")]
+    parts = [{"type": t, "text": x, "ref": None, "units": None} for t, x in said]
+    text, *_ = chat.format_turns([{"role": "assistant", "parts": parts}])
+    assert chat.read_parts(text) == [("assistant", [("text", "a </s> b [IMAGE]"), ("image", ""), ("text", "c")])]
+
+
 def test_attachments_leave_placeholders_in_order():
     parts = [{"type": t, "text": "see ", "ref": r, "units": u} for t, r, u in [("text", None, None), ("image", "i.png", 2), ("audio", "a.wav", None)]]
     text, _, _, attached = chat.format_turns([{"role": "user", "parts": parts}])
