@@ -16,31 +16,37 @@ from itemweave.llm.common import table
 from itemweave.session import saved
 
 
-#: Share of a text's trigrams that the learned languages must have.  Held-out documents in
-#: these languages had 0.69 or more, sentences in Polish, Russian and Chinese 0.26 or less.
-#: Close relatives of a learned language can have as much as the language itself.
-LEAST_KNOWN = 0.5
+#: Least share of a text's trigrams that labelled texts must have, compared with what these have
+#: in common.  Clean documents had 0.43 or more, with five labelled texts or thousands, sentences
+#: in Polish, Russian and Chinese 0.29 or less.  Finnish ones had up to 0.62 and can stay.
+LEAST_KNOWN = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in the languages that ``docs`` are labelled with; texts without letters go."""
+    """Keep documents in the languages that ``docs`` are labelled with.
+
+    Null and empty texts, and others without letters, go.  Without any label all go.
+    """
     found = languages.with_language(docs, languages.train(docs), LEAST_KNOWN)
     return found.filter(found["lang_pred"] != languages.UNKNOWN).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that the quality model predicts to be good."""
+    """Keep documents that the quality model predicts to be good, whatever their form; repeated rows share their fate."""
     model = quality.train(docs, table(spark, tables_dir, "labels"))
     return quality.with_quality(docs, model).filter("predicted = 1").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% or more of its shingles."""
+    """Keep one document of each group that shares 80% or more of its shingles.
+
+    Of repeated rows one stays; documents without words are in no group and stay.
+    """
     return near_duplicates.with_near_duplicates(docs, 80).filter("is_first").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences; one row for each piece."""
+    """Place the documents' tokens in sequences; one row for each piece.  Null and empty texts have one token."""
     return packing.pack(packing.token_pieces(docs, read_vocabulary()))
 
 
