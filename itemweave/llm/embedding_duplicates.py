@@ -5,9 +5,11 @@ projection.  Vectors close to a split go to both sides, so neighbours are rarely
 parted, and several trees make up for the splits that do part them.  Vectors are
 compared within leaves only, exactly, and links are united into groups.
 
-The trees are fitted on a bounded sample; all vectors are sent through them.
-Vectors of each size have trees of their own, as only they can be compared.  A
-leaf that is too large for one task is compared by pairs of blocks.
+The upper levels of the trees are fitted on a bounded sample, and all vectors are
+sent through them.  Where more vectors need more levels, these are split at the
+medians of all vectors in a leaf, so leaves don't grow with the table.  Vectors of
+each size have trees of their own, as only they can be compared.  A leaf of
+vectors too close to be parted is compared by pairs of blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemweave.llm.common import table, vectorized
@@ -28,6 +30,8 @@ TREES = 6
 SAMPLE = 20_000
 #: Vectors of a leaf, and fitted vectors below which a node is not split.
 LEAF, LEAST_FITTED = 1000, 40
+#: A leaf with so many times ``LEAF`` vectors is split once more, unless most of them lie at the split.
+MOST_LEAVES = 4
 #: Vectors in one block of a large leaf.
 BLOCK = 1000
 #: Width of the overlap at a split, in usual projected distances of two linked vectors.
@@ -97,6 +101,49 @@ def leaves_of(vectors: np.ndarray, forest: list[dict[int, Split]], overlap: floa
     return found
 
 
+@vectorized("double")
+def _along(units: pd.Series, leaves: pd.Series) -> pd.Series:
+    """The projection of each vector on the direction at which its leaf is split."""
+    found = np.empty(len(units))
+    for leaf, places in leaves.groupby(leaves).indices.items():
+        vectors = np.stack(units.iloc[places].to_numpy())
+        direction = np.random.default_rng(int(leaf)).standard_normal(vectors.shape[1])
+        found[places] = vectors @ (direction / np.linalg.norm(direction))
+    return pd.Series(found)
+
+
+def split_large_leaves(placed: DataFrame, overlap: Column, levels: int) -> DataFrame:
+    """Replace large leaves in ``leaves`` of ``node, unit, copies`` by their sides, up to ``levels`` times.
+
+    As above a leaf, vectors within ``overlap`` of the median go to both sides.
+    """
+    closed = None  # leaves that a split would not part
+    for _ in range(levels):
+        places = placed.select("node", F.explode("leaves").alias("leaf"))
+        large = places.groupBy("leaf").count().filter(F.col("count") > MOST_LEAVES * LEAF).select("leaf")
+        large = cut(large if closed is None else large.join(closed, "leaf", "left_anti"))
+        if not large.count():
+            break
+        in_large = placed.select("node", "unit", F.explode("leaves").alias("leaf")).join(large, "leaf")
+        along = cut(in_large.select("node", "leaf", _along("unit", "leaf").alias("along"), overlap.alias("overlap")))
+        middles = along.groupBy("leaf").agg(F.percentile_approx("along", 0.5).alias("middle"))
+        from_middle = F.col("along") - F.col("middle")
+        sided = along.join(middles, "leaf").select("node", "leaf", from_middle.alias("away"), "overlap")
+        parted = cut(sided.groupBy("leaf").agg((F.avg((F.abs("away") < F.col("overlap")).cast("int")) < 0.5).alias("parted")))
+        stuck = parted.filter("NOT parted").select("leaf")
+        closed = stuck if closed is None else closed.unionByName(stuck)
+        # The sides of node n are 2n and 2n + 1; the node fills the low 32 bits.
+        left = F.col("leaf") + F.col("leaf").bitwiseAND(F.lit(2**32 - 1))
+        sides = F.array(
+            F.when(F.col("away") < F.col("overlap"), left), F.when(F.col("away") >= -F.col("overlap"), left + 1)
+        )
+        moved = sided.join(parted.filter("parted"), "leaf").select("node", F.explode(F.array_compact(sides)).alias("leaf"))
+        stay = places.join(parted.filter("parted"), "leaf", "left_anti")
+        leaves = stay.unionByName(moved).groupBy("node").agg(F.collect_list("leaf").alias("leaves"))
+        placed = cut(placed.drop("leaves").join(leaves, "node"))
+    return placed
+
+
 def _leaf_links(min_cosine: float):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         nodes, copies, block = (frame[c].to_numpy() for c in ("node", "copies", "block"))
@@ -168,6 +215,10 @@ def with_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9) -> DataFra
         return found
 
     placed = cut(distinct.withColumn("leaves", leaves("unit")))
+    # The sample fills leaves down to this level; larger tables need more.
+    fitted = int(np.log2(SAMPLE / LEAST_FITTED)) - 1
+    levels = max([int(np.ceil(np.log2(count / LEAF))) - fitted for _, count in sizes], default=0)
+    placed = split_large_leaves(placed, OVERLAP * F.sqrt((2 - 2 * min_cosine) / F.size("unit")), levels)
     in_leaf = placed.withColumn("leaf", F.explode("leaves"))
     blocks = in_leaf.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     pairs = (

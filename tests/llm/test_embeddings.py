@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from itemweave.llm import embedding_duplicates as embeddings
 
@@ -36,3 +37,29 @@ def test_vectors_of_every_size_are_compared(spark, monkeypatch):
     found = {r["vec_id"]: r for r in embeddings.with_similar_vectors(frame).collect()}
     assert all(found[k]["component_id"] == k // 2 * 2 for k in found) and len(found) == len(vectors)
     assert all(r["n_links"] == 1 for r in found.values())
+
+
+def test_leaves_stay_small_when_the_sample_runs_out(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAF", 20)
+    monkeypatch.setattr(embeddings, "SAMPLE", 160)
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((1500, 48)), 2, axis=0)
+    vectors[1::2] += 0.42 * rng.standard_normal((1500, 48))  # cosines near 0.9
+    largest = []
+    split = embeddings.split_large_leaves
+
+    def watched(placed, *args):
+        split_up = split(placed, *args)
+        for table in (placed, split_up):
+            counts = table.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
+            largest.append(counts.agg(F.max("count")).first()[0])
+        return split_up
+
+    monkeypatch.setattr(embeddings, "split_large_leaves", watched)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.with_similar_vectors(frame).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert largest[0] > 500 and largest[1] <= 300
+    assert expected.sum() > 500 and sum(found.values()) >= 0.95 * expected.sum()
+    assert all(found[k] <= n for k, n in enumerate(expected))
