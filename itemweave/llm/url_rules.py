@@ -81,10 +81,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     whole = F.sha2(F.concat("suffix", F.substring("path", F.lit(1), F.col("path_length"))), 256)
     hits = expressions.join(broadcast_if_small(known, n_rules), "prefix").filter(whole == F.col("digest"))
     strongest = F.max(F.struct(F.length("rule"), "host_length", "rule", "verdict")).alias("best")
-    decided = hits.groupBy("host", "path").agg(strongest)
+    decided = hits.groupBy("host", "path").agg(strongest).select("host", "path", "best.rule", "best.verdict")
     return (
         parted.join(decided, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(otherwise))})
+        .withColumn("verdict", F.coalesce("verdict", F.lit(otherwise)))
         .select(*pages.drop(*added).columns, *added)
     )
 

@@ -133,7 +133,7 @@ def test_longest_rule_wins_on_host_suffix_and_path_start(spark):
         "http://b.com/adverts/1": "b.com/ad", "http://b.com/a": None, "b.com/ad": None, None: None,
         "http://c.net/" + "x/" * 5000: "net/",
     }
-    pages = spark.createDataFrame([(u, 1) for u in expected] * 2, "url string, rule int")
+    pages = spark.createDataFrame([(u, 1, 1) for u in expected] * 2, "url string, rule int, best int")
     judged = url_rules.judge_urls(pages, rules).collect()
     assert len(judged) == 2 * len(expected) and {r["url"]: r["rule"] for r in judged} == expected
 
