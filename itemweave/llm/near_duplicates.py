@@ -7,8 +7,11 @@ gathered into clusters, and the full shingle sets within each cluster are
 compared exactly.
 
 Copies are one set from the start.  A cluster that is too large for one task is
-split into blocks, and every pair of blocks is compared by a task of its own, so
-no link is lost and no task holds more than two blocks.
+split into blocks.  Each block is first compared within itself and with a few
+sets that stand for the whole cluster, which joins most near copies.  What is
+left are bands whose texts are in different groups by then: their rarer groups
+are compared with all others, again by blocks.  So the work on near copies of
+one text grows with their number, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemweave.llm.common import table, vectorized
@@ -32,6 +35,8 @@ BAND_ROWS = 8
 MISS = 1e-4
 #: Shingles in one block of a cluster.
 BLOCK_SHINGLES = 500_000
+#: Sets that stand for a cluster of several blocks.
+REPRESENTATIVES = 8
 _STEP = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
@@ -158,17 +163,96 @@ def linked_sets(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, p
     return links
 
 
-def _cluster_links(percent: int):
+def _part_links(percent: int):
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        block = frame["block"].to_numpy()
-        low, high = block == frame["low"].iloc[0], block == frame["high"].iloc[0]
+        frame = frame.sort_values("leads", ascending=False)
         nodes = frame["node"].to_numpy()
-        links = linked_sets([np.asarray(s) for s in frame["shingles"]], low, high, percent)
+        sets = [np.asarray(s) for s in frame["shingles"]]
+        links = linked_sets(sets, frame["first"].to_numpy(), frame["second"].to_numpy(), percent)
         return pd.DataFrame([(nodes[x], nodes[y]) for x, y in links], columns=["a", "b"], dtype="int64")
 
     return run
 
 
+def _clusters(bands: DataFrame) -> DataFrame:
+    """``node, component`` of sets (``a``) that bands tie together; each set is tied to the first one of its band."""
+    hubs = bands.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
+    return components(bands.join(hubs, "band").select("a", "b"))
+
+
+def _compared(texts: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (``a, b``) between the sets of each part.
+
+    ``dealt`` has each ``node`` once, with the ``parts`` that it belongs to: a
+    ``cluster`` and two numbers ``i`` and ``j``, whether it is among the ``first``
+    or the ``second`` sets there, and whether it ``leads``, so is compared early.
+    """
+    dealt = cut(dealt)
+    parts = (
+        texts.join(broadcast_if_small(dealt, dealt.count()), "node")
+        .select("node", "parts", _shingles("text").alias("shingles"))
+        .select("node", "shingles", F.explode("parts").alias("part"))
+        .select("node", "shingles", "part.*")
+    )
+    return cut(parts.groupBy("cluster", "i", "j").applyInPandas(_part_links(percent), "a long, b long"))
+
+
+def _part(i: Column, j: Column, first: bool, second: bool, leads: Column | None = None) -> Column:
+    return F.struct(
+        F.col("component").alias("cluster"), i.cast("long").alias("i"), j.cast("long").alias("j"),
+        F.lit(first).alias("first"), F.lit(second).alias("second"), (F.lit(False) if leads is None else leads).alias("leads"),
+    )
+
+
+def _numbers(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def cluster_links(texts: DataFrame, sizes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all sets with at least ``percent`` in common.
+
+    ``texts`` has ``node, text``, ``sizes`` the number of shingles ``n`` of each
+    ``node``, and ``bands`` a row for each node ``a`` and ``band``.
+    """
+    blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")
+    known = sizes.join(_clusters(bands), "node")
+    chosen = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(REPRESENTATIVES)))
+    large = cut(known.groupBy("component").agg(blocks, chosen.alias("chosen")).filter("blocks > 1"))
+    n_large = large.count()
+    # Only clusters of several blocks are looked up, so a hot one needs no shuffle.
+    placed = known.join(broadcast_if_small(large, n_large), "component", "left")
+    everywhere = F.transform(_numbers("blocks"), lambda b: _part(b, F.lit(0), True, True, F.lit(True)))
+    own = F.array(_part(F.coalesce(_block("blocks"), F.lit(0)), F.lit(0), True, True))
+    parts = F.when(F.array_contains("chosen", F.col("node")), everywhere).otherwise(own)
+    links = _compared(texts, placed.select("node", parts.alias("parts")), percent)
+    if not n_large:
+        return links
+
+    # Bands whose texts are all in one group by now are done.
+    split = placed.filter("blocks > 1").select("node", "n")
+    grouped = cut(split.join(components(links), "node", "left").select("node", "n", F.coalesce("component", "node").alias("part")))
+    banded = bands.join(grouped.select(F.col("node").alias("a"), "part"), "a")
+    open_bands = banded.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    tied = cut(grouped.join(_clusters(bands.join(open_bands.select("band"), "band")), "node"))
+    # The largest group of a cluster is not compared with itself.
+    parts = tied.groupBy("component", "part").agg(F.sum("n").alias("n"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
+    counts = cut(largest.select(
+        "component", "main", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK_SHINGLES).alias("rest"),
+    ))
+    as_second = F.transform(_numbers("rest"), lambda i: _part(i, _block("blocks"), False, True))
+    as_first = F.transform(_numbers("blocks"), lambda j: _part(_block("rest"), j, True, False))
+    dealt = tied.join(broadcast_if_small(counts, counts.count()), "component").select(
+        "node", F.when(F.col("part") == F.col("main"), as_second).otherwise(F.concat(as_second, as_first)).alias("parts")
+    )
+    return links.unionByName(_compared(texts, dealt, percent))
+
+
 def with_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Add the group of each document to all its columns.
 
@@ -187,28 +271,10 @@ def with_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("_row").alias("row"))
     sets = cut(rows.groupBy(*keys).agg(F.min(order).alias("first")).withColumn("node", F.col("first.row")))
 
-    # Every text in a band is tied to the band's first one; clusters hold all that may be alike.
     distinct = rows.join(sets.select(F.col("node").alias("_row")), "_row", "left_semi")
+    sizes = distinct.select(F.col("_row").alias("node"), F.col("_sign.n_shingles").alias("n"))
     bands = distinct.select(F.col("_row").alias("a"), F.explode("_sign.bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
-    clusters = components(bands.join(hubs, "band").select("a", "b"))
-
-    sizes = distinct.select(F.col("_row").alias("node"), F.col("_sign.n_shingles").alias("n")).join(clusters, "node")
-    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = cut(
-        sizes.join(blocks, "component").select(
-            F.col("node").alias("_row"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
-        )
-    )
-    pairs = (
-        rows.select("_row", "text")
-        .join(broadcast_if_small(placed, placed.count()), "_row")
-        .select(F.col("_row").alias("node"), "component", "blocks", "block", _shingles("text").alias("shingles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-    )
-    links = pairs.groupBy("component", "low", "high").applyInPandas(_cluster_links(percent), "a long, b long")
+    links = cluster_links(rows.select(F.col("_row").alias("node"), "text"), sizes, bands, percent)
 
     joined = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("chosen"))

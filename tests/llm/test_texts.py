@@ -108,6 +108,26 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
     assert near_duplicates.with_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_work_on_a_large_cluster_grows_with_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    counted, compared = [], near_duplicates._compared
+
+    def counting(texts, dealt, percent):
+        counted[-1] += dealt.agg(F.sum(F.size("parts"))).first()[0] or 0
+        return compared(texts, dealt, percent)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counting)
+    base = words(2, 100)
+    for n in (100, 400):  # near copies of one text, with one word of their own each
+        rows = [(k, " ".join(base[:50] + [f"x{k}"] + base[51:])) for k in range(n)]
+        # Less alike than the threshold, but likely to share a band.
+        rows += [(n + k, " ".join(base[:82] + words(k + 5, 18))) for k in range(3)]
+        counted.append(0)
+        found = near_duplicates.with_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+        assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(k, 0 if k < n else k) for k in range(n + 3)}
+    assert counted[1] < 6 * counted[0]
+
+
 def test_models_hold_on_unseen_texts_and_odd_ones(spark, tables):
     judged = quality.document_quality(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
     assert judged.filter("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
