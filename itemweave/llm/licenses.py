@@ -1,12 +1,14 @@
 """License notices in texts, recognised by conditional compression.
 
-Texts are read as words, so neither line breaks nor comment marks matter.  Runs
-of words that a text shares with a template show where the template may stand,
-and the wording there confirms it: close relatives such as two versions of one
-license differ in a word only.  Sentences that put something under a license are known by
-its name, version and qualifiers, however they are phrased.  A passage that repeats a known notice compresses
-to almost nothing when the compressor has the notice as its dictionary; where
-several templates fit, the one that saves most is reported.
+Texts are read as words, so neither line breaks nor comment marks matter.  A
+passage that repeats a known notice compresses to almost nothing when the
+compressor has the notice as its dictionary.  Blocks of a text that shrink with
+all templates as one dictionary are candidates; they are compressed with each
+template alone, and those that save most are looked at first.  The wording has
+to confirm them: close relatives such as two versions of one license differ in a
+word only, and sentences that put something under a license are told apart by
+its name, version and qualifiers.  Where several templates are confirmed, the
+one that saves most on the passage is reported.
 """
 
 from __future__ import annotations
@@ -47,6 +49,28 @@ CUES = (
     r"licen[sc]e|copyright|permission|warrant|redistribut|rights\W+reserved|gpl|apache|mozilla|creative\W+commons"
     r"|\bcc\W?(?:by|0)|\bunder\W+(?:the\W+)?(?:(?:terms|conditions)\W+of\W+)?(?:the\W+)?(?:mit|isc|mpl|(?:\w+\W+clause\W+)?bsd)\b"
 )
+#: Words in a candidate block; the next one begins in its middle.
+BLOCK = 16
+#: Bytes that a dictionary has to save on a block. Notices saved 3 or more, 95 % of other blocks less.
+LEAST_SAVED = 3
+#: Templates with fewer words may save less, so they are always looked for, after the others.
+RANKED_WORDS = 4
+#: How sentences and tags name licenses; their wording tells which one is meant.
+STATEMENTS = (
+    "Licensed under the Apache License, Version 2.0",
+    "Released under the MIT License (Expat)",
+    "Released under the ISC License",
+    "Released under the BSD 3-Clause License",
+    "Distributed under the terms of the GNU General Public License (GPL), version 3",
+    "Distributed under the terms of the GNU Lesser General Public License (LGPL), version 3",
+    "Distributed under the terms of the GNU Affero General Public License (AGPL), version 3",
+    "Available under the Mozilla Public License (MPL), version 2.0",
+    "Licensed under CC BY-NC-SA 4.0",
+    "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "Published under CC0 1.0, Creative Commons Zero",
+    "Released under GPLv3, LGPLv3 or AGPLv3",
+    "SPDX-License-Identifier: GPL-2.0-or-later",
+)
 #: Share of a template's words that may differ.
 MAY_DIFFER = 0.1
 #: Words in a row that are looked up. With one difference in ten words, some run of five stays whole.
@@ -178,6 +202,9 @@ class LicenseScanner:
         self.templates = [t for name, texts in templates.items() for text in texts if (t := Template(name, text)).words]
         #: What statements are compared with.
         self.notices: dict[str, Template] = {}
+        self.statements = [Template("", text) for text in STATEMENTS]
+        everything = sorted((" ".join(t.words) for t in [*self.templates, *self.statements]), key=len, reverse=True)
+        self.all = Template("", "\n".join(everything))
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
         #: By length, the runs of words in templates: the template's number and the place in it.
         self.runs: dict[int, dict[tuple[str, ...], list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
@@ -185,15 +212,43 @@ class LicenseScanner:
             for at, run in enumerate(_runs(template.words, template.run)):
                 self.runs[template.run][run].append((number, at))
 
+    def blocks(self, words: list[str]) -> Iterator[bytes]:
+        """The parts of a text that shrink when all templates are known; what overlaps is one block."""
+        begun, ended = 0, 0
+        for at in range(0, max(1, len(words) - BLOCK // 2), BLOCK // 2):
+            data = _as_bytes(words[at : at + BLOCK])
+            if len(self.plain.compress(data)) - self.all.size_of(data) < LEAST_SAVED:
+                continue
+            if at > ended:
+                yield _as_bytes(words[begun:ended])
+                begun = at
+            ended = at + BLOCK
+        yield _as_bytes(words[begun:ended])
+
+    def ranked(self, words: list[str]) -> list[Template]:
+        """The templates that save enough on some block, by what they save on all of them, and the shortest ones."""
+        saved: Counter[Template] = Counter()
+        for block in filter(None, self.blocks(words)):
+            plain = len(self.plain.compress(block))
+            for template in chain(self.templates, self.statements):
+                less = plain - template.size_of(block)
+                if less >= LEAST_SAVED:
+                    saved[template] += less
+        short = (t for t in self.templates if len(t.words) < RANKED_WORDS and t not in saved)
+        return [*(template for template, _ in saved.most_common()), *short]
+
     def scan(self, text: str) -> Iterator[dict]:
         """The notices of a text in order; of overlapping ones that whose template saves most."""
         words, spans = words_of(text)
         found, sizes = [], {}
-        for template, first, last, missing, extra in chain(self.repeated(words), self.stated(text, words, spans)):
-            passage = " ".join(words[first:last])
+        likely = self.ranked(words)
+        confirmed = self.repeated(words, [t for t in likely if t.name])
+        if any(not t.name for t in likely):
+            confirmed = chain(confirmed, self.stated(text, words, spans))
+        for template, first, last, missing, extra in confirmed:
+            passage = _as_bytes(words[first:last])
             if (passage, template) not in sizes:
-                data = passage.encode("utf-8", "replace")
-                sizes[passage, template] = len(self.plain.compress(data)), template.size_of(data)
+                sizes[passage, template] = len(self.plain.compress(passage)), template.size_of(passage)
             plain, primed = sizes[passage, template]
             notice = {"license": template.name, "saved": 1 - primed / plain, "missing": missing, "extra": extra}
             found.append((primed - plain, len(missing) + len(extra), first, last, notice))
@@ -205,15 +260,16 @@ class LicenseScanner:
         for start, end, notice in sorted(chosen, key=lambda c: c[0]):
             yield {"start": start, "end": end, **notice}
 
-    def repeated(self, words: list[str]) -> Iterator[tuple[Template, int, int, list[str], list[str]]]:
-        """Passages with the wording of a template."""
-        starts: dict[int, Counter[int]] = defaultdict(Counter)
-        for length, known in self.runs.items():
+    def repeated(self, words: list[str], likely: list[Template]) -> Iterator[tuple[Template, int, int, list[str], list[str]]]:
+        """Passages with the wording of one of the ``likely`` templates, in their order."""
+        starts: dict[Template, Counter[int]] = defaultdict(Counter)
+        for length in {template.run for template in likely}:
+            known = self.runs[length]
             for at, run in enumerate(_runs(words, length)):
                 for number, place in known.get(run, ()):
-                    starts[number][at - place] += 1
-        for number, counts in starts.items():
-            template = self.templates[number]
+                    starts[self.templates[number]][at - place] += 1
+        for template in likely:
+            counts = starts[template]
             if counts.total() < template.least_runs:
                 continue
             # Differences shift the rest of a passage, by the slack at most.
@@ -231,7 +287,6 @@ class LicenseScanner:
                     first, last, missing, extra = same
                     yield template, low + first, low + last, missing, extra
 
-
     def stated(self, text: str, words: list[str], spans: list[tuple[int, int]]) -> Iterator[tuple[Template, int, int, list[str], list[str]]]:
         """Sentences and SPDX lines that name a license."""
         parts, starts, at = [], [], 0
@@ -268,6 +323,10 @@ class LicenseScanner:
             yield self.notices[name], first, last, missing, said[:start] + extra + said[end:]
 
 
+def _as_bytes(words: list[str]) -> bytes:
+    return " ".join(words).encode("utf-8", "replace")
+
+
 def _runs(words: list[str], length: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[k:] for k in range(length)))
 

@@ -185,6 +185,24 @@ def test_own_templates_without_common_words_are_found(spark):
     assert [r["doc_id"] for r in licenses.license_notices(documents, {"boat": text}).collect()] == [1]
 
 
+def test_templates_are_ranked_by_what_they_save():
+    # Made-up text around a real notice.
+    scanner = licenses.LicenseScanner(licenses.known_texts())
+    plain = " ".join(words(6, 60))
+    assert [t.name for t in scanner.ranked(licenses.words_of(plain)[0])] == ["proprietary"]  # three words, always looked for
+    text = f"{plain} This work is licensed under the GNU Lesser General Public License, version 3. {plain}"
+    best = [t.name for t in scanner.ranked(licenses.words_of(text)[0]) if t.name]
+    assert best[0] == "LGPL-3.0" and {"GPL-2.0", "GPL-3.0"} < set(best)
+    assert [n["license"] for n in scanner.scan(text)] == ["LGPL-3.0"]
+
+
+@pytest.mark.parametrize("template", ["Boatware", "No boats", "Paint this boat green"])
+def test_short_templates_are_found_in_long_texts(template):
+    # Made-up templates and text.
+    text = " ".join([*words(1, 500), template, *words(2, 500)])
+    assert [text[n["start"] : n["end"]] for n in licenses.LicenseScanner({"own": [template]}).scan(text)] == [template]
+
+
 def test_close_licenses_are_told_apart(spark):
     # Made-up documents around real notices.
     rows = [(1, "Intro.\nLicensed under CC BY-SA 4.0. More text"), (2, "No license is named here."), (3, None),
