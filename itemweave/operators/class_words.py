@@ -135,11 +135,14 @@ def pair_counts(level: DataFrame, words: DataFrame) -> DataFrame:
         prefix, part = key[0].as_py(), key[1].as_py()
         lasts, _, bits, other = read_class(batches)
         freq, diff, grp, mc = members_of(lasts, other)
+        # Codes are ordered by group, so those that a member can be paired with end with its group.
+        ends = np.searchsorted(grp, grp, side="right")
         for i in range(len(lasts) - 1):
-            counts = count_with_others(bits[i], diff[i], bits[i + 1 :], diff[i + 1 :])
+            later = slice(i + 1, ends[i])
+            counts = count_with_others(bits[i], diff[i], bits[later], diff[later])
             # Two diffsets that don't differ are a result as well, which one part reports.
-            told = (counts > 0) | (diff[i] & diff[i + 1 :] & (part == 0))
-            j = np.flatnonzero(told & (grp[i + 1 :] == grp[i])) + i + 1
+            told = (counts > 0) | (diff[i] & diff[later] & (part == 0))
+            j = np.flatnonzero(told) + i + 1
             if len(j):
                 columns = {
                     "cand": itemsets(prefix, lasts[i], lasts[j]), "n": counts[j - i - 1], "dy": diff[j],

@@ -70,7 +70,7 @@ def all_tid_words(baskets: DataFrame) -> DataFrame:
 class Encoded:
     """Frequent items under integer codes whose order is the mining order."""
 
-    dictionary: DataFrame  # item, freq, code (int), grp (long), mc (long)
+    dictionary: DataFrame  # item, freq, code (int), grp (long), mc (long), and for groups their label
     occurrences: DataFrame | None  # tid, code
     n_items: int
 
@@ -92,13 +92,16 @@ def encode_items(
         ranked = frequent.select("grp", "item", "freq", "mc", (F.row_number().over(Window.orderBy(*keys)) - 1).cast("int").alias("code"))
         lookup = broadcast_if_small(ranked.select("grp", "item", "code"), n_items)
         occ = baskets.select("tid", "grp", F.explode("items").alias("item")).join(lookup, ["grp", "item"])
-    else:
-        # Ranks follow a total order (support, then item), so recomputing them is deterministic.
-        ranked = rank_items(frequent, order, n_items).select(
-            "item", "freq", F.col("rank").alias("code"), F.lit(0).cast("long").alias("grp"),
-            F.lit(int(min_count)).cast("long").alias("mc"),
-        )
-        occ = to_occurrences(baskets).join(broadcast_if_small(ranked.select("item", "code"), n_items), "item")
+        # A group may be a date or a name; the levels know it by its first code.
+        first_code = F.min("code").over(Window.partitionBy("grp")).cast("long")
+        ranked = ranked.select("item", "freq", "code", first_code.alias("grp"), "mc", F.col("grp").alias("label"))
+        return Encoded(ranked, occ.select("tid", "code"), n_items)
+    # Ranks follow a total order (support, then item), so recomputing them is deterministic.
+    ranked = rank_items(frequent, order, n_items).select(
+        "item", "freq", F.col("rank").alias("code"), F.lit(0).cast("long").alias("grp"),
+        F.lit(int(min_count)).cast("long").alias("mc"),
+    )
+    occ = to_occurrences(baskets).join(broadcast_if_small(ranked.select("item", "code"), n_items), "item")
     return Encoded(ranked.select("item", "freq", "code", "grp", "mc"), occ.select("tid", "code"), n_items)
 
 

@@ -413,7 +413,7 @@ def grouped_itemsets(baskets: DataFrame, min_support, mode: str = "mixed") -> Da
     if run.extra is not None:
         frames.append(run.extra)
     found = union_all(frames)
-    groups = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), "grp"), enc.n_items)
+    groups = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), F.col("label").alias("grp")), enc.n_items)
     tagged = found.withColumn("_first", F.element_at("items", 1)).join(groups, "_first").drop("_first")
     return decode_items(tagged, enc).select("grp", "items", "freq")
 

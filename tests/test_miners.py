@@ -117,6 +117,18 @@ def test_grouped_mining_uses_each_groups_threshold(spark):
     assert got == want
 
 
+def test_grouped_mining_of_dense_baskets_by_date(spark):
+    """Full baskets have their pairs counted from tid words, whatever the type of the groups."""
+    from datetime import date
+
+    groups = {date(2026, 1, 5): 90, date(2026, 1, 12): 200}
+    raw = {g: [{i for j, i in enumerate("abcdef") if (t * (j + 2)) % 7} for t in range(n)] for g, n in groups.items()}
+    rows = [(t + 1000 * k, g, sorted(b)) for k, g in enumerate(raw) for t, b in enumerate(raw[g])]
+    df = spark.createDataFrame(rows, "tid long, grp date, items array<string>")
+    got = {(r["grp"], tuple(r["items"])): r["freq"] for r in miners.grouped_itemsets(df, 0.5).collect()}
+    assert got == {(g, k): v for g in raw for k, v in brute_force_itemsets(raw[g], groups[g] // 2).items()}
+
+
 @pytest.mark.parametrize("cells", [0, 20, 60])
 def test_oversized_classes_lose_no_itemsets(spark, monkeypatch, cells):
     """With some or all classes over the limit of one task, every itemset is still found."""
