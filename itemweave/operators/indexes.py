@@ -42,9 +42,10 @@ def to_vertical(baskets: DataFrame, thr=None, min_count: int | None = None) -> D
     return tids_from_words(words).select("items", "tids", "freq")
 
 
-def index_words(rows: DataFrame) -> DataFrame:
+def index_words(rows: DataFrame, n_rows: int = 0) -> DataFrame:
     """``items, w, bits`` over ``tid, item`` rows, null items skipped, no threshold."""
-    return words_from_tids(rows.where(F.col("item").isNotNull()).select(F.array("item").alias("items"), "tid"))
+    held = rows.where(F.col("item").isNotNull()).select(F.array("item").alias("items"), "tid")
+    return words_from_tids(held, n_rows=n_rows)
 
 
 def index_rows(rows: DataFrame) -> DataFrame:

@@ -26,16 +26,23 @@ Where both forms are possible the smaller is kept: a tidset when
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from itemweave.operators.class_words import DIFFSET, TIDSET, combined_words, pair_counts
 from itemweave.operators.support import rank_items, to_occurrences
-from itemweave.session import broadcast_if_small, cut
+from itemweave.session import broadcast_if_small, cut, in_small_parts
 
 WORD_SHIFT = 6  # 64 tids per word
+# Words that are opened into tids at once.
+WORDS_TOGETHER = 100_000
 
 
 def word_of(tid: str = "tid"):
@@ -47,18 +54,40 @@ def bit_of(tid: str = "tid"):
     return F.expr(f"shiftleft(1L, cast(`{tid}` & 63 as int))")
 
 
-def words_from_tids(rows: DataFrame, key: str = "items", tid: str = "tid") -> DataFrame:
-    """``key, w, bits`` from rows ``key, tid`` (repeats are harmless)."""
-    return rows.groupBy(key, word_of(tid).alias("w")).agg(F.bit_or(bit_of(tid)).alias("bits"))
+def words_from_tids(rows: DataFrame, key: str = "items", tid: str = "tid", n_rows: int = 0) -> DataFrame:
+    """``key, w, bits`` from rows ``key, tid`` (repeats are harmless); ``n_rows``, if known, shares them among enough tasks."""
+    placed = rows.select(key, word_of(tid).alias("w"), bit_of(tid).alias("bits"))
+    return in_small_parts(placed, n_rows, key, "w").groupBy(key, "w").agg(F.bit_or("bits").alias("bits"))
 
 
-def tids_from_words(words: DataFrame, key: str = "items") -> DataFrame:
-    """``key, tids, freq``: the sorted tids of each key, decoded from its words."""
-    tid_list = F.expr("transform(filter(sequence(0, 63), i -> (shiftright(bits, i) & 1L) = 1L), i -> w * 64L + i)")
-    tids = words.select(key, F.explode(tid_list).alias("tid"))
-    return tids.groupBy(key).agg(F.array_sort(F.collect_list("tid")).alias("tids")).select(
-        key, "tids", F.size("tids").cast("long").alias("freq")
-    )
+def tids_from_words(words: DataFrame, key: str = "items", n_rows: int = 0) -> DataFrame:
+    """``key, tids, freq``: the sorted tids of each key, decoded from its words.
+
+    Each word of a key comes once.  Words are brought together still packed, and
+    opened a few at a time, as they can hold 64 times as many tids.  ``n_rows``, if
+    known, shares the words among enough tasks.
+    """
+    packed = in_small_parts(words, n_rows, key).groupBy(key).agg(F.sort_array(F.collect_list(F.struct("w", "bits"))).alias("_words"))
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch.column("_words")).to_numpy())
+            start = 0
+            while start < len(ends):
+                # As many keys as fit, one at least.
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + WORDS_TOGETHER, side="right")))
+                some = batch.slice(start, stop - start)
+                rows = some.column("_words").flatten()
+                w, bits = (rows.field(c).to_numpy() for c in ("w", "bits"))
+                held = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
+                counts = np.append(0, np.cumsum(np.bitwise_count(bits.view(np.uint64)), dtype=np.int64))
+                offsets = counts[np.append(0, ends[start:stop] - before)]
+                tids = pa.ListArray.from_arrays(offsets.astype(np.int32), w[held >> WORD_SHIFT] * 64 + (held & 63))
+                yield pa.RecordBatch.from_arrays([some.column(key), tids, pa.array(np.diff(offsets))], [key, "tids", "freq"])
+                start = stop
+
+    return packed.mapInArrow(opened, T.StructType([packed.schema[key], *T.StructType.fromDDL("tids array<long>, freq long")]))
 
 
 def all_tid_words(baskets: DataFrame) -> DataFrame:

@@ -251,8 +251,9 @@ def merge_tidsets(spark: SparkSession, tables_dir: str, split_at: str = "2026-02
     cut_time = F.to_timestamp(F.lit(split_at))
     before = rows.where(F.col("event_time") < cut_time)
     rest = rows.where(~(F.col("event_time") < cut_time) | F.col("event_time").isNull())
-    merged = indexes.merge_words(indexes.index_words(before), indexes.index_words(rest))
-    return tids_from_words(merged).select("items", "tids", "freq")
+    n_rows = rows.count()
+    merged = indexes.merge_words(indexes.index_words(before, n_rows), indexes.index_words(rest, n_rows))
+    return tids_from_words(merged, n_rows=n_rows).select("items", "tids", "freq")
 
 
 def _pair_level(baskets: DataFrame, min_support):

@@ -111,6 +111,22 @@ def saved(query):
     return run
 
 
+# Rows that a task is given at most where their number is known.
+PART_ROWS = 1_000_000
+
+
+def in_small_parts(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` by ``keys`` into parts of some :data:`PART_ROWS`, if its ``n_rows`` rows are more than that.
+
+    Grouping by the keys then needs no further shuffle, and no task groups a whole
+    input split or a share that grows with the table.
+    """
+    if n_rows <= PART_ROWS:
+        return df
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-n_rows // PART_ROWS)), *keys)
+
+
 # Row bound for explicit broadcasts: the sides broadcast here are short rows
 # (an item and a code, or a candidate and its two parents), so this keeps a
 # broadcast to some tens of megabytes.  Larger sides take a shuffle join.

@@ -249,3 +249,17 @@ def test_large_classes_are_paired_in_blocks(spark, monkeypatch):
         monkeypatch.setattr(support, "CLASS_BLOCK", block)
         pairs = [tuple(r["items"]) for r in generate_candidates(level).collect()]
         assert sorted(pairs) == [(i, k) for i in range(40) for k in range(i + 1, 40)]
+
+
+def test_merging_an_index_shares_a_large_table_among_more_tasks(spark, tmp_path, monkeypatch):
+    from itemweave import session
+    from itemweave.plans import queries
+
+    rows = [(t, item, f"2026-0{1 + t % 3}-10 08:00:00") for t in range(300) for k, item in enumerate("abc") if t % (k + 1) == 0]
+    df = spark.createDataFrame(rows + [(7, None, None), (8, "c", None)], "tid long, item string, at string")
+    df.select("tid", "item", F.to_timestamp("at").alias("event_time")).write.parquet(str(tmp_path / "basket_items.parquet"))
+    monkeypatch.setattr(session, "PART_ROWS", 20)
+    merged = queries.merge_tidsets(spark, str(tmp_path))
+    assert merged.rdd.getNumPartitions() == 28
+    want = {"a": range(300), "b": range(0, 300, 2), "c": sorted([8, *range(0, 300, 3)])}
+    assert {r["items"][0]: (r["tids"], r["freq"]) for r in merged.collect()} == {k: (list(v), len(v)) for k, v in want.items()}
