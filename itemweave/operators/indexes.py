@@ -18,6 +18,7 @@ from itemweave.operators.vertical import (
     TIDSET,
     all_tid_words,
     decode_items,
+    decoded_tidsets,
     encode_itemsets,
     grow,
     item_codes,
@@ -133,13 +134,8 @@ def extend_diffsets_pairs(baskets: DataFrame, thr) -> DataFrame:
     run = vertical_levels(baskets, thr, mode="mixed", max_len=2)
     if len(run.levels) < 2:
         return _empty_mixed(baskets)
-    level, words, _ = run.levels[1]
-    decoded = tids_from_words(words).select("items", "tids")
-    out = level.join(decoded, "items", "left")
-    empty = F.array().cast("array<bigint>")
-    return decode_items(
-        out.select("items", F.coalesce("tids", empty).alias("tids"), "freq", "kind"), run.encoded
-    ).select("items", "tids", "freq", "kind")
+    level, words, size = run.levels[1]
+    return decoded_tidsets(level, words, size, run.encoded).select("items", "tids", "freq", "kind")
 
 
 def _words_of(vertical: DataFrame) -> DataFrame:

@@ -159,6 +159,18 @@ def item_codes(itemsets: DataFrame) -> Encoded:
     return Encoded(cut(rank_items(items, "item", n_items).withColumnRenamed("rank", "code")), None, n_items)
 
 
+def decoded_tidsets(level: DataFrame, words: DataFrame, size: int, enc: Encoded) -> DataFrame:
+    """A level of ``size`` itemsets with their ``tids`` (an empty list without words), codes replaced by items.
+
+    The items are looked up apart from the tid lists and join these where they are
+    made, as lists may be long.
+    """
+    none = F.lit(0).cast("long")
+    held = tids_from_words(words.unionByName(level.select("items", none.alias("w"), none.alias("bits"))), n_rows=words.count())
+    named = decode_items(level.withColumn("_codes", F.col("items")), enc)
+    return held.select(F.col("items").alias("_codes"), "tids").join(broadcast_if_small(named, size), "_codes").drop("_codes")
+
+
 LEVEL_COLUMNS = ["items", "freq", "kind", "grp", "mc"]
 
 

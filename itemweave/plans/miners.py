@@ -36,6 +36,7 @@ from itemweave.operators.vertical import (
     TIDSET,
     Encoded,
     decode_items,
+    decoded_tidsets,
     encode_items,
     grow,
     singleton_level,
@@ -289,8 +290,8 @@ def frequent_k_itemsets(baskets: DataFrame, k: int, thr) -> DataFrame:
     run = vertical_levels(baskets, thr, mode=TIDSET, max_len=k)
     if not run.levels:
         return empty_vertical(baskets)
-    level, words, _ = run.levels[-1]
-    return decode_items(tids_from_words(words), run.encoded).select("items", "tids", "freq")
+    level, words, size = run.levels[-1]
+    return decoded_tidsets(level, words, size, run.encoded).select("items", "tids", "freq")
 
 
 def top_threshold(baskets: DataFrame, k: int) -> int:

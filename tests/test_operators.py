@@ -263,3 +263,15 @@ def test_merging_an_index_shares_a_large_table_among_more_tasks(spark, tmp_path,
     assert merged.rdd.getNumPartitions() == 28
     want = {"a": range(300), "b": range(0, 300, 2), "c": sorted([8, *range(0, 300, 3)])}
     assert {r["items"][0]: (r["tids"], r["freq"]) for r in merged.collect()} == {k: (list(v), len(v)) for k, v in want.items()}
+
+
+def test_tid_lists_are_gathered_as_words(spark, monkeypatch):
+    """No row is made for a single tid, and keys are opened a few at a time."""
+    from itemweave.operators import vertical
+
+    monkeypatch.setattr(vertical, "WORDS_TOGETHER", 3)
+    want = {"a": list(range(-70, 400)), "b": [5], "c": [63, 64, 127, 128], "d": [2**40, 2**40 + 63], "e": list(range(0, 900, 3))}
+    tids = spark.createDataFrame([(k, t) for k, v in want.items() for t in v], "item string, tid long")
+    lists = vertical.tids_from_words(vertical.words_from_tids(tids, key="item").coalesce(1), key="item")
+    assert "Generate" not in lists._jdf.queryExecution().executedPlan().toString()
+    assert {r["item"]: (r["tids"], r["freq"]) for r in lists.collect()} == {k: (v, len(v)) for k, v in want.items()}
