@@ -35,6 +35,8 @@ TIDSET, DIFFSET = "tidset", "diffset"
 PART_CELLS = 2_000_000
 # Words that are combined at once.
 CELLS_TOGETHER = 500_000
+# Words that are counted at once, few enough for a processor's cache.
+COUNTED_CELLS = 32_000
 
 
 def class_sizes(words: DataFrame) -> DataFrame:
@@ -94,19 +96,21 @@ def members_of(lasts: np.ndarray, other: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(other.column(c).to_numpy()[order] for c in ("freq", "diff", "grp", "mc"))
 
 
-def combine(x: np.ndarray, x_diff: bool, others: np.ndarray, diff: np.ndarray) -> np.ndarray:
-    """Words of x with each of the others: the result's tidset, or for two diffsets its diffset."""
-    return others & ~x if x_diff else x & np.where(diff[:, None], ~others, others)
-
-
 def count_with_others(x: np.ndarray, x_diff: bool, others: np.ndarray, diff: np.ndarray) -> np.ndarray:
-    """Tids in the :func:`combine`-d words of x and each of the others."""
-    counts = np.zeros(len(others), dtype=np.int64)
-    step = max(1, CELLS_TOGETHER // max(1, len(x)))
+    """Tids that x and each of the others give together: in the result's tidset, or for two diffsets in its diffset.
+
+    The words go through one small buffer, as fresh memory costs more than the counting.
+    """
+    mask = ~x if x_diff else x
+    counts = np.empty(len(others), dtype=np.int64)
+    step = max(1, COUNTED_CELLS // max(1, len(x)))
+    buffer = np.empty((min(step, len(others)), len(x)), dtype=np.uint64)
     for k in range(0, len(others), step):
-        some = combine(x, x_diff, others[k : k + step], diff[k : k + step])
-        counts[k : k + step] = np.bitwise_count(some).sum(axis=1, dtype=np.int64)
-    return counts
+        some = others[k : k + step]
+        both = np.bitwise_and(some, mask, out=buffer[: len(some)])
+        counts[k : k + step] = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+    # The tids of a diffset are those that x loses.
+    return counts if x_diff else np.where(diff, np.bitwise_count(x).sum(dtype=np.int64) - counts, counts)
 
 
 def itemsets(prefix: list[int], *lasts: np.ndarray) -> pa.Array:

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from itemweave.operators.class_words import (
     TIDSET,
     class_sizes,
-    combine,
     count_with_others,
     every_part,
     in_parts,
@@ -62,6 +61,7 @@ class _Miner:
 
     def __init__(self, min_count: int, mode: str, with_tids: bool):
         self.min_count, self.mode, self.with_tids = min_count, mode, with_tids
+        self.room: dict[int, np.ndarray] = {}  # memory for the words of each length, used again
         self._start()
 
     def _start(self) -> None:
@@ -93,6 +93,18 @@ class _Miner:
             if self.size >= BYTES_TOGETHER:
                 yield self.batch()
 
+    def _words_of(self, x, x_diff, others, kept, flipped, length) -> np.ndarray:
+        """Words of what x gives with the ``kept`` others, whose bits are first turned round where ``flipped``."""
+        size = len(kept) * len(x)
+        if len(self.room.get(length, ())) < size:
+            self.room[length] = np.empty(size, dtype=np.uint64)
+        found = self.room[length][:size].reshape(len(kept), len(x))
+        np.take(others, kept, axis=0, out=found, mode="clip")
+        if flipped.any():
+            found ^= np.where(flipped, ~np.uint64(0), np.uint64(0))[:, None]
+        found &= ~x if x_diff else x
+        return found
+
     def grow(self, prefix, lasts, freq, diff, words, bits, firsts) -> Iterator[pa.RecordBatch]:
         """Find what grows from the members at the places ``firsts``, each with those after it."""
         for i in firsts:
@@ -103,15 +115,20 @@ class _Miner:
             if not len(kept):
                 continue
             f, items = supports[kept - i - 1], [*prefix, int(lasts[i])]
-            child, child_diff = combine(x, diff[i], bits[kept], diff[kept]), diff[i] & diff[kept]
+            child, child_diff = None, diff[i] & diff[kept]
             if not diff[i] and self.mode != TIDSET:
                 # Both forms are possible: the smaller one, of each itemset or of the whole class.
                 child_diff = 2 * f >= freq[i] if self.mode == "mixed" else np.full(len(f), 2 * f.sum() >= freq[i] * len(f))
-                child[child_diff] = x & ~child[child_diff]
+            if self.with_tids or len(kept) > 1:
+                flipped = np.zeros(len(f), dtype=bool) if diff[i] else diff[kept] != child_diff
+                child = self._words_of(x, diff[i], bits, kept, flipped, len(items))
             yield from self._report(items, lasts[kept], f, words, child)
             if len(kept) > 1:
-                held = child.any(axis=0)
-                yield from self.grow(items, lasts[kept], f, child_diff, words[held], child[:, held], range(len(kept) - 1))
+                held = np.bitwise_or.reduce(child, axis=0) != 0
+                # Leaving out empty words is worth a copy only if there are many.
+                few = 2 * np.count_nonzero(held) < len(held)
+                inner, child = (words[held], child[:, held]) if few else (words, child)
+                yield from self.grow(items, lasts[kept], f, child_diff, inner, child, range(len(kept) - 1))
 
 
 def mine_classes(level: DataFrame, words: DataFrame, mode: str = "mixed", with_tids: bool = False) -> DataFrame:

@@ -275,3 +275,25 @@ def test_tid_lists_are_gathered_as_words(spark, monkeypatch):
     lists = vertical.tids_from_words(vertical.words_from_tids(tids, key="item").coalesce(1), key="item")
     assert "Generate" not in lists._jdf.queryExecution().executedPlan().toString()
     assert {r["item"]: (r["tids"], r["freq"]) for r in lists.collect()} == {k: (v, len(v)) for k, v in want.items()}
+
+
+def test_counting_class_words_needs_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    from itemweave.operators.class_words import count_with_others
+
+    rng = np.random.default_rng(3)
+    others, x = rng.integers(0, 2**63, (150, 2000), dtype=np.uint64), rng.integers(0, 2**63, 2000, dtype=np.uint64)
+    diff = rng.random(150) < 0.5
+    tracemalloc.start()
+    try:
+        counts = {x_diff: count_with_others(x, x_diff, others, diff) for x_diff in (False, True)}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    ones = lambda words: np.bitwise_count(words).sum(dtype=int)
+    assert list(counts[False]) == [ones(x & (~y if d else y)) for y, d in zip(others, diff)]
+    assert list(counts[True]) == [ones(y & ~x) for y in others]
+    assert peak < others.nbytes / 3
