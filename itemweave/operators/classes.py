@@ -96,7 +96,7 @@ class _Miner:
     def _words_of(self, x, x_diff, others, kept, flipped, length) -> np.ndarray:
         """Words of what x gives with the ``kept`` others, whose bits are first turned round where ``flipped``."""
         size = len(kept) * len(x)
-        if len(self.room.get(length, ())) < size:
+        if length not in self.room or len(self.room[length]) < size:
             self.room[length] = np.empty(size, dtype=np.uint64)
         found = self.room[length][:size].reshape(len(kept), len(x))
         np.take(others, kept, axis=0, out=found, mode="clip")
