@@ -28,7 +28,7 @@ from itemweave.llm.common import per_process, table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a worker remembers; beyond that it forgets rare ones.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 #: Rows that leave a task together, so long texts don't pile up in memory.
 ROWS_TOGETHER = 200
 #: Characters of the longest word that is merged side by side with others.

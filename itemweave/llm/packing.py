@@ -13,12 +13,14 @@ room is packed again in fewer groups, so groups waste next to nothing.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from itemweave.llm.bpe import read_vocabulary, worker_encoder
 from itemweave.llm.common import table
@@ -26,8 +28,8 @@ from itemweave.session import cut, saved
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-#: Texts whose new words are encoded together.
-TEXTS_TOGETHER = 1000
+#: Texts that are encoded together; no more of a batch are unpacked at a time.
+TEXTS_TOGETHER = 250
 #: Pieces that one task packs together.
 GROUP_PIECES = 50_000
 #: Sequences that may resist being emptied before the search ends.
@@ -153,23 +155,26 @@ def token_pieces(documents: DataFrame, vocabulary: str, room: int = SEQUENCE_TOK
     A document is its ids and the end-of-document id, so null and empty texts
     have one token.  Repeated rows are documents of their own.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    rows = documents.select("doc_id", "text")
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<struct<length:bigint,ids_crc32:bigint>>")
-    def pieces(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = worker_encoder(shared.value), np.array([END_OF_DOCUMENT], "<u4")
-        rows = []
-        for first in range(0, len(texts), TEXTS_TOGETHER):
-            for ids in encoder.encode_all(texts.iloc[first : first + TEXTS_TOGETHER].tolist()):
-                ids = np.append(ids, end)
-                parts = (ids[i : i + room] for i in range(0, len(ids), room))
-                rows.append([{"length": len(p), "ids_crc32": zlib.crc32(p)} for p in parts])
-        return pd.Series(rows)
-
-    return (
-        documents.select("doc_id", F.posexplode(pieces("text")).alias("piece", "_part"))
-        .select("doc_id", "piece", (F.col("piece").cast("long") * room).alias("start"), "_part.*")
-    )
+        for batch in batches:
+            for first in range(0, batch.num_rows, TEXTS_TOGETHER):
+                some = batch.slice(first, TEXTS_TOGETHER)
+                found = []
+                for row, ids in enumerate(encoder.encode_all(some.column("text").to_pylist())):
+                    ids = np.append(ids, end)
+                    for piece, start in enumerate(range(0, len(ids), room)):
+                        part = ids[start : start + room]
+                        found.append((row, piece, start, len(part), zlib.crc32(part)))
+                row, piece, *others = np.array(found, np.int64).T
+                columns = [some.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, others)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    added = [T.StructField("piece", T.IntegerType()), *(T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32"))]
+    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], *added]))
 
 
 #: How far a sequence is filled; a group's emptiest ones are packed again with those of other groups.

@@ -49,6 +49,13 @@ def test_ids_stay_right_when_rare_words_are_forgotten(monkeypatch):
         assert ids == [known.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_rare_words_take_little_memory():
+    encoder = bpe.Encoder(bpe.read_vocabulary())
+    for k in range(30):  # made-up words that never come again
+        encoder.encode_all([" ".join(f"x{10_000 * k + i}" for i in range(10_000))])
+    assert len(encoder.numbers) == len(encoder.sizes) < 250_000
+
+
 def test_pieces_hold_the_ids_of_their_document(spark):
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     expected = []
