@@ -174,10 +174,12 @@ def _part_links(percent: int):
     return run
 
 
-def _clusters(bands: DataFrame) -> DataFrame:
-    """``node, component`` of sets (``a``) that bands tie together; each set is tied to the first one of its band."""
-    hubs = bands.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
-    return components(bands.join(hubs, "band").select("a", "b"))
+def band_links(bands: DataFrame) -> DataFrame:
+    """``a, b``: each set (``a``) of a shared band and the first set there."""
+    # Dealt by band once, for the grouping and for the join.
+    dealt = bands.repartition("band")
+    hubs = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
+    return dealt.join(hubs, "band").select("a", "b")
 
 
 def _compared(texts: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +221,7 @@ def cluster_links(texts: DataFrame, sizes: DataFrame, bands: DataFrame, percent:
     ``node``, and ``bands`` a row for each node ``a`` and ``band``.
     """
     blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")
-    known = sizes.join(_clusters(bands), "node")
+    known = sizes.join(components(band_links(bands)), "node")
     chosen = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(REPRESENTATIVES)))
     large = cut(known.groupBy("component").agg(blocks, chosen.alias("chosen")).filter("blocks > 1"))
     n_large = large.count()
@@ -237,7 +239,7 @@ def cluster_links(texts: DataFrame, sizes: DataFrame, bands: DataFrame, percent:
     grouped = cut(split.join(components(links), "node", "left").select("node", "n", F.coalesce("component", "node").alias("part")))
     banded = bands.join(grouped.select(F.col("node").alias("a"), "part"), "a")
     open_bands = banded.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    tied = cut(grouped.join(_clusters(bands.join(open_bands.select("band"), "band")), "node"))
+    tied = cut(grouped.join(components(band_links(bands.join(open_bands.select("band"), "band"))), "node"))
     # The largest group of a cluster is not compared with itself.
     parts = tied.groupBy("component", "part").agg(F.sum("n").alias("n"))
     largest = parts.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
@@ -269,11 +271,12 @@ def with_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     # A text without words is a set of its own.
     keys = [F.coalesce("_sign.key_a", "_row").alias("key_a"), F.coalesce("_sign.key_b", F.lit(0)).alias("key_b")]
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("_row").alias("row"))
-    sets = cut(rows.groupBy(*keys).agg(F.min(order).alias("first")).withColumn("node", F.col("first.row")))
+    # Equal sets have the same size and bands.
+    same = [F.first(f"_sign.{c}").alias(c) for c in ("n_shingles", "bands")]
+    sets = cut(rows.groupBy(*keys).agg(F.min(order).alias("first"), *same).withColumn("node", F.col("first.row")))
 
-    distinct = rows.join(sets.select(F.col("node").alias("_row")), "_row", "left_semi")
-    sizes = distinct.select(F.col("_row").alias("node"), F.col("_sign.n_shingles").alias("n"))
-    bands = distinct.select(F.col("_row").alias("a"), F.explode("_sign.bands").alias("band"))
+    sizes = sets.select("node", F.col("n_shingles").alias("n"))
+    bands = sets.select(F.col("node").alias("a"), F.explode("bands").alias("band"))
     links = cluster_links(rows.select(F.col("_row").alias("node"), "text"), sizes, bands, percent)
 
     joined = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import textwrap
 import zlib
 from hashlib import sha256
@@ -115,6 +116,19 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch):
     assert near_duplicates.with_near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_bands_are_moved_once(spark):
+    bands = spark.createDataFrame([(1, 7), (2, 7), (3, 7), (3, 8), (4, 9)], "a long, band long")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        links = near_duplicates.band_links(bands)
+        assert {tuple(r) for r in links.collect()} == {(1, 1), (2, 1), (3, 1)}
+        plan = links._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan)) - plan.count("ReusedExchange") <= 1, plan
+
+
 def test_work_on_a_large_cluster_grows_with_its_texts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     counted, compared = [], near_duplicates._compared
