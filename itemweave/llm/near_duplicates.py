@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itemweave.llm.common import table, vectorized
@@ -176,10 +176,17 @@ def _part_links(percent: int):
 
 def band_links(bands: DataFrame) -> DataFrame:
     """``a, b``: each set (``a``) of a shared band and the first set there."""
-    # Dealt by band once, for the grouping and for the join.
-    dealt = bands.repartition("band")
-    hubs = dealt.groupBy("band").agg(F.min("a").alias("b"), F.max("a").alias("last")).filter("b < last").drop("last")
-    return dealt.join(hubs, "band").select("a", "b")
+    # A window moves the bands once; a join with the first sets could open and move them again.
+    band = Window.partitionBy("band")
+    return bands.select("a", F.min("a").over(band).alias("b"), F.max("a").over(band).alias("last")).filter("b < last").drop("last")
+
+
+def open_bands(sets: DataFrame) -> DataFrame:
+    """``a, band`` of those ``bands`` whose sets are in different parts (``part``)."""
+    band = Window.partitionBy("band")
+    rows = sets.select(F.col("node").alias("a"), "part", F.explode("bands").alias("band"))
+    ends = {"low": F.min("part").over(band), "high": F.max("part").over(band)}
+    return rows.withColumns(ends).filter("low < high").select("a", "band")
 
 
 def _compared(texts: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
@@ -214,14 +221,15 @@ def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def cluster_links(texts: DataFrame, sizes: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+def cluster_links(texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect all sets with at least ``percent`` in common.
 
-    ``texts`` has ``node, text``, ``sizes`` the number of shingles ``n`` of each
-    ``node``, and ``bands`` a row for each node ``a`` and ``band``.
+    ``texts`` has ``node, text``, and ``sets`` the number of shingles ``n`` and the
+    ``bands`` of each ``node``.
     """
+    bands = sets.select(F.col("node").alias("a"), F.explode("bands").alias("band"))
     blocks = F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks")
-    known = sizes.join(components(band_links(bands)), "node")
+    known = sets.select("node", "n").join(components(band_links(bands)), "node")
     chosen = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(REPRESENTATIVES)))
     large = cut(known.groupBy("component").agg(blocks, chosen.alias("chosen")).filter("blocks > 1"))
     n_large = large.count()
@@ -237,9 +245,9 @@ def cluster_links(texts: DataFrame, sizes: DataFrame, bands: DataFrame, percent:
     # Bands whose texts are all in one group by now are done.
     split = placed.filter("blocks > 1").select("node", "n")
     grouped = cut(split.join(components(links), "node", "left").select("node", "n", F.coalesce("component", "node").alias("part")))
-    banded = bands.join(grouped.select(F.col("node").alias("a"), "part"), "a")
-    open_bands = banded.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    tied = cut(grouped.join(components(band_links(bands.join(open_bands.select("band"), "band"))), "node"))
+    # Only the sets of large clusters open their bands again.
+    inside = sets.select("node", "bands").join(broadcast_if_small(grouped.select("node", "part"), grouped.count()), "node")
+    tied = cut(grouped.join(components(band_links(open_bands(inside))), "node"))
     # The largest group of a cluster is not compared with itself.
     parts = tied.groupBy("component", "part").agg(F.sum("n").alias("n"))
     largest = parts.groupBy("component").agg(F.max(F.struct("n", "part"))["part"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"))
@@ -275,9 +283,8 @@ def with_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     same = [F.first(f"_sign.{c}").alias(c) for c in ("n_shingles", "bands")]
     sets = cut(rows.groupBy(*keys).agg(F.min(order).alias("first"), *same).withColumn("node", F.col("first.row")))
 
-    sizes = sets.select("node", F.col("n_shingles").alias("n"))
-    bands = sets.select(F.col("node").alias("a"), F.explode("bands").alias("band"))
-    links = cluster_links(rows.select(F.col("_row").alias("node"), "text"), sizes, bands, percent)
+    signed = sets.select("node", F.col("n_shingles").alias("n"), "bands")
+    links = cluster_links(rows.select(F.col("_row").alias("node"), "text"), signed, percent)
 
     joined = sets.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("chosen"))

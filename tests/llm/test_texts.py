@@ -129,6 +129,19 @@ def test_bands_are_moved_once(spark):
     assert len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan)) - plan.count("ReusedExchange") <= 1, plan
 
 
+def test_bands_are_opened_once(spark, tmp_path):
+    spark.createDataFrame([(1, [7]), (2, [7]), (3, [7, 8]), (4, [9])], "node long, bands array<long>").write.parquet(f"{tmp_path}/sets")
+    sets = spark.read.parquet(f"{tmp_path}/sets")
+    links = near_duplicates.band_links(sets.select(F.col("node").alias("a"), F.explode("bands").alias("band"))).filter("a <> b")
+    assert {tuple(r) for r in links.collect()} == {(2, 1), (3, 1)}
+    parted = sets.withColumn("part", F.when(F.col("node") < 3, 1).otherwise(F.col("node")))
+    linked = near_duplicates.band_links(near_duplicates.open_bands(parted))
+    assert {tuple(r) for r in linked.collect()} == {(1, 1), (2, 1), (3, 1)}
+    for frame in (links, linked):
+        plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("Generate explode") == plan.count("Exchange hashpartitioning") == 1, plan
+
+
 def test_work_on_a_large_cluster_grows_with_its_texts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
     counted, compared = [], near_duplicates._compared
