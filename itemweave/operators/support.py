@@ -63,15 +63,15 @@ def restrict_baskets(baskets: DataFrame, keep: DataFrame, n_keep: int | None = N
     occ = to_occurrences(baskets).join(broadcast_if_small(keep.select("item"), n_keep), "item", "left_semi")
     return occ.groupBy("tid").agg(F.array_sort(F.collect_list("item")).alias("items"))
 
-def in_basket_pairs(baskets: DataFrame) -> DataFrame:
-    """``items``: every pair ``[x, y]`` with x before y of each sorted basket.
+def in_basket_pairs(baskets: DataFrame, *kept: str) -> DataFrame:
+    """``items``: every pair ``[x, y]`` with x before y of each sorted basket, after its ``kept`` columns.
 
     Each item is paired with those after it in a row of its own, so no row
     holds all pairs of a long basket.
     """
-    first = baskets.where(F.size("items") >= 2).select("items", F.posexplode("items").alias("_i", "_x"))
+    first = baskets.where(F.size("items") >= 2).select(*kept, "items", F.posexplode("items").alias("_i", "_x"))
     after = F.slice("items", F.col("_i") + 2, F.size("items"))
-    return first.select(F.explode(F.transform(after, lambda y: F.array(F.col("_x"), y))).alias("items"))
+    return first.select(*kept, F.explode(F.transform(after, lambda y: F.array(F.col("_x"), y))).alias("items"))
 
 def frequent_pairs(
     baskets: DataFrame,

@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemweave.operators.class_words import DIFFSET, TIDSET, combined_words, pair_counts
-from itemweave.operators.support import rank_items, to_occurrences
-from itemweave.session import broadcast_if_small, cut, in_small_parts
+from itemweave.operators.support import in_basket_pairs, rank_items, to_occurrences
+from itemweave.session import BROADCAST_ROWS, broadcast_if_small, cut, in_small_parts
 
 WORD_SHIFT = 6  # 64 tids per word
 # Words that are opened into tids at once.
@@ -134,6 +134,35 @@ def encode_items(
     return Encoded(ranked.select("item", "freq", "code", "grp", "mc"), occ.select("tid", "code"), n_items)
 
 
+def encode_baskets(baskets: DataFrame, enc: Encoded) -> DataFrame:
+    """``tid, items``: the ascending codes of each basket's frequent items, if it has two or more.
+
+    Baskets are encoded where they lie.  Only a dictionary that is too large to be
+    sent to every task needs a shuffle.
+    """
+    if enc.n_items > BROADCAST_ROWS:
+        gathered = enc.occurrences.groupBy("tid").agg(F.array_sort(F.collect_list("code")).alias("items"))
+        return gathered.where(F.size("items") >= 2)
+    known = enc.dictionary.select("item", "code").toArrow()
+    names, codes = known.column("item").combine_chunks(), known.column("code").to_numpy().astype(np.int64)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("items")
+            place = pc.index_in(lists.flatten(), value_set=names.cast(lists.type.value_type))
+            row = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            row, code = row[place.is_valid().to_numpy(zero_copy_only=False)], codes[place.drop_null().to_numpy()]
+            counts = np.bincount(row, minlength=len(lists))
+            several = counts >= 2
+            order = np.lexsort((code, row))
+            code = code[order][several[row[order]]].astype(np.int32)
+            items = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts[several])).astype(np.int32), code)
+            yield pa.RecordBatch.from_arrays([batch.column("tid").filter(pa.array(several)), items], ["tid", "items"])
+
+    schema = T.StructType([baskets.schema["tid"], T.StructField("items", T.ArrayType(T.IntegerType()))])
+    return baskets.select("tid", "items").mapInArrow(encoded, schema)
+
+
 def _translated(df: DataFrame, enc: Encoded, source: str, target: str) -> DataFrame:
     keyed = df.withColumn("_key", F.col("items"))
     exploded = keyed.select("_key", F.explode("items").alias(source))
@@ -221,8 +250,20 @@ def _store_plan(counted: DataFrame, mode: str) -> DataFrame:
     return staged.select("cand", "freq", "kind", "grp", "mc", first.alias("A"), second.alias("B"), op.alias("op"))
 
 
+def _pair_words(stored: DataFrame, words: DataFrame, baskets: DataFrame, n_pairs: int) -> DataFrame:
+    """``items, w, bits`` of planned pairs: tidsets from inside ``baskets``, diffsets from the words of their items."""
+    together = F.col("kind") == TIDSET
+    wanted = broadcast_if_small(stored.where(together).select(F.col("cand").alias("items")), n_pairs)
+    found = words_from_tids(in_basket_pairs(baskets, "tid").join(wanted, "items"))
+    apart = stored.where(~together)
+    if apart.isEmpty():
+        return found
+    used = apart.select(F.explode(F.array("A", "B")).alias("items")).distinct()
+    return found.unionByName(combined_words(apart, cut(words.join(used, "items"))).withColumnRenamed("cand", "items"))
+
+
 def grow(
-    level: DataFrame, words: DataFrame, mode: str = TIDSET, known: DataFrame | None = None
+    level: DataFrame, words: DataFrame, mode: str = TIDSET, known: DataFrame | None = None, baskets: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, int]:
     """One vertical step: frequent (k+1)-itemsets with their stored words.
 
@@ -232,7 +273,8 @@ def grow(
     ``diffset`` where possible, or as the smaller of both, chosen for each itemset
     (``mixed``) or for all that grow from one parent (``class``).  ``known``
     (``items, freq``), when given, already holds the frequent (k+1)-itemsets, as
-    from in-basket pair counting, so only their words are built.  Returns the new
+    from in-basket pair counting, so only their words are built.  Those of pairs
+    come from inside the encoded ``baskets``, if given.  Returns the new
     level, its words and its size; both tables are checkpointed.
     """
     if known is not None:
@@ -245,4 +287,6 @@ def grow(
     new_level = stored.select(F.col("cand").alias("items"), "freq", "kind", "grp", "mc")
     if n_next == 0:
         return new_level, level.sparkSession.createDataFrame([], words.schema), 0
+    if baskets is not None:
+        return new_level, cut(_pair_words(stored, words, baskets, n_next)), n_next
     return new_level, cut(combined_words(stored, words).withColumnRenamed("cand", "items")), n_next

@@ -37,12 +37,13 @@ from itemweave.operators.vertical import (
     Encoded,
     decode_items,
     decoded_tidsets,
+    encode_baskets,
     encode_items,
     grow,
     singleton_level,
     tids_from_words,
 )
-from itemweave.session import broadcast_if_small, cut
+from itemweave.session import broadcast_if_small, cut, cut_once
 
 log = logging.getLogger("itemweave")
 
@@ -161,9 +162,10 @@ class VerticalRun:
     extra: DataFrame | None = None  # itemsets found by class mining (codes)
 
 
-def _encoded_pairs(enc: Encoded) -> DataFrame:
-    """Frequent pairs of codes, counted inside baskets, each against its group's threshold."""
-    baskets = enc.occurrences.groupBy("tid").agg(F.array_sort(F.collect_list("code")).alias("items"))
+def _encoded_pairs(enc: Encoded, baskets: DataFrame | None = None) -> DataFrame:
+    """Frequent pairs of codes, counted inside (encoded) baskets, each against its group's threshold."""
+    if baskets is None:
+        baskets = enc.occurrences.groupBy("tid").agg(F.array_sort(F.collect_list("code")).alias("items"))
     counted = in_basket_pairs(baskets).groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
     limits = broadcast_if_small(enc.dictionary.select(F.col("code").alias("_first"), "mc"), enc.n_items)
     keyed = counted.withColumn("_first", F.element_at("items", 1)).join(limits, "_first")
@@ -194,7 +196,7 @@ def vertical_levels(
 
     ``on_items`` is told the number of frequent items before any level is grown.
     """
-    baskets = cut(baskets)
+    baskets = cut_once(baskets)
     sizes = baskets.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.size("items") * (F.size("items") - 1) / 2).alias("pairs"),
@@ -212,17 +214,21 @@ def vertical_levels(
         on_items(stats["n_items"])
     enc = encode_items(baskets, single, order, min_count=min_count, n_items=stats["n_items"])
     run = VerticalRun(enc, n, min_count)
-    return _grow_levels(run, pair_bound, mode, max_len, pairs, stats["w"] or 0)
+    inside = cut(encode_baskets(baskets, enc)) if pairs == "inside" and enc.n_items else None
+    return _grow_levels(run, pair_bound, mode, max_len, pairs, stats["w"] or 0, inside)
 
 
 def _grow_levels(
-    run: VerticalRun, pair_bound: float, mode: str, max_len: int | None, pairs: str, n_words: int | None = None
+    run: VerticalRun, pair_bound: float, mode: str, max_len: int | None, pairs: str, n_words: int | None = None,
+    baskets: DataFrame | None = None,
 ) -> VerticalRun:
+    """Grow the levels of ``run``; with its encoded ``baskets``, pairs need no words of single items."""
     enc = run.encoded
     if enc.n_items == 0:
         return run
     level, words = singleton_level(enc)
-    words = cut(words)
+    if baskets is None:
+        words = cut(words)
     run.levels.append((level, words, enc.n_items))
     k = 1
     size = enc.n_items
@@ -234,8 +240,8 @@ def _grow_levels(
                 and _pairs_inside_baskets(pair_bound, enc.n_items, words.count() if n_words is None else n_words)
             )
             if inside:
-                known = cut(_encoded_pairs(enc))
-        level, words, size = grow(level, words, mode=mode, known=known)
+                known = cut(_encoded_pairs(enc, baskets))
+        level, words, size = grow(level, words, mode=mode, known=known, baskets=baskets if k == 1 else None)
         k += 1
         log.info("vertical level %d: %d itemsets", k, size)
         if size:

@@ -15,6 +15,7 @@ import uuid
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,10 @@ def work_path(spark: SparkSession, name: str) -> str:
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
+# The frames that :func:`cut` returned, as long as they are in use.
+_cuts: WeakSet[DataFrame] = WeakSet()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession):
     """Remove the lineage cuts made inside the block once it ends.
@@ -90,7 +95,14 @@ def cut(df: DataFrame) -> DataFrame:
     df.write.mode("error").parquet(path)
     if (made := _scope.get()) is not None:
         made.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _cuts.add(rows)
+    return rows
+
+
+def cut_once(df: DataFrame) -> DataFrame:
+    """``df`` as it is if :func:`cut` returned it, else its cut, so tables that are saved are not copied."""
+    return df if df in _cuts else cut(df)
 
 
 def saved(query):

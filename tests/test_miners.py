@@ -3,6 +3,7 @@
 import pytest
 
 from itemweave.functions.threshold import Threshold
+from itemweave.operators import vertical
 from itemweave.plans import miners
 from tests.helpers import as_rows, brute_force_itemsets, brute_force_tids, random_baskets
 
@@ -164,3 +165,11 @@ def test_frequent_items_are_reported_before_deeper_levels(spark, five, monkeypat
     monkeypatch.setattr(miners, "_grow_levels", lambda run, *a, **k: seen.append("levels") or run)
     miners.vertical_levels(five, 3, on_items=lambda n: seen.append(n))
     assert isinstance(seen[0], int) and seen[1] == "levels"
+
+
+@pytest.mark.parametrize("most", [0, 200_000])
+def test_rare_pairs_are_built_from_inside_baskets(spark, monkeypatch, most):
+    monkeypatch.setattr(vertical, "BROADCAST_ROWS", most)
+    monkeypatch.setattr(vertical, "combined_words", None)  # would go through the words of all single items
+    rows = list(enumerate(["ab", "abx", "a", "a", "a", "b", "b", "b", "", "y"]))
+    assert mined(miners.svt(baskets(spark, rows), Threshold(min_count=2))) == {("a",): 5, ("b",): 5, ("a", "b"): 2}
